@@ -41,3 +41,8 @@ def run_time(at: _dt.datetime | None = None) -> _dt.datetime:
     if at.tzinfo is None:
         return at.replace(tzinfo=_dt.timezone.utc)
     return at
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.convert_timezone(None, F.lit("UTC"), _c(ts).cast("timestamp_ntz")))
