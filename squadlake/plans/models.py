@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ def _fold(col: str) -> F.Column:
 
 
 def transfer_value_model(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Gradient-boosted trees on log market value from age, output and folded position group;
+    """A random forest on log market value from age, output and folded position group;
     predictions for the held-out players."""
     rows = _latest_silver(spark, tables_dir).filter(
         (F.col("transfer_value_eur") > 0) & F.col("age").isNotNull()
@@ -61,8 +61,8 @@ def transfer_value_model(spark: SparkSession, tables_dir: str, seed: int = 42) -
     indexed, _ = index_labels(rows, "group_folded", "group_idx")
     data = assemble(indexed, ["age", "goals", "assists", "appearances", "group_idx"]).persist()
     train = data.filter(~_is_test())
-    model = GBTRegressor(
-        featuresCol="_features", labelCol="log_value", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed, maxBins=64
+    model = RandomForestRegressor(
+        featuresCol="_features", labelCol="log_value", numTrees=80, maxDepth=6, minInstancesPerNode=5, seed=seed
     ).fit(train)
     scored = model.transform(data.filter(_is_test()))
     return scored.select(
