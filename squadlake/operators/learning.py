@@ -33,10 +33,10 @@ def kmeans_profiles(
     """Cluster points with Spark ML k-means, then run Lloyd steps until the centers are the exact
     means of their points (converged). Returns one row per cluster: cluster, n_rows, the center
     coordinates (``center_<x>``) and sse."""
-    assembled = VectorAssembler(inputCols=list(xs), outputCol="_features").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=100, tol=0.0).fit(assembled)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
     slim = points.select(*xs).persist()
+    assembled = VectorAssembler(inputCols=list(xs), outputCol="_features").transform(slim)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=40, tol=1e-6).fit(assembled)
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
     for _ in range(max_rounds):
         assigned = slim.withColumn("cluster", _nearest(slim, xs, centers))
         means = assigned.groupBy("cluster").agg(*[F.avg(x).alias(x) for x in xs]).collect()
@@ -45,7 +45,7 @@ def kmeans_profiles(
             updated[row["cluster"]] = [float(row[x]) for x in xs]
         shift = max(abs(a - b) for c0, c1 in zip(centers, updated) for a, b in zip(c0, c1))
         centers = updated
-        if shift <= 1e-9:
+        if shift <= 1e-7:
             break
     assigned = slim.withColumn("cluster", _nearest(slim, xs, centers))
     center_cols = {x: F.array(*[F.lit(c[i]) for c in centers])[F.col("cluster")] for i, x in enumerate(xs)}

@@ -70,33 +70,24 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_member_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member ids listed more than once in one document, with the groups listing them.
 
-    Computed inside each row with higher-order functions: no shuffle, and repeated documents are
-    checked separately as the contract of a per-row check implies.
+    Each raw row gets its own identity (repeated documents are checked separately); members are
+    unnested and counted per (row, id). The aggregation is keyed by row, so a hot team spreads over
+    all tasks.
     """
-    snaps = _snapshots(spark, tables_dir)
-    squad = F.col("response.list.squad")
-    pairs = F.flatten(
-        F.transform(
-            F.coalesce(squad, F.array()),
-            lambda g: F.transform(
-                F.coalesce(g["members"], F.array()), lambda m: F.struct(m["id"].alias("id"), g["type"].alias("type"))
-            ),
-        )
-    )
-    ids = F.array_distinct(F.filter(F.transform(pairs, lambda p: p["id"]), lambda i: i.isNotNull()))
-
-    def listing(i: Column) -> Column:
-        hits = F.filter(pairs, lambda p: p["id"] == i)
-        types = F.array_sort(F.array_distinct(F.filter(F.transform(hits, lambda p: p["type"]), lambda t: t.isNotNull())))
-        return F.struct(i.alias("player_id"), F.size(hits).cast("bigint").alias("n_listed"), types.alias("groups"))
-
-    repeated = F.filter(F.transform(ids, listing), lambda s: s["n_listed"] >= 2)
-    rows = snaps.select(
+    snaps = _snapshots(spark, tables_dir).withColumn("_row", F.monotonically_increasing_id())
+    groups = snaps.select(
+        "_row",
         F.col(f"{ENVELOPE}.team_id").alias("team_id"),
         F.col(f"{ENVELOPE}.ingested_at").alias("ingested_at"),
-        F.explode(repeated).alias("r"),
+        F.explode("response.list.squad").alias("g"),
+    )
+    members = groups.select(
+        "_row", "team_id", "ingested_at", F.col("g.type").alias("type"), F.explode("g.members").alias("m")
+    ).filter(F.col("m.id").isNotNull())
+    counted = members.groupBy("_row", "team_id", "ingested_at", F.col("m.id").alias("player_id")).agg(
+        F.count(F.lit(1)).alias("n_listed"), F.array_sort(F.collect_set("type")).alias("groups")
     )
-    return rows.select("team_id", "ingested_at", "r.player_id", "r.n_listed", "r.groups")
+    return counted.filter(F.col("n_listed") >= 2).select("team_id", "ingested_at", "player_id", "n_listed", "groups")
 
 
 def _fold(label: Column) -> Column:
