@@ -18,7 +18,7 @@ from squadlake.functions.times import run_time
 from squadlake.operators import flatten, scoring
 from squadlake.operators.documents import document_summary, object_documents, unparsable_documents
 from squadlake.plans import defaults
-from squadlake.session import new_work_dir, read_table
+from squadlake.session import new_work_dir, read_table, shared_root
 from squadlake.sources.layers import ensure_database, read_layer, register_table, write_layer
 
 SILVER_SCHEMA = T.StructType(
@@ -244,7 +244,7 @@ def publish_layers(
 ) -> DataFrame:
     """Register the stored layers in ``database`` (created if absent) and count each through SQL."""
     tables = tables or defaults.TABLES
-    ensure_database(spark, database)
+    ensure_database(spark, database, f"{shared_root(spark)}/squadlake/databases/{database}.db")
     for layer, path in paths.items():
         name = f"`{database}`.`{tables[layer]}`"
         if layer == "gold":

@@ -41,9 +41,10 @@ def read_layer(
     return df.select(*columns) if columns else df
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create the database if it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Create the database if it does not exist (at ``location`` when given)."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
 def register_table(

@@ -121,3 +121,34 @@ def test_lenient_documents_read_text_numbers(spark):
     assert [(r.player_id, r.goals, r.assists, r.appearances, r.transfer_value_eur, r.team_id) for r in rows] == [
         (12, 12, 12, 3, 0.0, 7)
     ]
+
+
+def test_upsert_is_order_independent(spark, tmp_path):
+    from squadlake.plans.history import upsert_current
+
+    # Made-up timed Silver rows for one team over three document times.
+    base = dt.datetime(2025, 1, 1)
+    rows = [
+        (1, 10, "a", "Forwards", 1, 0, 5, 1.0, base),
+        (1, 11, "b", "Defenders", 0, 0, 5, 2.0, base),
+        (1, 10, "a", "Forwards", 2, 1, 6, 1.5, base + dt.timedelta(days=1)),
+        (1, 10, "a", "Midfielders", 3, 1, 6, 1.5, base + dt.timedelta(days=1)),
+        (1, 10, "a2", "Forwards", 9, None, 9, 3.0, base + dt.timedelta(days=2)),
+        (1, 10, "a3", None, 12, 0, 9, 3.0, base + dt.timedelta(days=2)),
+    ]
+    schema = ("team_id long, player_id int, name string, position_group string, goals int, assists int, "
+              "appearances int, transfer_value_eur double, ingested_ts timestamp")
+    batches = [spark.createDataFrame(rows[i::2], schema) for i in range(2)]
+
+    def merged(order):
+        path = None
+        for n, i in enumerate(order):
+            out = str(tmp_path / f"v{''.join(map(str, order))}_{n}")
+            upsert_current(spark, path, batches[i], out)
+            path = out
+        return sorted(spark.read.parquet(path).collect())
+
+    forward, backward = merged([0, 1]), merged([1, 0])
+    assert forward == backward
+    got = {r.player_id: (r.name, r.position_group, r.goals) for r in forward}
+    assert got == {10: ("a2", "Forwards", 9), 11: ("b", "Defenders", 0)}
