@@ -337,3 +337,41 @@ def full_refresh(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaul
     run_full_refresh(spark, landed, root, run_time(at), database).collect()
     counts = run_full_refresh(spark, landed, root, run_time(at), database).collect()
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
+
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Top ten members of Gold by score (Silver rules applied to the nested raw layer).
+TOP_PERFORMERS_SQL = r"""
+WITH g AS (SELECT unnest(response.list.squad) AS g, _ingestion_metadata AS env FROM squad_snapshots),
+m AS (SELECT g.type AS position_group, unnest(g.members) AS m FROM g),
+s AS (
+  SELECT CASE WHEN m.id BETWEEN -2147483648 AND 2147483647 THEN m.id::INT END AS player_id, m.name AS name,
+         position_group, m.stats.goals::INT AS goals, m.stats.assists::INT AS assists,
+         m.stats.appearances::INT AS appearances, coalesce(m.stats.transfer_value, 0.0) AS v
+  FROM m),
+c AS (SELECT * FROM s WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND appearances >= 0)
+SELECT name, position_group, goals, assists, (goals + assists)::INT AS performance_score,
+       CASE WHEN v >= 100000000 THEN 'Classe Mondiale' WHEN v >= 50000000 THEN 'Haut Niveau'
+            WHEN v >= 10000000 THEN 'Standard' ELSE 'Rotation' END AS market_tier
+FROM c
+ORDER BY goals + assists DESC NULLS LAST, player_id ASC NULLS FIRST, name ASC NULLS FIRST,
+         position_group ASC NULLS FIRST, goals ASC NULLS FIRST, assists ASC NULLS FIRST, market_tier ASC NULLS FIRST
+LIMIT 10
+"""
+
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Per-group summary of Gold.
+POSITION_GROUP_SUMMARY_SQL = r"""
+WITH g AS (SELECT unnest(response.list.squad) AS g FROM squad_snapshots),
+m AS (SELECT g.type AS position_group, unnest(g.members) AS m FROM g),
+s AS (
+  SELECT CASE WHEN m.id BETWEEN -2147483648 AND 2147483647 THEN m.id::INT END AS player_id, m.name AS name,
+         position_group, m.stats.goals::INT AS goals, m.stats.assists::INT AS assists,
+         m.stats.appearances::INT AS appearances, coalesce(m.stats.transfer_value, 0.0) AS v
+  FROM m),
+c AS (SELECT * FROM s WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND appearances >= 0)
+SELECT position_group, count(player_id)::BIGINT AS nb_joueurs, sum(goals)::BIGINT AS total_buts,
+       sum(assists)::BIGINT AS total_passes, round(avg(v), 0)::DOUBLE AS valeur_moy_eur
+FROM c GROUP BY position_group
+"""

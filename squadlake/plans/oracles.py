@@ -1,88 +1,12 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, over the raw tables registered
-as views under their table names. Tests compare the Spark queries with these."""
+"""Index of the DuckDB SQL kept beside each query that states its expected result, by query name."""
 
-# Distinct envelope times and their UTC instants (ISO-8601 with optional 1-6 digit fraction, Z or +00:00).
-INGESTION_TIME_PARSE = r"""
-SELECT ingested_at,
-       CASE WHEN regexp_matches(ingested_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
-            THEN try_cast(replace(replace(ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP) END AS ingested_ts
-FROM (SELECT DISTINCT _ingestion_metadata.ingested_at AS ingested_at FROM squad_snapshots
-      WHERE _ingestion_metadata.ingested_at IS NOT NULL)
-"""
-
-# Outcome of every distinct request (body checks approximated by DuckDB's JSON validity).
-RETRY_QUEUE = r"""
-WITH r AS (SELECT DISTINCT * FROM fetch_log),
-c AS (
-  SELECT *, CASE
-    WHEN status_code = 200 THEN 'ok_or_malformed'
-    WHEN status_code = 403 THEN 'forbidden'
-    WHEN status_code = 404 THEN 'not_found'
-    WHEN status_code IS NOT NULL THEN 'http_error'
-    WHEN lower(error) LIKE '%timeout%' OR lower(error) LIKE '%timed out%' THEN 'timeout'
-    ELSE 'connection_error' END AS outcome
-  FROM r),
-l AS (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY requested_at DESC, request_id DESC) AS rn FROM c)
-SELECT team_id, request_id, requested_at, outcome, status_code FROM l
-WHERE rn = 1 AND (outcome IN ('timeout', 'connection_error')
-                  OR (outcome = 'http_error' AND (status_code = 429 OR status_code >= 500)))
-"""
-
-# Per-team request counts and success rate; 'ok' needs a 200 whose body is a JSON object.
-TEAM_FETCH_SUCCESS = r"""
-WITH r AS (SELECT DISTINCT * FROM fetch_log),
-k AS (SELECT team_id, count(*) AS n_requests,
-             count(*) FILTER (WHERE status_code = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-                                     AND NOT starts_with(body, chr(65279))) AS n_ok
-      FROM r GROUP BY team_id)
-SELECT t.team_id, t.active, coalesce(k.n_requests, 0)::BIGINT AS n_requests, coalesce(k.n_ok, 0)::BIGINT AS n_ok,
-       CASE WHEN coalesce(k.n_requests, 0) > 0 THEN k.n_ok / k.n_requests END AS success_rate
-FROM teams t LEFT JOIN k USING (team_id)
-"""
-
-# Files whose bodies are byte-identical to another file's.
-DUPLICATE_LANDINGS = r"""
-SELECT arg_min(path, (modified_at, path)) AS first_path, count(*)::BIGINT AS copies, max(modified_at) AS last_modified_at
-FROM landed_files GROUP BY body HAVING count(*) >= 2
-"""
-
-# Top ten members of Gold by score (Silver rules applied to the nested raw layer).
-TOP_PERFORMERS = r"""
-WITH g AS (SELECT unnest(response.list.squad) AS g, _ingestion_metadata AS env FROM squad_snapshots),
-m AS (SELECT g.type AS position_group, unnest(g.members) AS m FROM g),
-s AS (
-  SELECT CASE WHEN m.id BETWEEN -2147483648 AND 2147483647 THEN m.id::INT END AS player_id, m.name AS name,
-         position_group, m.stats.goals::INT AS goals, m.stats.assists::INT AS assists,
-         m.stats.appearances::INT AS appearances, coalesce(m.stats.transfer_value, 0.0) AS v
-  FROM m),
-c AS (SELECT * FROM s WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND appearances >= 0)
-SELECT name, position_group, goals, assists, (goals + assists)::INT AS performance_score,
-       CASE WHEN v >= 100000000 THEN 'Classe Mondiale' WHEN v >= 50000000 THEN 'Haut Niveau'
-            WHEN v >= 10000000 THEN 'Standard' ELSE 'Rotation' END AS market_tier
-FROM c
-ORDER BY goals + assists DESC NULLS LAST, player_id ASC NULLS FIRST, name ASC NULLS FIRST,
-         position_group ASC NULLS FIRST, goals ASC NULLS FIRST, assists ASC NULLS FIRST, market_tier ASC NULLS FIRST
-LIMIT 10
-"""
-
-# Per-group summary of Gold.
-POSITION_GROUP_SUMMARY = r"""
-WITH g AS (SELECT unnest(response.list.squad) AS g FROM squad_snapshots),
-m AS (SELECT g.type AS position_group, unnest(g.members) AS m FROM g),
-s AS (
-  SELECT CASE WHEN m.id BETWEEN -2147483648 AND 2147483647 THEN m.id::INT END AS player_id, m.name AS name,
-         position_group, m.stats.goals::INT AS goals, m.stats.assists::INT AS assists,
-         m.stats.appearances::INT AS appearances, coalesce(m.stats.transfer_value, 0.0) AS v
-  FROM m),
-c AS (SELECT * FROM s WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND appearances >= 0)
-SELECT position_group, count(player_id)::BIGINT AS nb_joueurs, sum(goals)::BIGINT AS total_buts,
-       sum(assists)::BIGINT AS total_passes, round(avg(v), 0)::DOUBLE AS valeur_moy_eur
-FROM c GROUP BY position_group
-"""
+from squadlake.plans.documents import DUPLICATE_LANDINGS_SQL
+from squadlake.plans.layers import POSITION_GROUP_SUMMARY_SQL, TOP_PERFORMERS_SQL
+from squadlake.plans.snapshots import INGESTION_TIME_PARSE_SQL
 
 ORACLES = {
-    "ingestion_time_parse": INGESTION_TIME_PARSE,
-    "duplicate_landings": DUPLICATE_LANDINGS,
-    "top_performers": TOP_PERFORMERS,
-    "position_group_summary": POSITION_GROUP_SUMMARY,
+    "ingestion_time_parse": INGESTION_TIME_PARSE_SQL,
+    "duplicate_landings": DUPLICATE_LANDINGS_SQL,
+    "top_performers": TOP_PERFORMERS_SQL,
+    "position_group_summary": POSITION_GROUP_SUMMARY_SQL,
 }

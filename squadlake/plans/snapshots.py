@@ -239,3 +239,14 @@ def team_transfer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     pairs = _silver(spark, tables_dir).filter(F.col("team_id").isNotNull()).select("team_id", "player_id")
     return connected_components(pairs, node="team_id", via="player_id")
+
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Distinct envelope times and their UTC instants (ISO-8601 with optional 1-6 digit fraction, Z or +00:00).
+INGESTION_TIME_PARSE_SQL = r"""
+SELECT ingested_at,
+       CASE WHEN regexp_matches(ingested_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
+            THEN try_cast(replace(replace(ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP) END AS ingested_ts
+FROM (SELECT DISTINCT _ingestion_metadata.ingested_at AS ingested_at FROM squad_snapshots
+      WHERE _ingestion_metadata.ingested_at IS NOT NULL)
+"""

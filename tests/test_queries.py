@@ -1,4 +1,4 @@
-"""Named queries against DuckDB reference SQL and brute-force checks, on the small and odd tables."""
+"""Named queries against DuckDB SQL of their expected results and brute-force checks, on the small and odd tables."""
 
 import math
 import os
@@ -38,7 +38,7 @@ def rows_of(df) -> list[tuple]:
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, name, which):
+def test_query_matches_expected_sql(spark, name, which):
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], which)
     query = {
         "ingestion_time_parse": snapshots.ingestion_time_parse,
