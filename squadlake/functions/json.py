@@ -59,3 +59,16 @@ def variant_integer(v: Column | str, path: str) -> Column:
     """A JSON integer at ``path`` as bigint; NULL for any other type or an absent key."""
     val = F.variant_get(_c(v), path, "variant")
     return F.when(json_type(val) == "integer", F.try_variant_get(val, "$", "bigint"))
+
+
+def parse_json_text(text: Column | str) -> Column:
+    """JSON text -> Variant, NULL unless the text is exactly one JSON value.
+
+    ``try_parse_json`` already rejects cut-short text, a repeated key in one object and a leading
+    byte-order mark, but it stops after the first complete value; an object followed by more text
+    (``{"a":1}x``) is therefore rejected here by requiring that an object's text ends with ``}``.
+    """
+    t = _c(text)
+    v = F.try_parse_json(t)
+    is_obj = F.try_variant_get(v, "$", "struct<>").isNotNull()
+    return F.when(~is_obj | t.rlike(r"\}\s*$"), v)

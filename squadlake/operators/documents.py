@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.functions.json import as_array, as_object_members, json_type, variant_integer
+from squadlake.functions.json import as_array, as_object_members, json_type, parse_json_text, variant_integer
 from squadlake.functions.times import format_iso_utc
 
 BOM = "\ufeff"
@@ -37,7 +37,7 @@ def parse_document(body: Column | str, strip_bom: bool = False) -> Column:
     b = _c(body)
     if strip_bom:
         b = F.regexp_replace(b, "^" + BOM, "")
-    return F.try_parse_json(b)
+    return parse_json_text(b)
 
 
 def _member_count(group: Column) -> Column:
@@ -142,7 +142,7 @@ def classify_responses(
     """
     code = F.col(status_col)
     err = F.lower(F.col(error_col))
-    doc = F.try_parse_json(F.col(body_col))
+    doc = parse_json_text(F.col(body_col))
     ok_body = F.try_variant_get(doc, "$", "struct<>").isNotNull()
     outcome = (
         F.when(code == 200, F.when(ok_body, F.lit("ok")).otherwise(F.lit("malformed_json")))
@@ -174,7 +174,7 @@ def stamp_documents(
     ``_ingestion_metadata`` keeps its own value. Adds ``kept_own`` and the stamped JSON text in
     ``out_col`` (UTF-8, non-ASCII unescaped).
     """
-    payload = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$", "map<string,variant>")
+    payload = F.try_variant_get(parse_json_text(F.col(body_col)), "$", "map<string,variant>")
     envelope = F.to_variant_object(
         F.struct(
             F.lit(format_iso_utc(at)).alias("ingested_at"),

@@ -28,6 +28,8 @@ WHOLE = [
     ("[1,2]", "missing_path"),
     ('{"response":{"list":[]}}', "missing_path"),
     ('{"response":{"list":{}}}', "missing_path"),
+    ('{"response":{"list":{"squad":[]}}} x', "malformed_json"),
+    ('{"response":{"list":{"squad":[]}}}\n', "no_groups"),
 ]
 
 
@@ -41,7 +43,8 @@ def test_document_shape_truth_table(spark):
         assert r.is_valid == (reason == "ok")
     for i, (_, reason) in enumerate(WHOLE):
         assert got[100 + i].reason == reason, WHOLE[i]
-        assert got[100 + i].n_groups is None
+        if reason != "no_groups":
+            assert got[100 + i].n_groups is None
 
 
 def test_response_triage(spark):
@@ -58,6 +61,7 @@ def test_response_triage(spark):
         (9, 200, None, '{"status":null}'),
         (10, None, None, None),
         (11, None, "Request TIMEOUT", None),
+        (12, 200, None, '{"status":"success"}trailing'),
     ]
     df = classify_responses(spark.createDataFrame(rows, "k int, status_code int, error string, body string"))
     got = {r.k: (r.outcome, r.api_status) for r in df.collect()}
@@ -74,6 +78,7 @@ def test_response_triage(spark):
         9: ("ok", None),
         10: ("connection_error", None),
         11: ("timeout", None),
+        12: ("malformed_json", None),
     }
 
 
