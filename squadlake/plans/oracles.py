@@ -2,11 +2,17 @@
 
 from squadlake.plans.documents import DUPLICATE_LANDINGS_SQL
 from squadlake.plans.layers import POSITION_GROUP_SUMMARY_SQL, TOP_PERFORMERS_SQL
-from squadlake.plans.snapshots import INGESTION_TIME_PARSE_SQL
+from squadlake.plans.snapshots import (
+    GROUP_LABEL_VARIANTS_SQL,
+    INGESTION_TIME_PARSE_SQL,
+    PLAYERS_IN_MULTIPLE_TEAMS_SQL,
+)
 
 ORACLES = {
     "ingestion_time_parse": INGESTION_TIME_PARSE_SQL,
     "duplicate_landings": DUPLICATE_LANDINGS_SQL,
     "top_performers": TOP_PERFORMERS_SQL,
     "position_group_summary": POSITION_GROUP_SUMMARY_SQL,
+    "group_label_variants": GROUP_LABEL_VARIANTS_SQL,
+    "players_in_multiple_teams": PLAYERS_IN_MULTIPLE_TEAMS_SQL,
 }

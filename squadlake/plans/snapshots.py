@@ -250,3 +250,28 @@ SELECT ingested_at,
 FROM (SELECT DISTINCT _ingestion_metadata.ingested_at AS ingested_at FROM squad_snapshots
       WHERE _ingestion_metadata.ingested_at IS NOT NULL)
 """
+
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Group label spellings with their folded form, counts and the most frequent spelling per folded label.
+GROUP_LABEL_VARIANTS_SQL = r"""
+WITH g AS (SELECT unnest(response.list.squad) AS g FROM squad_snapshots),
+t AS (SELECT g.type AS raw_type, count(*)::BIGINT AS n_groups FROM g WHERE g.type IS NOT NULL GROUP BY 1),
+f AS (SELECT *, lower(regexp_replace(raw_type, '^\s+|\s+$', '', 'g')) AS folded FROM t)
+SELECT raw_type, folded, n_groups, (count(*) OVER (PARTITION BY folded))::BIGINT AS n_variants,
+       raw_type = first_value(raw_type) OVER (PARTITION BY folded ORDER BY n_groups DESC, raw_type ASC) AS is_main
+FROM f
+"""
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Players found under two or more teams in cleaned member rows.
+PLAYERS_IN_MULTIPLE_TEAMS_SQL = r"""
+WITH g AS (SELECT _ingestion_metadata.team_id AS team_id, unnest(response.list.squad) AS g FROM squad_snapshots),
+m AS (SELECT team_id, unnest(g.members) AS m FROM g),
+c AS (SELECT team_id, CASE WHEN m.id BETWEEN -2147483648 AND 2147483647 THEN m.id::INT END AS player_id,
+             m.name AS name, m.stats.goals AS goals, m.stats.appearances AS apps FROM m)
+SELECT player_id, count(DISTINCT team_id)::BIGINT AS n_teams, list_sort(list(DISTINCT team_id)) AS team_ids
+FROM c
+WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND apps >= 0 AND team_id IS NOT NULL
+GROUP BY player_id HAVING count(DISTINCT team_id) >= 2
+"""

@@ -33,7 +33,7 @@ def normal(value):
 
 
 def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normal(v) for v in r) for r in df), key=repr)
+    return sorted((tuple(list(v) if isinstance(v, (list, tuple)) else normal(v) for v in r) for r in df), key=repr)
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
@@ -45,6 +45,8 @@ def test_query_matches_expected_sql(spark, name, which):
         "duplicate_landings": documents.duplicate_landings,
         "top_performers": layers.top_performers,
         "position_group_summary": layers.position_group_summary,
+        "group_label_variants": snapshots.group_label_variants,
+        "players_in_multiple_teams": snapshots.players_in_multiple_teams,
     }[name]
     ours = rows_of(query(spark, tables_dir).collect())
     theirs = rows_of(duck(tables_dir).execute(ORACLES[name]).fetchall())
