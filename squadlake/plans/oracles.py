@@ -5,6 +5,7 @@ from squadlake.plans.layers import POSITION_GROUP_SUMMARY_SQL, TOP_PERFORMERS_SQ
 from squadlake.plans.snapshots import (
     GROUP_LABEL_VARIANTS_SQL,
     INGESTION_TIME_PARSE_SQL,
+    LATEST_SNAPSHOT_PER_TEAM_SQL,
     PLAYERS_IN_MULTIPLE_TEAMS_SQL,
 )
 
@@ -15,4 +16,5 @@ ORACLES = {
     "position_group_summary": POSITION_GROUP_SUMMARY_SQL,
     "group_label_variants": GROUP_LABEL_VARIANTS_SQL,
     "players_in_multiple_teams": PLAYERS_IN_MULTIPLE_TEAMS_SQL,
+    "latest_snapshot_per_team": LATEST_SNAPSHOT_PER_TEAM_SQL,
 }

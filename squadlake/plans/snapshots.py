@@ -275,3 +275,26 @@ FROM c
 WHERE player_id IS NOT NULL AND name IS NOT NULL AND goals >= 0 AND apps >= 0 AND team_id IS NOT NULL
 GROUP BY player_id HAVING count(DISTINCT team_id) >= 2
 """
+
+
+# DuckDB SQL stating the expected result (raw tables as views under their names); the tests compare with it.
+# Each team's newest document by parsed time; ties to most members, most groups, status (NULL last).
+LATEST_SNAPSHOT_PER_TEAM_SQL = r"""
+WITH d AS (
+  SELECT _ingestion_metadata.team_id AS team_id,
+         CASE WHEN regexp_matches(_ingestion_metadata.ingested_at,
+                                  '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
+              THEN try_cast(replace(replace(_ingestion_metadata.ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP)
+         END AS ingested_ts,
+         status,
+         CASE WHEN response.list.squad IS NOT NULL THEN len(response.list.squad) END::INT AS n_groups,
+         CASE WHEN response.list.squad IS NOT NULL
+              THEN coalesce(list_sum(list_transform(response.list.squad, lambda g: coalesce(len(g.members), 0))), 0)
+         END::BIGINT AS n_members
+  FROM squad_snapshots),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY ingested_ts DESC, n_members DESC NULLS LAST,
+                                                              n_groups DESC NULLS LAST, status ASC NULLS LAST) AS rn
+  FROM d WHERE team_id IS NOT NULL AND ingested_ts IS NOT NULL)
+SELECT team_id, ingested_ts, status, n_groups, n_members FROM r WHERE rn = 1
+"""
