@@ -1,9 +1,9 @@
-"""Connected components of the team graph linked through shared players.
+"""Connected components, found with joins and aggregations.
 
-Teams and players form a bipartite graph; a component is found by min-label propagation run as
-DataFrame joins and aggregations. No pairwise edges are emitted: each player links its teams through
-the player's smallest label, so a player in k teams produces k rows, not k^2. Lineage is cut every
-few rounds with ``checkpoint`` so a long chain does not grow the plan.
+Links are rewired in rounds until every node points at the smallest node it can reach: first each
+node's larger neighbours are linked to its smallest neighbour, then its smaller ones (the alternating
+"large star, small star" scheme). The number of rounds grows with the logarithm of the longest chain.
+Each round is stored in the shared folder, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -11,38 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.session import new_work_dir
 
-def connected_components(
-    memberships: DataFrame,
-    node: str = "team_id",
-    via: str = "player_id",
-    max_rounds: int = 100,
-    checkpoint_every: int = 3,
-) -> DataFrame:
+
+def _stored(links: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links as stored, and a mark that changes if they change."""
+    path = new_work_dir(links.sparkSession, "component-links")
+    links.write.parquet(path)
+    links = links.sparkSession.read.schema(links.schema).parquet(path)
+    mark = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.sum(F.hash("b", "a").cast("long")))
+    return links, tuple(mark.first())
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``links`` holds pairs (a, b) of linked nodes. Returns (node, component) for every linked node;
+    ``component`` is the smallest node that can be reached, through chains of any length.
+
+    Pairs may repeat and stand in either order. Pairs with a NULL or twice the same node link nothing.
+    """
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), (F.col("a") != F.col("b")).alias("ok"))
+    links, mark = _stored(pairs.where("ok").select("a", "b").distinct())
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("l"))
+        small = small.select(F.col("l.a").alias("a"), F.col("l.m").alias("b")).where("a != b").distinct()
+        links, now = _stored(small)
+        if now == mark:
+            break
+        mark = now
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(memberships: DataFrame, node: str = "team_id", via: str = "player_id") -> DataFrame:
     """``memberships`` holds (node, via) pairs. Returns (node, component, size) for every node that
     shares a ``via`` value with another node; ``component`` is the smallest node id in its component.
+
+    Each ``via`` value links its nodes to the smallest of them, so k nodes make k links, not k^2.
     """
-    edges = memberships.select(F.col(node).alias("n"), F.col(via).alias("v")).dropDuplicates().persist()
-    # Only via-values shared by two or more nodes create links.
-    shared = edges.groupBy("v").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("v")
-    links = edges.join(shared, "v", "left_semi").persist()
-    labels = links.select("n").distinct().withColumn("label", F.col("n"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        via_label = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        proposed = links.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("nl"))
-        updated = labels.join(proposed, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component"), F.col("size").cast("bigint")
-    )
+    pairs = memberships.select(F.col(node).alias("a"), F.col(via).alias("via")).distinct()
+    links = pairs.join(pairs.groupBy("via").agg(F.min("a").alias("b")), "via").select("a", "b")
+    found = link_components(links)
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(F.col("node").alias(node), "component", "size")
