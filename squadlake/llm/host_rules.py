@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.text import SPACE_CHARS, split_words, stored
+from squadlake.llm.text import SPACE_CHARS, SPACES, split_words, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -46,7 +46,7 @@ def document_figures(docs: DataFrame, host: str = "source") -> DataFrame:
         "doc_id",
         "host",
         n.cast("long").alias("n_words"),
-        F.length(F.translate("text", SPACE_CHARS, "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
         F.sort_array(F.coalesce(windows, F.array().cast("array<struct<h:bigint,i:int>>"))).alias("windows"),

@@ -21,41 +21,48 @@ N_PAIRS = 100_000
 ACCEPT_FROM = 0.3
 
 FEATURES = (
-    "symbols", "bangs", "bars", "upper", "digits", "marks",
-    "repeats", "word_length", "any_symbols", "any_bangs", "any_bars", "any_digits", "length", "short",
+    "symbols", "bangs", "bars", "digits", "marks", "repeats", "word_length",
+    "root_symbols", "root_bangs", "root_bars", "root_digits", "length", "short",
 )
 
 
-def _features(text: Column, words: Column) -> list[Column]:
-    """Shares per word or character, all bounded, so that very long texts weigh like others."""
-    n_words, n_chars = F.greatest(F.size(words), F.lit(1)), F.greatest(F.length(text), F.lit(1))
-    per_word = lambda chars: F.least(F.regexp_count(text, F.lit(chars)) / n_words, F.lit(2.0))
-    symbols, bangs, bars = per_word(r"[#*$%&<>]"), per_word("!"), per_word(r"\|")
-    digits = F.regexp_count(text, F.lit("[0-9]")) / n_chars
-    upper = (n_chars - F.length(F.regexp_replace(text, r"\p{Lu}", ""))) / n_chars
-    return [
-        symbols,
-        bangs,
-        bars,
-        F.when(F.length(text) == 0, 0.0).otherwise(upper),
+def with_features(docs: DataFrame) -> DataFrame:
+    """Adds the array ``features`` (see ``FEATURES``) of the whole text; NULL counts as empty.
+
+    All are shares per word or character, or bounded, so that very long texts weigh like others. The
+    counts behind them are made once, in a row of their own that later filters don't repeat.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.col("_words")
+    counts = F.struct(
+        F.length(text).alias("chars"),
+        F.size(words).alias("words"),
+        F.size(F.array_distinct(words)).alias("distinct"),
+        F.regexp_count(text, F.lit(r"[#*$%&<>]")).alias("symbols"),
+        F.regexp_count(text, F.lit(r"!")).alias("bangs"),
+        F.regexp_count(text, F.lit(r"\|")).alias("bars"),
+        F.regexp_count(text, F.lit(r"[0-9]")).alias("digits"),
+        F.regexp_count(text, F.lit(r"[.,;:?]")).alias("marks"),
+    )
+    rows = docs.withColumn("_words", split_words(F.col("text"))).select(*docs.columns, F.explode(F.array(counts)).alias("_n"))
+    n_words, n_chars = F.greatest("_n.words", F.lit(1)), F.greatest("_n.chars", F.lit(1))
+    per_word = lambda kind: F.least(F.col(f"_n.{kind}") / n_words, F.lit(2.0))
+    digits = F.col("_n.digits") / n_chars
+    features = [
+        per_word("symbols"),
+        per_word("bangs"),
+        per_word("bars"),
         digits,
-        per_word("[.,;:?]"),
-        1 - F.size(F.array_distinct(words)) / n_words,
+        per_word("marks"),
+        1 - F.col("_n.distinct") / n_words,
         F.least(n_chars / n_words, F.lit(40.0)) / 10,
-        F.sqrt(symbols),
-        F.sqrt(bangs),
-        F.sqrt(bars),
+        F.sqrt(per_word("symbols")),
+        F.sqrt(per_word("bangs")),
+        F.sqrt(per_word("bars")),
         F.sqrt(digits),
-        F.log1p(F.size(words)) / 10,
+        F.log1p("_n.words") / 10,
         1 / n_words,
     ]
-
-
-def with_features(docs: DataFrame) -> DataFrame:
-    """Adds the array ``features`` (see ``FEATURES``) of the whole text; NULL counts as empty."""
-    rows = docs.withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_words", split_words(F.col("_text")))
-    features = F.array(*[c.cast("double") for c in _features(F.col("_text"), F.col("_words"))])
-    return rows.withColumn("features", features).drop("_text", "_words")
+    return rows.withColumn("features", F.array(*[f.cast("double") for f in features])).drop("_n")
 
 
 @dataclass(frozen=True)
@@ -69,9 +76,10 @@ class QualityModel:
 
     def score(self, features: Column) -> Column:
         """Score from 0 to 1. It is ``ACCEPT_FROM`` at the threshold; higher means better."""
-        total = -self.threshold + float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)))
-        for i, (m, s, w) in enumerate(zip(self.mean, self.scale, self.weights, strict=True)):
-            total = total + (features[i] - m) * (w / s)
+        slopes = [w / s for w, s in zip(self.weights, self.scale, strict=True)]
+        base = float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)) - self.threshold - np.dot(self.mean, slopes))
+        parts = F.zip_with(features, F.array(*map(F.lit, slopes)), lambda x, w: x * w)
+        total = F.aggregate(parts, F.lit(base), lambda a, x: a + x)
         return 1 / (1 + F.exp(-F.least(F.greatest(total, F.lit(-30.0)), F.lit(30.0))))
 
 
@@ -94,15 +102,16 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
-    At most ``max_labelled`` labelled documents are used, chosen by a hash of their id. Rows without
-    an id, text or label are left out; an id with different labels counts once for each. The threshold
+    At most ``max_labelled`` labelled ids are used, chosen by their hash. Rows without an id, text or
+    label are left out; an id with different labels counts once for each. The threshold
     is the score quantile given by the share of bad documents. With labels of one kind only there are
     no pairs, and every document is accepted (or, if all are bad, rejected).
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
-    chosen = docs.where("text is not null").select("doc_id", "text").join(labels, "doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", F.xxhash64("text")).limit(max_labelled)
-    rows = with_features(chosen).select("quality", "features").collect()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    chosen = texts.select("doc_id").distinct().join(labels, "doc_id")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
+    rows = with_features(texts.join(F.broadcast(chosen), "doc_id")).select("quality", "features").collect()
     x = np.array([r["features"] for r in rows], dtype=float).reshape(len(rows), len(FEATURES))
     good = np.array([r["quality"] == 1 for r in rows], dtype=bool)
     if good.all() or not good.any():
