@@ -17,25 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.llm.arrow_text import arrow_words, batch_parts
+
 MASKS = ("110100110111", "111011001011", "101110110011")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 BLOCK_CHARS = 32_000_000
-CHUNK_WORDS = 1 << 21
 
 _OFFSETS = [np.flatnonzero(np.array(list(mask)) == "1") for mask in MASKS]
 _SPAN = len(MASKS[0])
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, with A-Z lower-cased, one text after the other, and where each text begins among them."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
-    words, offsets = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-    # White space at either end of a text leaves an empty word.
-    filled = pc.not_equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    return words.filter(pa.array(filled)), np.concatenate([[0], np.cumsum(filled)])[offsets.astype(np.int64)]
-
-
 def _seeds(ids: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Hash of the masked window at each of ``starts``."""
     with np.errstate(over="ignore"):
@@ -69,7 +61,7 @@ class SeedIndex:
 
     @classmethod
     def build(cls, items: list, texts: list[str | None]) -> SeedIndex:
-        words, begins = _words(pa.array(texts, pa.string()))
+        words, begins = arrow_words(pa.array(texts, pa.string()))
         vocabulary = words.unique()
         ids = pc.index_in(words, vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
         keys, places = [], []
@@ -97,7 +89,7 @@ class SeedIndex:
 
     def overlaps(self, texts: pa.Array, min_words: int, min_equal: float) -> Iterator[tuple]:
         """(text number, item, first word in the text, in the item, length, equal words) of each overlap."""
-        words, begins = _words(texts)
+        words, begins = arrow_words(texts)
         ids = pc.fill_null(pc.index_in(words, self.vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         here, there = self.hits(ids, begins)
         text = np.searchsorted(begins, here, "right") - 1
@@ -130,17 +122,6 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[SeedIndex]:
         yield SeedIndex.build([r["item_id"] for r in part], [r["text"] for r in part])
 
 
-def _parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Rows of a batch in parts of limited size; a long text makes a part of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < len(texts):
-        base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + 8 * CHUNK_WORDS, "right")))
-        yield at, texts.slice(at, to - at)
-        at = to
-
-
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, min_equal: float = MIN_EQUAL, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -158,7 +139,7 @@ def find_overlaps(
         def search(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id")
-                for at, texts in _parts(batch.column("text")):
+                for at, texts in batch_parts(batch.column("text")):
                     rows = [(ids[at + t].as_py(), *rest) for t, *rest in index.overlaps(texts, min_words, min_equal)]
                     columns = zip(*rows, strict=True) if rows else [[]] * 6
                     types = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
@@ -179,7 +160,7 @@ def without_overlaps(
         def keep(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                for at, texts in _parts(batch.column("text")):
+                for at, texts in batch_parts(batch.column("text")):
                     for t, *_ in index.overlaps(texts, min_words, min_equal):
                         clean[at + t] = False
                 yield batch.filter(pa.array(clean))

@@ -103,7 +103,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
     At most ``max_labelled`` labelled ids are used, chosen by their hash. Rows without an id, text or
-    label are left out; an id with different labels counts once for each. The threshold
+    label are left out; an id with different labels counts once for each,
+    one with different texts once. The threshold
     is the score quantile given by the share of bad documents. With labels of one kind only there are
     no pairs, and every document is accepted (or, if all are bad, rejected).
     """
@@ -111,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     texts = docs.where("text is not null").select("doc_id", "text")
     chosen = texts.select("doc_id").distinct().join(labels, "doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
-    rows = with_features(texts.join(F.broadcast(chosen), "doc_id")).select("quality", "features").collect()
+    rows = with_features(texts.join(F.broadcast(chosen), "doc_id")).groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect()
     x = np.array([r["features"] for r in rows], dtype=float).reshape(len(rows), len(FEATURES))
     good = np.array([r["quality"] == 1 for r in rows], dtype=bool)
     if good.all() or not good.any():

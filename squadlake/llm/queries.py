@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squadlake.llm import decontamination, host_rules, line_runs, quality, simhash
 from squadlake.llm.mixing import SourceMix
+from squadlake.llm.ngram_trie import NgramModel
 from squadlake.session import read_table
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -60,3 +61,13 @@ def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> Dat
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of the benchmark found in documents, allowing for changed words."""
     return decontamination.find_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a bigram model of six folds in seven, and by single words."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    model = NgramModel(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
