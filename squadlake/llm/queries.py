@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.llm import decontamination, host_rules, line_runs, quality, simhash
+from squadlake.llm import decontamination, host_rules, line_runs, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix
 from squadlake.llm.ngram_trie import NgramModel
 from squadlake.session import read_table
@@ -71,3 +71,9 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before, as a digest."""
+    cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
