@@ -5,9 +5,11 @@
    Equal windows have equal anchors, so pieces are dealt out by anchor.
 2. Among equal pieces all but the first are repeats as a whole. An anchor with one piece left is done.
 3. The pieces that are left share an anchor but differ elsewhere, mostly at the ends of repeated
-   passages. Their suffixes are sorted column by column: each round puts one more symbol of every piece
-   in front of its suffix and updates the collection's Burrows-Wheeler transform, whose stable sort is the
-   new order. Windows with a common prefix of ``length`` then stand side by side.
+   passages. A window holds one of four longer strings around its anchor; pieces that share none of them
+   with another one are done too. The suffixes of the others are sorted column by column: each round puts
+   one more symbol of every piece in front of its suffix and updates the collection's Burrows-Wheeler
+   transform, whose stable sort is the new order. Windows with a common prefix of ``length`` then stand
+   side by side.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ CHARS_PER_TASK = 16_000_000
 PIECES_PER_TASK = 10_000
 _PLACE_BITS = np.uint64(27)
 _SYMBOLS = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
-_PIECES = "task int, anchor binary, mark binary, doc binary, first binary, n binary"
+_PIECES = "task int, anchor binary, mark binary, around binary, doc binary, first binary, n binary"
+_SIDES = 4
 
 
 def _joined(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -59,10 +62,12 @@ def _hashes(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
 
 
 def _pieces(data: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, mark (hash of the whole piece), first window and number of windows of each piece."""
+    """Anchor hash, mark (hash of the whole piece), short hashes of the strings around the anchor, first
+    window and number of windows of each piece."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64))
-    anchors, windows = _hashes(data, (ANCHOR, length))
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros((0, _SIDES), np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    step = -(-(length - ANCHOR) // _SIDES)
+    anchors, windows, sides = _hashes(data, (ANCHOR, length, length - step))
     least = (anchors >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(anchors), dtype=np.uint64)
     width, span = length - ANCHOR + 1, 1
     while 2 * span <= width:
@@ -82,7 +87,9 @@ def _pieces(data: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarr
     first, last = np.flatnonzero(new), np.flatnonzero(last)
     shape = ((at[first] - first) * 256 + last - first).astype(np.uint64)
     mark = _joined(_joined(windows[first], windows[last], len(first)), shape, len(first))
-    return anchors[at[first]], mark, first, last - first + 1
+    # A window that begins step * j to step * (j + 1) bytes before its anchor holds the j-th string.
+    starts = np.clip(at[first][:, None] - step * np.arange(_SIDES), 0, len(sides) - 1)
+    return anchors[at[first]], mark, (sides[starts] >> np.uint64(48)).astype("<u2"), first, last - first + 1
 
 
 def _dealt_pieces(docs: DataFrame, length: int, n_tasks: int) -> DataFrame:
@@ -91,17 +98,17 @@ def _dealt_pieces(docs: DataFrame, length: int, n_tasks: int) -> DataFrame:
             for at, texts in batch_parts(batch.column("text")):
                 encoded = [t.encode() for t in texts.fill_null("").to_pylist()]
                 begins = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
-                anchor, mark, first, n = _pieces(np.frombuffer(b"".join(encoded), np.uint8), begins, length)
+                anchor, mark, around, first, n = _pieces(np.frombuffer(b"".join(encoded), np.uint8), begins, length)
                 text = np.searchsorted(begins, first, "right") - 1
                 doc = batch.column("_doc").to_numpy(zero_copy_only=False)[at + text]
                 task = (anchor % np.uint64(n_tasks)).astype(np.int32)
                 order = np.argsort(task, kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(task, minlength=n_tasks))])
-                columns = [c[order] for c in (anchor, mark, doc.astype("<i8"), (first - begins[text]).astype("<i4"), n.astype(np.uint8))]
+                columns = [c[order] for c in (anchor, mark, around, doc.astype("<i8"), (first - begins[text]).astype("<i4"), n.astype(np.uint8))]
                 rows = [[t, *[c[ends[t] : ends[t + 1]].tobytes() for c in columns]] for t in range(n_tasks) if ends[t] < ends[t + 1]]
-                arrays = zip(*rows, strict=True) if rows else [[]] * 6
-                types = [pa.int32(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types, strict=True)], ["task", "anchor", "mark", "doc", "first", "n"])
+                arrays = zip(*rows, strict=True) if rows else [[]] * 7
+                types = [pa.int32(), *[pa.binary()] * 6]
+                yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, types, strict=True)], ["task", "anchor", "mark", "around", "doc", "first", "n"])
 
     return docs.select("_doc", "text").mapInArrow(cut, _PIECES)
 
@@ -113,11 +120,19 @@ def _compare_pieces(length: int):
         types = {"anchor": "<u8", "mark": "<u8", "doc": "<i8", "first": "<i4", "n": np.uint8}
         anchor, mark, doc, first, n = (np.frombuffer(b"".join(rows[c]), t) for c, t in types.items())
         order = np.lexsort((first, doc, mark, anchor))
+        around = np.frombuffer(b"".join(rows["around"]), "<u2").reshape(-1, _SIDES)[order]
         anchor, mark, doc, first, n = (x[order] for x in (anchor, mark, doc, first, n))
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
         original = new_anchor | np.concatenate([[True], mark[1:] != mark[:-1]])
         kinds = np.add.reduceat(original.astype(np.int64), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
-        shown = ~original | (kinds > 1)
+        left = np.flatnonzero(original & (kinds > 1))
+        shares = np.zeros(len(left), bool)
+        for side in range(_SIDES):
+            key = (anchor[left] >> np.uint64(16) << np.uint64(16)) | around[left, side]
+            _, group, size = np.unique(key, return_inverse=True, return_counts=True)
+            shares |= size[group] > 1
+        shown = ~original
+        shown[left[shares]] = True
         out = pd.DataFrame({"doc": doc, "first": first, "end": first + n.astype(np.int32) - 1 + length, "anchor": anchor.view(np.int64)})[shown]
         out["anchor"] = out["anchor"].astype("Int64").where(original[shown], pd.NA)
         return out
