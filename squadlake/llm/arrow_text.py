@@ -21,12 +21,12 @@ def arrow_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.ascii_lower(words.filter(pa.array(filled))), np.concatenate([[0], np.cumsum(filled)])[offsets.astype(np.int64)]
 
 
-def batch_parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+def batch_parts(texts: pa.Array, part_bytes: int = PART_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Rows of a batch in parts of limited size; a long text makes a part of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + PART_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(ends, base + part_bytes, "right")))
         yield at, texts.slice(at, to - at)
         at = to

@@ -29,6 +29,7 @@ LENGTH = 100
 ANCHOR = 24
 CHARS_PER_TASK = 16_000_000
 PIECES_PER_TASK = 10_000
+PART_BYTES = 2_000_000  # hashing takes some 80 times as much memory
 _PLACE_BITS = np.uint64(27)
 _SYMBOLS = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _PIECES = "task int, anchor binary, mark binary, around binary, doc binary, first binary, n binary"
@@ -95,7 +96,7 @@ def _pieces(data: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarr
 def _dealt_pieces(docs: DataFrame, length: int, n_tasks: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in batch_parts(batch.column("text")):
+            for at, texts in batch_parts(batch.column("text"), PART_BYTES):
                 encoded = [t.encode() for t in texts.fill_null("").to_pylist()]
                 begins = np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64)
                 anchor, mark, around, first, n = _pieces(np.frombuffer(b"".join(encoded), np.uint8), begins, length)
