@@ -35,7 +35,7 @@ END_HASH = 0  # stands for the end of a text, before and after its words
 
 def pack(values: np.ndarray, top: int) -> tuple[int, bytes, bytes]:
     """Elias-Fano code of rising ``values`` below ``top``: low bytes as they are, the rest in unary."""
-    width = max(0, -(-max(0, int(top) // max(1, len(values))).bit_length() // 8))
+    width = min(8, -(-(int(top) // max(1, len(values))).bit_length() // 8))
     low = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
     high = (values >> np.uint64(8 * width)).astype(np.int64) if width < 8 else np.zeros(len(values), np.int64)
     bits = np.zeros(int(high[-1]) + len(values) if len(values) else 0, np.uint8)
