@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 spellings the feed uses: seconds precision, an optional 1-6 digit fraction, UTC as Z or +00:00.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)\z"
 
 # Text form written into new envelopes: microseconds and a trailing Z.
 ISO_UTC_FORMAT = "%Y-%m-%dT%H:%M:%S.%fZ"

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.functions.json import as_array, as_object_members, json_type, parse_json_text, variant_integer
+from squadlake.functions.json import as_array, as_object_members, computed_once, parse_json_text, variant_integer
 from squadlake.functions.times import format_iso_utc
 
 BOM = "\ufeff"
@@ -85,15 +85,15 @@ def document_shape(doc: Column | str) -> Column:
 def check_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Annotate every row with ``is_valid``, ``reason``, ``n_groups``, ``n_first_members`` and
     ``n_members``; no row is dropped."""
-    shape = document_shape(parse_document(body_col))
+    parsed = computed_once(df, "_doc", parse_document(body_col))
     return (
-        df.withColumn("_shape", shape)
+        computed_once(parsed, "_shape", document_shape("_doc"))
         .withColumn("is_valid", F.col("_shape.reason") == "ok")
         .withColumn("reason", F.col("_shape.reason"))
         .withColumn("n_groups", F.col("_shape.n_groups"))
         .withColumn("n_first_members", F.col("_shape.n_first_members"))
         .withColumn("n_members", F.col("_shape.n_members"))
-        .drop("_shape")
+        .drop("_doc", "_shape")
     )
 
 
@@ -111,16 +111,11 @@ def document_summary(doc: Column | str) -> Column:
     )
 
 
-def is_json_object(doc: Column | str) -> Column:
-    """True for a parsed value that is a JSON object."""
-    return json_type(_c(doc)) == "object"
-
-
 def object_documents(df: DataFrame, body_col: str = "body", doc_col: str = "doc") -> DataFrame:
     """Keep rows whose body (after an optional byte-order mark) is one JSON object, with the parsed
     Variant in ``doc_col``. Other rows are dropped; see :func:`unparsable_documents`."""
-    doc = parse_document(body_col, strip_bom=True)
-    return df.withColumn(doc_col, doc).filter(F.try_variant_get(F.col(doc_col), "$", "struct<>").isNotNull())
+    parsed = computed_once(df, doc_col, parse_document(body_col, strip_bom=True))
+    return parsed.filter(F.try_variant_get(F.col(doc_col), "$", "struct<>").isNotNull())
 
 
 def unparsable_documents(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -142,7 +137,7 @@ def classify_responses(
     """
     code = F.col(status_col)
     err = F.lower(F.col(error_col))
-    doc = parse_json_text(F.col(body_col))
+    df, doc = computed_once(df, "_doc", parse_json_text(F.col(body_col))), F.col("_doc")
     ok_body = F.try_variant_get(doc, "$", "struct<>").isNotNull()
     outcome = (
         F.when(code == 200, F.when(ok_body, F.lit("ok")).otherwise(F.lit("malformed_json")))
@@ -157,7 +152,7 @@ def classify_responses(
         outcome == "ok",
         F.when(status.isNull(), F.lit(UNKNOWN_STATUS)).otherwise(F.try_variant_get(status, "$", "string")),
     )
-    return df.withColumn("outcome", outcome).withColumn("api_status", api_status)
+    return computed_once(df, "outcome", outcome).withColumn("api_status", api_status).drop("_doc")
 
 
 def stamp_documents(

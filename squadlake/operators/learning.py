@@ -28,18 +28,19 @@ def _nearest(points: DataFrame, xs: Sequence[str], centers: list[list[float]]) -
 
 
 def kmeans_profiles(
-    points: DataFrame, xs: Sequence[str], k: int = 4, seed: int = 42, max_rounds: int = 50
+    points: DataFrame, xs: Sequence[str], k: int = 4, seed: int = 42
 ) -> DataFrame:
     """Cluster points with Spark ML k-means, then run Lloyd steps until the centers are the exact
     means of their points (converged). Returns one row per cluster: cluster, n_rows, the center
-    coordinates (``center_<x>``) and sse."""
-    slim = points.select(*xs).persist()
+    coordinates (``center_<x>``) and sse. Equal points are handled once, with their number as weight."""
+    slim = points.groupBy(*xs).agg(F.count("*").cast("double").alias("_w")).persist()
+    mean = lambda x: F.sum(F.col(x) * F.col("_w")) / F.sum("_w")
     assembled = VectorAssembler(inputCols=list(xs), outputCol="_features").transform(slim)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=40, tol=1e-6).fit(assembled)
+    model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="_w", maxIter=40, tol=1e-6).fit(assembled)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = slim.withColumn("cluster", _nearest(slim, xs, centers))
-        means = assigned.groupBy("cluster").agg(*[F.avg(x).alias(x) for x in xs]).collect()
+        means = assigned.groupBy("cluster").agg(*[mean(x).alias(x) for x in xs]).collect()
         updated = [list(c) for c in centers]
         for row in means:
             updated[row["cluster"]] = [float(row[x]) for x in xs]
@@ -51,7 +52,9 @@ def kmeans_profiles(
     center_cols = {x: F.array(*[F.lit(c[i]) for c in centers])[F.col("cluster")] for i, x in enumerate(xs)}
     sq = sum((F.col(x) - center_cols[x]) ** 2 for x in xs)
     out = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.avg(x).alias(f"center_{x}") for x in xs], F.sum(sq).alias("sse")
+        F.sum("_w").cast("long").alias("n_rows"),
+        *[mean(x).alias(f"center_{x}") for x in xs],
+        F.sum(sq * F.col("_w")).alias("sse"),
     )
     return out.withColumn("cluster", F.col("cluster").cast("int"))
 

@@ -6,17 +6,21 @@ so a team that holds a large share of all documents never lands in a single task
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import parse_iso_utc
 from squadlake.operators.documents import ENVELOPE
+from squadlake.session import new_work_dir
 
 
 def document_key(df: DataFrame) -> Column:
-    """A 64-bit hash of every field of the row, nested content and order included; equal rows (copies)
-    get equal keys."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    """SHA-256 of every field of the row, nested content, order and NULLs included: rows have equal keys
+    if they are equal in every field, NULL being equal to NULL only."""
+    row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.sha2(row, 256)
 
 
 def squad_counts(squad: Column | str = "response.list.squad") -> tuple[Column, Column]:
@@ -46,12 +50,12 @@ def describe_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_team(described: DataFrame) -> DataFrame:
+def latest_per_team(described: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
     """Each team's newest document: greatest parsed time; ties to the most members, the most groups,
     then status ascending with NULL last, then the document key.
 
     Documents without a team or with an unparsable time are ignored. Returns team_id, doc_key,
-    ingested_ts, status, n_groups, n_members.
+    ingested_ts, status, n_groups, n_members. More ``keys`` choose one document for each of their values.
     """
     pick = F.min(
         F.struct(
@@ -69,8 +73,8 @@ def latest_per_team(described: DataFrame) -> DataFrame:
         )
     )
     valid = described.filter(F.col("team_id").isNotNull() & F.col("ingested_ts").isNotNull())
-    return valid.groupBy("team_id").agg(pick.alias("_p")).select(
-        "team_id",
+    return valid.groupBy(*keys).agg(pick.alias("_p")).select(
+        *keys,
         F.col("_p.doc_key").alias("doc_key"),
         F.col("_p.ingested_ts").alias("ingested_ts"),
         F.col("_p.status").alias("status"),
@@ -82,10 +86,12 @@ def latest_per_team(described: DataFrame) -> DataFrame:
 def latest_documents(snapshots: DataFrame) -> DataFrame:
     """The raw rows of each team's newest document, one copy each.
 
-    The per-team choice is a small table (one row per team); a semi join picks the document's rows and
-    ``dropDuplicates`` on (team_id, doc_key) keeps one copy.
+    The per-team choice is a small table (one row per team). It is stored before the join, so that Spark
+    knows its size and leaves the documents where they are.
     """
     keyed = snapshots.withColumn("doc_key", document_key(snapshots))
-    chosen = latest_per_team(describe_snapshots(snapshots)).select("team_id", "doc_key")
+    spark, path = snapshots.sparkSession, new_work_dir(snapshots.sparkSession, "newest-documents")
+    latest_per_team(describe_snapshots(snapshots)).select("team_id", "doc_key").write.parquet(path)
+    chosen = spark.read.parquet(path)
     rows = keyed.withColumn("team_id", F.col(f"{ENVELOPE}.team_id")).join(chosen, ["team_id", "doc_key"], "left_semi")
     return rows.dropDuplicates(["team_id", "doc_key"]).drop("team_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions.json import as_array, variant_integer
@@ -25,8 +25,9 @@ def requests(fetch_log: DataFrame) -> DataFrame:
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct requests with ``outcome`` and ``api_status``."""
-    return classify_responses(requests(read_table(spark, tables_dir, "fetch_log")))
+    """Distinct requests with ``outcome`` and ``api_status``, found before repeats are removed so that bodies
+    move only where they are needed."""
+    return requests(classify_responses(read_table(spark, tables_dir, "fetch_log")))
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +185,20 @@ def stale_teams(
     )
 
 
+def fetch_latency_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response times that 50, 95 and 99 percent of each team's requests don't exceed, in milliseconds.
+
+    Requests with equal times are counted first, so a busy team sends one row for each time it has.
+    """
+    log = read_table(spark, tables_dir, "fetch_log").select("request_id", "team_id", "elapsed_ms")
+    times = requests(log).filter("elapsed_ms is not null").groupBy("team_id", "elapsed_ms").agg(F.count("*").alias("n"))
+    team = Window.partitionBy("team_id")
+    through = F.sum("n").over(team.orderBy("elapsed_ms"))
+    ranked = times.withColumn("through", through).withColumn("n_requests", F.sum("n").over(team))
+    at = lambda p: F.min(F.when(F.col("through") * 100 >= F.col("n_requests") * p, F.col("elapsed_ms"))).alias(f"p{p}")
+    return ranked.groupBy("team_id", "n_requests").agg(at(50), at(95), at(99)).select("team_id", "n_requests", "p50", "p95", "p99")
+
+
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Estimated response-time percentiles per outcome (rank error about 1/accuracy)."""
     reqs = classified(spark, tables_dir).filter(F.col("elapsed_ms").isNotNull())

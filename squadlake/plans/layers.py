@@ -178,6 +178,11 @@ def silver_players(spark: SparkSession, tables_dir: str, at: _dt.datetime = defa
     return result.table
 
 
+def silver_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """A few rows of stored Silver, for a quick look."""
+    return silver_players(spark, tables_dir).limit(n)
+
+
 def gold_players(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaults.RUN_TIME) -> DataFrame:
     """Score, rate, rank and tier Silver rows into stored Gold, partitioned by position group."""
     return build_layers(spark, tables_dir, at)["gold"].table
@@ -195,14 +200,19 @@ def gold_rows(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaults.
     return scoring.to_gold(silver_from_snapshots(_snapshots(spark, tables_dir), run_time(at)))
 
 
+def scored_rows(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaults.RUN_TIME) -> DataFrame:
+    """Gold rows without their rank, which costs a second pass, for reports that don't show it."""
+    return scoring.add_metrics(silver_from_snapshots(_snapshots(spark, tables_dir), run_time(at)))
+
+
 def top_performers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k best performers by score from Gold."""
-    return scoring.top_by_score(gold_rows(spark, tables_dir), k)
+    return scoring.top_by_score(scored_rows(spark, tables_dir), k)
 
 
 def position_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members, goals, assists and average value per position group of Gold."""
-    return scoring.group_summary(gold_rows(spark, tables_dir))
+    return scoring.group_summary(scored_rows(spark, tables_dir))
 
 
 def gold_partition_scan(

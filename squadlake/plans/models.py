@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from squadlake.operators import scoring
 from squadlake.operators.learning import assemble, index_labels, kmeans_profiles
 from squadlake.plans import defaults
-from squadlake.plans.layers import gold_rows, silver_from_snapshots
+from squadlake.plans.layers import scored_rows, silver_from_snapshots
 from squadlake.operators.snapshots import latest_documents
 from squadlake.session import read_table
 
@@ -29,7 +29,7 @@ def _latest_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_kmeans_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
     """k performance profiles of Gold rows by goals and assists per game."""
-    points = gold_rows(spark, tables_dir).filter(
+    points = scored_rows(spark, tables_dir).filter(
         F.col("goals_per_game").isNotNull() & F.col("assists_per_game").isNotNull()
     ).select(F.col("goals_per_game").alias("goals"), F.col("assists_per_game").alias("assists"))
     return kmeans_profiles(points, ["goals", "assists"], k=k, seed=seed).select(

@@ -12,10 +12,10 @@ from squadlake.functions.times import parse_iso_utc, utc_date
 from squadlake.operators import flatten, scoring
 from squadlake.operators.documents import ENVELOPE
 from squadlake.operators.graph import connected_components
-from squadlake.operators.snapshots import describe_snapshots, latest_documents, latest_per_team, squad_counts
+from squadlake.operators.snapshots import describe_snapshots, document_key, latest_documents, latest_per_team, squad_counts
 from squadlake.plans import defaults
 from squadlake.plans.layers import silver_from_snapshots
-from squadlake.session import ensure_checkpoint_dir, read_table
+from squadlake.session import ensure_checkpoint_dir, new_work_dir, read_table
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,20 +48,17 @@ def latest_snapshot_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents landed more than once as exact copies, with their number of copies.
 
-    Rows are grouped by a key of two independent hashes over every field plus the envelope team and
-    time, so the shuffle carries a few bytes per document instead of the document.
+    Rows are grouped by a digest of every field, so the shuffle carries a few bytes per document.
     """
     snaps = _snapshots(spark, tables_dir)
-    cols = [F.col(c) for c in snaps.columns]
     _, n_members = squad_counts()
     keyed = snaps.select(
-        F.xxhash64(*cols).alias("h1"),
-        F.hash(*cols).alias("h2"),
+        document_key(snaps).alias("doc_key"),
         F.col(f"{ENVELOPE}.team_id").alias("team_id"),
         F.col(f"{ENVELOPE}.ingested_at").alias("ingested_at"),
         n_members.alias("n_members"),
     )
-    grouped = keyed.groupBy("h1", "h2", "team_id", "ingested_at").agg(
+    grouped = keyed.groupBy("doc_key", "team_id", "ingested_at").agg(
         F.count(F.lit(1)).alias("copies"), F.max("n_members").alias("n_members")
     )
     return grouped.filter(F.col("copies") >= 2).select("team_id", "ingested_at", "n_members", "copies")
@@ -151,11 +148,10 @@ def _silver_count(squad: Column) -> Column:
 def daily_ingest_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents, distinct documents, teams, members and Silver rows per UTC day of ingestion."""
     snaps = _snapshots(spark, tables_dir)
-    cols = [F.col(c) for c in snaps.columns]
     _, n_members = squad_counts()
     per_doc = snaps.select(
         utc_date(parse_iso_utc(F.col(f"{ENVELOPE}.ingested_at"))).alias("day"),
-        F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2")).alias("doc_key"),
+        document_key(snaps).alias("doc_key"),
         F.col(f"{ENVELOPE}.team_id").alias("team_id"),
         F.coalesce(n_members, F.lit(0)).alias("n_members"),
         _silver_count(F.col("response.list.squad")).alias("n_silver"),
@@ -234,6 +230,26 @@ def players_in_multiple_teams(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_player.filter(F.col("n_teams") >= 2)
 
 
+def team_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market value of each team's newest squad of every month.
+
+    The newest document of a month is chosen as for :func:`latest_snapshot_per_team`; only cleaned member
+    rows count, and months without any are left out.
+    """
+    snaps = _snapshots(spark, tables_dir)
+    described = describe_snapshots(snaps).withColumn("month", F.trunc(utc_date("ingested_ts"), "month"))
+    chosen = latest_per_team(described, ["team_id", "month"]).select("doc_key", "month", "ingested_ts")
+    path = new_work_dir(spark, "newest-documents")
+    chosen.write.parquet(path)
+    keyed = snaps.withColumn("doc_key", document_key(snaps)).join(spark.read.parquet(path), "doc_key")
+    documents = keyed.dropDuplicates(["doc_key"])
+    members = flatten.unnest_members(flatten.with_envelope(documents), ["team_id", "month", "ingested_ts"])
+    silver = flatten.to_silver(members, defaults.RUN_TIME, extra=["month", "ingested_ts"])
+    return silver.groupBy("team_id", "month", "ingested_ts").agg(
+        F.count("*").alias("n_rows"), F.sum("transfer_value_eur").alias("squad_value")
+    ).select("team_id", "month", "ingested_ts", "n_rows", "squad_value")
+
+
 def team_transfer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks of teams connected through shared players, to any chain length."""
     ensure_checkpoint_dir(spark)

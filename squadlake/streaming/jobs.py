@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from squadlake.operators import flatten, scoring
 from squadlake.operators.documents import ENVELOPE, classify_responses, unparsable_documents
-from squadlake.operators.snapshots import latest_per_team, squad_counts
+from squadlake.operators.snapshots import document_key, latest_per_team, squad_counts
 from squadlake.functions.times import parse_iso_utc
 from squadlake.plans.layers import BRONZE_COLUMNS, bronze_rows
 from squadlake.sources.files import raw_columns
 from squadlake.sources.layers import read_layer, write_layer
 
 BATCH = "batch_id"
+# Spark skips files that are a week older than the newest one it has seen, unless told otherwise.
+ANY_AGE = "36500d"
 
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -36,25 +38,8 @@ def _drain(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _per_batch_folder(root: str, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function writing each batch to ``root/batch_id=N`` with overwrite, so a batch
-    replayed after a failure replaces its own output."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write(batch, f"{root}/{BATCH}={batch_id}")
-
-    return run
-
-
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-    return reader.parquet(root).drop(BATCH)
-
-
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).parquet(source_dir)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -67,17 +52,17 @@ def ingest_landing(
     raw_path: str,
     rejects_path: str,
     checkpoint: str,
-    pattern: str = "*/*/*/*/*/*.json",
     files_per_batch: int = 50,
 ) -> DataFrame:
     """Append newly landed files to the raw layer; files that do not hold one JSON object are set
-    aside with their paths. Files are taken in modification-time order; the checkpoint remembers
-    which files are done, so a restart neither repeats nor skips one."""
+    aside with their paths. Files of any name, age and depth below ``landing_root`` count. They are taken
+    in modification-time order; the checkpoint remembers which files are done, so a restart neither
+    repeats nor skips one."""
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(f"{landing_root.rstrip('/')}/{pattern}")
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, recursiveFileLookup=True)
+        .load(landing_root)
     )
     files = raw_columns(stream, landing_root)
 
@@ -125,18 +110,16 @@ def stream_dedup(
     spark: SparkSession, source_dir: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Pass each distinct raw document once. The state holds one small key per distinct document
-    (two hashes over all fields plus envelope team and time), not the documents."""
+    (a digest of all fields), not the documents."""
     docs = _source(spark, source_dir, schema, files_per_batch)
-    cols = [F.col(c) for c in schema.fieldNames()]
     _, n_members = squad_counts()
     keyed = docs.select(
-        F.xxhash64(*cols).alias("h1"),
-        F.hash(*cols).alias("h2"),
+        document_key(docs).alias("doc_key"),
         F.col(f"{ENVELOPE}.team_id").alias("team_id"),
         F.col(f"{ENVELOPE}.ingested_at").alias("ingested_at"),
         n_members.alias("n_members"),
     )
-    distinct = keyed.dropDuplicates(["h1", "h2", "team_id", "ingested_at"]).select("team_id", "ingested_at", "n_members")
+    distinct = keyed.dropDuplicates(["doc_key"]).select("team_id", "ingested_at", "n_members")
     query = (
         distinct.writeStream.format("parquet")
         .option("path", sink)
