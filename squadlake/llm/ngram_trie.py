@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.llm.arrow_text import arrow_words, batch_parts
-from squadlake.llm.text import stored
+from squadlake.llm.text import settled, stored
 
 DISCOUNT = 0.75
 CHARS_PER_TRIE = 8_000_000
@@ -113,7 +113,7 @@ def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
                 rows.append([name, int(tries[a]), *[x.tobytes() for x in arrays]])
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), _ASKED_ARROW, strict=True)], schema=_ASKED_ARROW)
 
-    return docs.select("text").mapInArrow(ask, _ASKED)
+    return docs.mapInArrow(ask, _ASKED)
 
 
 def _followers(data: bytes) -> np.ndarray:
@@ -157,7 +157,7 @@ class NgramModel:
     def __init__(self, docs: DataFrame, chars_per_trie: int = CHARS_PER_TRIE):
         chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
         self.n_tries = 1 + chars // chars_per_trie
-        self.tries = stored(_asked(docs, self.n_tries).groupBy("trie").applyInPandas(_build, _TRIE), "ngram-tries")
+        self.tries = stored(_asked(docs.select("text"), self.n_tries).groupBy("trie").applyInPandas(_build, _TRIE), "ngram-tries")
         sums = self.tries.agg(F.sum("n_words"), F.sum("n_tokens")).first()
         self.n_words, self.n_tokens = sums[0] or 0, sums[1] or 0
 
@@ -167,7 +167,7 @@ class NgramModel:
         Scores are log10 probabilities of the whole text with its end: ``base_score`` by single words with
         one added to each count, ``score`` by the model. ``n_known`` tokens occur in the model.
         """
-        docs, n_tries, spread = docs.select("doc_id", "text"), self.n_tries, self.n_tokens + self.n_words + 1
+        docs, n_tries, spread = settled(docs.select("doc_id", "text")), self.n_tries, self.n_tokens + self.n_words + 1
 
         def answer(asked: pd.DataFrame, tries: pd.DataFrame) -> pd.DataFrame:
             if len(tries):

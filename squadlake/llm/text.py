@@ -35,13 +35,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Adds ``_row``, the place where a row is stored, which tells repeated rows and ids apart.
-
-    Rows that come from a file keep their place there; others are stored first.
-    """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+def settled(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of files, stored first if need be, so that every read gives them in one order."""
     try:
-        return docs.select("*", place.alias("_row"))
+        docs.select("_metadata.row_index")
     except AnalysisException:
-        return stored(docs, "documents").select("*", place.alias("_row"))
+        return stored(docs, "documents")
+    return docs
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Adds ``_row``, the place where a row is stored, which tells repeated rows and ids apart."""
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    return settled(docs).select("*", place.alias("_row"))
