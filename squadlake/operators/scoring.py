@@ -2,18 +2,21 @@
 
 The global rank never sends the whole table through one task. Spark plans an unpartitioned window as
 ``Exchange SinglePartition``, so :func:`global_dense_rank` instead ranks the *distinct* scores (a small
-set: scores are goal and assist sums) and joins the ranks back. AQE turns that join into a broadcast
-when the ranked side is small, and keeps a shuffle join when it is not.
+set: scores are goal and assist sums), stores them and joins the ranks back. Spark then knows the size of
+the ranked side: it broadcasts a small one and leaves the large table in place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions.metrics import market_tier, per_game, performance_score
+from squadlake.session import new_work_dir
 
 # Gold columns, in order.
 GOLD_COLUMNS = (
@@ -50,15 +53,17 @@ def add_metrics(silver: DataFrame) -> DataFrame:
 def global_dense_rank(df: DataFrame, score: str = "performance_score", name: str = "performance_rank") -> DataFrame:
     """Dense rank of ``score`` over all rows, highest first, NULL scores last sharing one rank.
 
-    Ranks only the distinct scores (partial aggregation keeps that stage small) and joins them back
-    null-safely.
+    Ranks only the distinct scores (partial aggregation keeps that stage small), stores the ranks and
+    joins them back null-safely.
     """
     scores = df.select(F.col(score).alias("_score")).distinct()
     ranked = scores.select(
         "_score", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("_score"))).alias(name)
     )
-    joined = df.join(ranked, df[score].eqNullSafe(ranked["_score"]), "inner")
-    return joined.drop("_score")
+    path = new_work_dir(df.sparkSession, "score-ranks")
+    ranked.write.parquet(path)
+    ranked = df.sparkSession.read.schema(ranked.schema).parquet(path)
+    return df.join(ranked, df[score].eqNullSafe(ranked["_score"])).drop("_score")
 
 
 def dense_rank_within(
@@ -69,10 +74,15 @@ def dense_rank_within(
 ) -> DataFrame:
     """Dense rank of ``score`` within each partition (one squad document), NULL scores last.
 
-    Partitions are single squad documents, so each window is small however large the table is.
+    NULL keys equal each other, so all documents without an envelope form one partition. Windows hold
+    distinct scores only, and rows meet their rank by partition and score: such a partition stays spread.
     """
-    w = Window.partitionBy(*partition_by).orderBy(F.desc_nulls_last(score))
-    return df.withColumn(name, F.dense_rank().over(w))
+    columns = [*partition_by, score]
+    scores = df.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+    w = Window.partitionBy(*[f"_{c}" for c in partition_by]).orderBy(F.desc_nulls_last(f"_{score}"))
+    ranked = scores.withColumn(name, F.dense_rank().over(w))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    return df.join(ranked, same).drop(*[f"_{c}" for c in columns])
 
 
 def to_gold(silver: DataFrame) -> DataFrame:

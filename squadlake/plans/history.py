@@ -70,10 +70,12 @@ def player_stat_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players who join or leave a team's squad between consecutive documents of the team.
 
-    Rosters are (team, time, player) sets. The team's previous time comes from the bucketed lag over
-    its distinct times; 'joined' and 'left' are anti joins between consecutive rosters.
+    Rosters are (team, time, player) sets, stored once. The team's previous time comes from the bucketed
+    lag over its distinct times; 'joined' and 'left' are anti joins between consecutive rosters.
     """
-    roster = _timed_silver(spark, tables_dir).select("team_id", "ingested_ts", "player_id").distinct()
+    path = new_work_dir(spark, "rosters")
+    write_layer(_timed_silver(spark, tables_dir).select("team_id", "ingested_ts", "player_id").distinct(), path)
+    roster = read_layer(spark, path)
     times = roster.select("team_id", "ingested_ts").distinct()
     steps = with_previous(times, ["team_id"], "ingested_ts", []).filter(F.col("prev_ingested_ts").isNotNull())
 
@@ -146,13 +148,7 @@ def upsert_current(spark: SparkSession, stored_path: str | None, batch: DataFram
     return read_layer(spark, out_path)
 
 
-def silver_upsert_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current player table per team, merged from the documents' Silver rows.
-
-    The table is merged twice from the same rows to show that a merge is idempotent; the stored
-    versions live under one work folder.
-    """
-    root = new_work_dir(spark, "current_players")
-    rows = _timed_silver(spark, tables_dir)
-    upsert_current(spark, None, rows, f"{root}/v1")
-    return upsert_current(spark, f"{root}/v1", rows, f"{root}/v2")
+def silver_upsert_latest(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
+    """Current player table per team: the documents' Silver rows merged into the table at ``stored_path``
+    (none: an empty one). The result is a new stored version; merging the same rows again changes nothing."""
+    return upsert_current(spark, stored_path, _timed_silver(spark, tables_dir), new_work_dir(spark, "current_players"))

@@ -7,8 +7,10 @@ reruns one stage, and every stored layer is a lineage cut.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from squadlake.plans import defaults
 from squadlake.session import new_work_dir, read_table, shared_root
 from squadlake.sources.layers import ensure_database, read_layer, register_table, write_layer
 
+log = logging.getLogger(__name__)
+
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("player_id", T.IntegerType()),
@@ -107,11 +111,15 @@ BRONZE_COLUMNS = ["path", "team_id", "ingested_at", "status", "n_groups", "n_mem
 
 @dataclass
 class LayerResult:
-    """A stored layer: its location and a reader over it."""
+    """A stored layer: its location, a reader over it, its row count and named reports on it."""
 
     path: str
     table: DataFrame
-    n_rows: int | None = None
+    n_rows: int
+    reports: dict[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self):
+        log.info("stored %d rows in %s", self.n_rows, self.path)
 
 
 def _count_while_writing(df: DataFrame, name: str) -> tuple[DataFrame, object]:
@@ -122,18 +130,26 @@ def _count_while_writing(df: DataFrame, name: str) -> tuple[DataFrame, object]:
 
 
 def build_silver(spark: SparkSession, snapshots: DataFrame, path: str, at: _dt.datetime) -> LayerResult:
-    """Write Silver from the nested raw layer (full overwrite) and count the rows while writing."""
-    observed, obs = _count_while_writing(silver_from_snapshots(snapshots, at), "silver")
+    """Write Silver from the nested raw layer and count the rows while writing."""
+    return store_silver(spark, silver_from_snapshots(snapshots, at), path)
+
+
+def store_silver(spark: SparkSession, rows: DataFrame, path: str) -> LayerResult:
+    """Write Silver rows and count them while writing."""
+    observed, obs = _count_while_writing(rows, "silver")
     write_layer(observed, path)
     return LayerResult(path, read_layer(spark, path, schema=SILVER_SCHEMA), obs.get["n_rows"])
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, path: str) -> LayerResult:
-    """Write Gold from stored Silver, one folder per position_group value (full overwrite)."""
+    """Write Gold from stored Silver, one folder per position_group value; reports the ten best
+    performers and the position groups."""
     gold = scoring.to_gold(silver).withColumn(GROUP_FOLDER, F.col("position_group"))
     observed, obs = _count_while_writing(gold, "gold")
     write_layer(observed, path, partition_by=[GROUP_FOLDER])
-    return LayerResult(path, read_gold(spark, path), obs.get["n_rows"])
+    table = read_gold(spark, path)
+    reports = {"top_performers": scoring.top_by_score(table), "position_group_summary": scoring.group_summary(table)}
+    return LayerResult(path, table, obs.get["n_rows"], reports)
 
 
 def read_gold(spark: SparkSession, path: str, groups: Sequence[str | None] | None = None) -> DataFrame:
@@ -252,7 +268,8 @@ def publish_layers(
     database: str = defaults.DATABASE,
     tables: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Register the stored layers in ``database`` (created if absent) and count each through SQL."""
+    """Register the stored layers in ``database`` (created if absent) and count each through SQL. Tables
+    that show an earlier version of a layer are pointed at the new one."""
     tables = tables or defaults.TABLES
     ensure_database(spark, database, f"{shared_root(spark)}/squadlake/databases/{database}.db")
     for layer, path in paths.items():
@@ -327,24 +344,21 @@ def run_full_refresh(
 ) -> DataFrame:
     """Raw layer, Silver and Gold in order, each from the stored previous layer, then registration.
 
-    Every write is a full overwrite, so a rerun over the same input leaves the same tables.
+    Each run stores a new version below ``root``, and the tables of ``database`` then show that version
+    only. Readers never see a half-written layer; earlier versions stay until someone deletes them.
     """
-    bronze = build_bronze(spark, landed, f"{root}/bronze", f"{root}/bronze_rejects")
-    silver_rows = silver_from_documents(bronze.table, at)
-    observed, obs = _count_while_writing(silver_rows, "silver")
-    write_layer(observed, f"{root}/silver")
-    silver = read_layer(spark, f"{root}/silver", schema=SILVER_SCHEMA)
-    gold = build_gold(spark, silver, f"{root}/gold")
-    paths = {"bronze": bronze.path, "silver": f"{root}/silver", "gold": gold.path}
-    return publish_layers(spark, paths, database)
+    version = f"{root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    bronze = build_bronze(spark, landed, f"{version}/bronze", f"{version}/bronze_rejects")
+    silver = store_silver(spark, silver_from_documents(bronze.table, at), f"{version}/silver")
+    gold = build_gold(spark, silver.table, f"{version}/gold")
+    return publish_layers(spark, {"bronze": bronze.path, "silver": silver.path, "gold": gold.path}, database)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaults.RUN_TIME) -> DataFrame:
-    """The whole chain from landed files, run twice into the same folders; row counts per layer."""
+    """The whole chain from landed files to registered tables; row counts per layer."""
     landed = read_table(spark, tables_dir, "landed_files")
     root = new_work_dir(spark, "full_refresh")
     database = f"{defaults.DATABASE}_{root.rsplit('-', 1)[-1]}"
-    run_full_refresh(spark, landed, root, run_time(at), database).collect()
     counts = run_full_refresh(spark, landed, root, run_time(at), database).collect()
     return spark.createDataFrame(counts, "layer string, n_rows bigint")
 

@@ -1,9 +1,9 @@
-"""Keyed HTTP source: one GET per key, run on executors with ``mapInPandas``.
+"""Keyed HTTP source: one GET per key, run on executors with ``mapInArrow``.
 
-Each partition opens one session and sends its keys' requests one after another, so concurrency is
-bounded by the number of partitions. Every request yields one row (status, transport error, body,
-elapsed time); nothing is retried and no failure stops the batch. Responses must be stored before
-reuse, since Spark may run a task again.
+Each partition sends its keys' requests one after another, each over its own connection, so concurrency
+is bounded by the number of partitions. Every request yields one row (status, transport error, body,
+elapsed time); nothing is retried and, unless asked for, no failure stops the batch. Responses must be
+stored before reuse, since Spark may run a task again.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 RESPONSE_SCHEMA = "status_code int, error string, body string, elapsed_ms int"
+RESPONSE_TYPES = {"status_code": pa.int32(), "error": pa.string(), "body": pa.string(), "elapsed_ms": pa.int32()}
 
 # A transport takes (url, params, headers, timeout, row) and returns (status_code, error, body).
 Transport = Callable[[str, Mapping[str, str], Mapping[str, str], float, Mapping[str, object]], tuple]
@@ -50,29 +51,31 @@ def fetch(
     timeout: float = 15.0,
     transport: Transport | None = None,
     partitions: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Send one GET per row of ``keys`` with the key as query parameter ``param``.
 
-    Returns the key columns plus ``status_code``, ``error``, ``body`` and ``elapsed_ms``. Pass
-    ``partitions`` to cap the number of concurrent connections.
+    Returns the key columns plus ``status_code``, ``error``, ``body`` and ``elapsed_ms``. Keys are spread
+    over ``partitions`` tasks (by default as many as the cluster has cores), which bounds the number of
+    concurrent connections. NULL keys send nothing. With ``strict``, any answer but a 200 fails the job.
     """
     send = transport or urllib_transport
     hdrs = dict(headers or {})
-    in_cols = keys.columns
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                start = time.monotonic()
-                code, error, body = send(url, {param: str(row[key_col])}, hdrs, timeout, row)
-                elapsed = None if code is None and error and "ConnectionError" in error else int((time.monotonic() - start) * 1000)
-                out.append({**row, "status_code": code, "error": error, "body": body, "elapsed_ms": elapsed})
-            frame = pd.DataFrame(out, columns=[*in_cols, "status_code", "error", "body", "elapsed_ms"])
-            frame["status_code"] = frame["status_code"].astype("Int32")
-            frame["elapsed_ms"] = frame["elapsed_ms"].astype("Int32")
-            yield frame
+    def ask(row: Mapping[str, object]) -> tuple:
+        key, start = row[key_col], time.monotonic()
+        code, error, body = (None, "no key", None) if key is None else send(url, {param: str(key)}, hdrs, timeout, row)
+        if strict and code != 200:
+            raise RuntimeError(f"request for {key_col} {key} failed: {error or code}")
+        unsent = key is None or (code is None and "ConnectionError" in (error or ""))
+        return code, error, body, None if unsent else int((time.monotonic() - start) * 1000)
 
-    source = keys.repartition(partitions) if partitions else keys
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = [ask(row) for row in batch.to_pylist()]
+            added = [pa.array([a[i] for a in answers], t) for i, t in enumerate(RESPONSE_TYPES.values())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *RESPONSE_TYPES])
+
+    source = keys.repartition(partitions or keys.sparkSession.sparkContext.defaultParallelism)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keys.schema.fields)
-    return source.mapInPandas(run, schema=f"{schema}, {RESPONSE_SCHEMA}")
+    return source.mapInArrow(run, schema=f"{schema}, {RESPONSE_SCHEMA}")

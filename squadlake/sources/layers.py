@@ -6,6 +6,7 @@ Layers are written with a full overwrite. Parquet is the default format; any for
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{where}")
 
 
+def _plain(location: str) -> str:
+    """A location without scheme and closing slash, for comparison."""
+    return re.sub(r"^\w+:/*", "/", location).rstrip("/")
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -56,7 +62,17 @@ def register_table(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Register an external table over a stored layer if absent, then make every partition folder
-    visible and drop cached file listings so a rewrite is seen at once."""
+    visible and drop cached file listings so a rewrite is seen at once.
+
+    An external table over another location is registered anew; its files stay. Any other table of that
+    name is an error.
+    """
+    if spark.catalog.tableExists(name):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if details.get("Type") != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        if _plain(details["Location"]) != _plain(path):
+            spark.sql(f"DROP TABLE {name}")
     if not spark.catalog.tableExists(name):
         cols = ""
         if schema is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from squadlake.plans.layers import BRONZE_COLUMNS, bronze_rows
 from squadlake.sources.files import raw_columns
 from squadlake.sources.layers import read_layer, write_layer
 
+log = logging.getLogger(__name__)
+
 BATCH = "batch_id"
 # Spark skips files that are a week older than the newest one it has seen, unless told otherwise.
 ANY_AGE = "36500d"
@@ -36,6 +38,9 @@ def _drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        log.warning("%d rows came later than the watermark allows and were left out", late)
 
 
 def _source(spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -136,7 +141,8 @@ def stream_latest_state(
     spark: SparkSession, source_dir: str, schema: T.StructType, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Each team's newest document as documents stream in; a late document never replaces a newer
-    one. The state is one ordering struct per team; the full table is rewritten per batch."""
+    one. The state is one ordering struct per team; each batch stores the full table in its own folder,
+    and readers get the newest one."""
     docs = _source(spark, source_dir, schema, files_per_batch)
     n_groups, n_members = squad_counts()
     described = docs.select(
@@ -150,7 +156,7 @@ def stream_latest_state(
     latest = latest_per_team(described).select("team_id", "ingested_ts", "status", "n_groups", "n_members")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_layer(batch, sink)
+        write_layer(batch, f"{sink}/{BATCH}={batch_id}")
 
     query = (
         latest.writeStream.foreachBatch(run)
@@ -160,7 +166,7 @@ def stream_latest_state(
         .start()
     )
     _drain(query)
-    return spark.read.parquet(sink)
+    return newest_batch(spark.read.parquet(sink))
 
 
 def stream_leaderboard(
@@ -213,8 +219,8 @@ def stream_outcome_windows(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Requests per (UTC hour, outcome) as request records arrive. Repeated records of a request are
-    dropped within the watermark; the counts table is rewritten per batch (its size grows with the
-    time span, not with the number of requests)."""
+    dropped within the watermark; each batch stores all counts in its own folder (their number grows with
+    the time span, not with the number of requests), and readers get the newest ones."""
     log = _source(spark, source_dir, schema, files_per_batch)
     distinct = log.withWatermark("requested_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
     counts = classify_responses(distinct).groupBy(F.window("requested_at", "1 hour"), "outcome").agg(
@@ -223,7 +229,7 @@ def stream_outcome_windows(
     out = counts.select(F.col("window.start").alias("window_start"), "outcome", "n_requests")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_layer(batch, sink)
+        write_layer(batch, f"{sink}/{BATCH}={batch_id}")
 
     query = (
         out.writeStream.foreachBatch(run)
@@ -233,10 +239,10 @@ def stream_outcome_windows(
         .start()
     )
     _drain(query)
-    return spark.read.parquet(sink)
+    return newest_batch(spark.read.parquet(sink))
 
 
-def board_at_end(board: DataFrame) -> DataFrame:
-    """The board written by the last batch of :func:`stream_leaderboard`."""
-    last = board.agg(F.max(BATCH)).collect()[0][0]
-    return board.filter(F.col(BATCH) == last).drop(BATCH)
+def newest_batch(table: DataFrame) -> DataFrame:
+    """The rows that the last batch stored, for jobs whose batches each store the whole result."""
+    last = table.agg(F.max(BATCH)).collect()[0][0]
+    return table.filter(F.col(BATCH) == last).drop(BATCH)
