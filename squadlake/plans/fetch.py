@@ -210,3 +210,48 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: i
         F.col("q")[1].cast("int").alias("p95"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# DuckDB SQL stating expected results (raw tables as views under their names); the tests compare with it.
+# Requests, each once, with their outcome; the statements below select from it. An object that repeats a key is malformed
+# (compared here for the outermost object only).
+REQUEST_OUTCOMES_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (request_id) *,
+         CASE WHEN status_code = 200 AND json_type(valid) = 'OBJECT'
+                   AND len(json_keys(valid)) = len(list_distinct(json_keys(valid))) THEN 'ok'
+              WHEN status_code = 200 THEN 'malformed_json' WHEN status_code = 403 THEN 'forbidden'
+              WHEN status_code = 404 THEN 'not_found' WHEN status_code IS NOT NULL THEN 'http_error'
+              WHEN lower(error) LIKE '%timeout%' OR lower(error) LIKE '%timed out%' THEN 'timeout'
+              ELSE 'connection_error' END AS outcome
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS valid FROM fetch_log))
+"""
+
+# Share of successful requests of each catalog team.
+TEAM_FETCH_SUCCESS_SQL = REQUEST_OUTCOMES_SQL + """
+SELECT t.team_id, t.active, count(request_id) AS n_requests, count(*) FILTER (outcome = 'ok') AS n_ok,
+       CASE WHEN count(request_id) > 0 THEN count(*) FILTER (outcome = 'ok') / count(request_id) END AS success_rate
+FROM (SELECT DISTINCT team_id, active FROM teams) AS t LEFT JOIN o USING (team_id) GROUP BY ALL
+"""
+
+# Requests and response times of each day and outcome.
+FETCH_DAILY_HEALTH_SQL = REQUEST_OUTCOMES_SQL + """
+SELECT requested_at::DATE AS day, outcome, count(*) AS n_requests, count(DISTINCT team_id) AS n_teams,
+       avg(elapsed_ms) AS avg_elapsed_ms, max(elapsed_ms) AS max_elapsed_ms
+FROM o GROUP BY ALL
+"""
+
+# Active teams without a successful request in the week before July 2026.
+STALE_TEAMS_SQL = REQUEST_OUTCOMES_SQL + """
+SELECT t.team_id, t.team_name, max(requested_at) FILTER (outcome = 'ok') AS last_ok_at, count(request_id) AS n_requests
+FROM (SELECT DISTINCT team_id, team_name FROM teams WHERE active) AS t LEFT JOIN o USING (team_id)
+GROUP BY ALL HAVING last_ok_at IS NULL OR last_ok_at < '2026-06-24 00:00:00+00'
+"""
+
+# Teams whose last request failed in a way worth another try.
+RETRY_QUEUE_SQL = REQUEST_OUTCOMES_SQL + """
+SELECT team_id, request_id, requested_at, outcome, status_code
+FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY requested_at DESC, request_id DESC) AS place FROM o)
+WHERE place = 1 AND (outcome IN ('timeout', 'connection_error')
+                     OR outcome = 'http_error' AND (status_code = 429 OR status_code >= 500))
+"""

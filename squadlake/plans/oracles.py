@@ -1,12 +1,23 @@
 """Index of the DuckDB SQL kept beside each query that states its expected result, by query name."""
 
 from squadlake.plans.documents import DUPLICATE_LANDINGS_SQL
+from squadlake.plans.fetch import (
+    FETCH_DAILY_HEALTH_SQL,
+    RETRY_QUEUE_SQL,
+    STALE_TEAMS_SQL,
+    TEAM_FETCH_SUCCESS_SQL,
+)
 from squadlake.plans.layers import POSITION_GROUP_SUMMARY_SQL, TOP_PERFORMERS_SQL
 from squadlake.plans.snapshots import (
     GROUP_LABEL_VARIANTS_SQL,
     INGESTION_TIME_PARSE_SQL,
     LATEST_SNAPSHOT_PER_TEAM_SQL,
+    LEAGUE_GROUP_SUMMARY_SQL,
+    NATIONALITY_BREAKDOWN_SQL,
     PLAYERS_IN_MULTIPLE_TEAMS_SQL,
+    REPEATED_MEMBER_IDS_SQL,
+    TEAM_SQUAD_VALUE_SQL,
+    TIER_DISTRIBUTION_SQL,
 )
 
 ORACLES = {
@@ -17,4 +28,13 @@ ORACLES = {
     "group_label_variants": GROUP_LABEL_VARIANTS_SQL,
     "players_in_multiple_teams": PLAYERS_IN_MULTIPLE_TEAMS_SQL,
     "latest_snapshot_per_team": LATEST_SNAPSHOT_PER_TEAM_SQL,
+    "nationality_breakdown": NATIONALITY_BREAKDOWN_SQL,
+    "tier_distribution_by_team": TIER_DISTRIBUTION_SQL,
+    "team_squad_value": TEAM_SQUAD_VALUE_SQL,
+    "league_group_summary": LEAGUE_GROUP_SUMMARY_SQL,
+    "repeated_member_ids": REPEATED_MEMBER_IDS_SQL,
+    "team_fetch_success": TEAM_FETCH_SUCCESS_SQL,
+    "fetch_daily_health": FETCH_DAILY_HEALTH_SQL,
+    "stale_teams": STALE_TEAMS_SQL,
+    "retry_queue": RETRY_QUEUE_SQL,
 }

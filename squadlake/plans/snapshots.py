@@ -314,3 +314,66 @@ r AS (
   FROM d WHERE team_id IS NOT NULL AND ingested_ts IS NOT NULL)
 SELECT team_id, ingested_ts, status, n_groups, n_members FROM r WHERE rn = 1
 """
+
+# Cleaned member rows of each team's newest document, with their market tier; the statements below select from it.
+NEWEST_SQUADS_SQL = r"""
+WITH d AS (
+  SELECT _ingestion_metadata.team_id AS team_id, response.list.squad AS squad, status,
+         CASE WHEN regexp_matches(_ingestion_metadata.ingested_at,
+                                  '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
+              THEN try_cast(replace(replace(_ingestion_metadata.ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP)
+         END AS ingested_ts
+  FROM squad_snapshots),
+n AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY team_id
+           ORDER BY ingested_ts DESC,
+                    list_sum(list_transform(squad, lambda g: coalesce(len(g.members), 0))) DESC NULLS LAST,
+                    len(squad) DESC NULLS LAST, status ASC NULLS LAST) AS place
+  FROM d WHERE team_id IS NOT NULL AND ingested_ts IS NOT NULL),
+g AS (SELECT team_id, unnest(squad) AS g FROM n WHERE place = 1),
+m AS (SELECT team_id, g.type AS position_group, unnest(g.members) AS m FROM g),
+c AS (
+  SELECT team_id, position_group, m.id AS player_id, m.nationality AS nationality, m.stats.goals AS goals,
+         m.stats.assists AS assists, coalesce(m.stats.transfer_value, 0.0) AS v,
+         CASE WHEN v >= 100000000 THEN 'Classe Mondiale' WHEN v >= 50000000 THEN 'Haut Niveau'
+              WHEN v >= 10000000 THEN 'Standard' ELSE 'Rotation' END AS market_tier
+  FROM m
+  WHERE m.id BETWEEN -2147483648 AND 2147483647 AND m.name IS NOT NULL AND m.stats.goals >= 0
+    AND m.stats.appearances >= 0)
+"""
+
+# Distinct players of each nationality in the newest squads.
+NATIONALITY_BREAKDOWN_SQL = NEWEST_SQUADS_SQL + """
+SELECT team_id, nationality, count(DISTINCT player_id) AS n_players FROM c GROUP BY ALL
+"""
+
+# Rows and total value of each market tier in the newest squads.
+TIER_DISTRIBUTION_SQL = NEWEST_SQUADS_SQL + """
+SELECT team_id, market_tier, count(*) AS n_rows, sum(v) AS total_value FROM c GROUP BY ALL
+"""
+
+# Teams ranked by the value of their newest squad.
+TEAM_SQUAD_VALUE_SQL = NEWEST_SQUADS_SQL + """
+SELECT team_id, any_value(t.team_name) AS team_name, any_value(n_rows) AS n_rows, any_value(squad_value) AS squad_value,
+       (dense_rank() OVER (ORDER BY any_value(squad_value) DESC))::INT AS value_rank
+FROM (SELECT team_id, count(*) AS n_rows, sum(v) AS squad_value FROM c GROUP BY team_id)
+LEFT JOIN teams AS t USING (team_id) GROUP BY team_id
+"""
+
+# Figures of each league and position group over the newest squads.
+LEAGUE_GROUP_SUMMARY_SQL = NEWEST_SQUADS_SQL + """
+SELECT league, position_group, count(*) AS n_rows, sum(goals)::BIGINT AS total_goals, sum(assists)::BIGINT AS total_assists,
+       avg(v) AS avg_value
+FROM c JOIN (SELECT DISTINCT team_id, league FROM teams) USING (team_id) GROUP BY ALL
+"""
+
+# Ids listed twice or more in one document, with the groups that list them.
+REPEATED_MEMBER_IDS_SQL = """
+WITH d AS (SELECT row_number() OVER () AS doc, * FROM squad_snapshots),
+g AS (SELECT doc, _ingestion_metadata AS env, unnest(response.list.squad) AS g FROM d),
+m AS (SELECT doc, env, g.type AS type, unnest(g.members).id AS player_id FROM g)
+SELECT any_value(env.team_id) AS team_id, any_value(env.ingested_at) AS ingested_at, player_id, count(*) AS n_listed,
+       coalesce(list_sort(list(DISTINCT type) FILTER (type IS NOT NULL)), []) AS groups
+FROM m WHERE player_id IS NOT NULL GROUP BY doc, player_id HAVING count(*) >= 2
+"""
