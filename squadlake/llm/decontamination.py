@@ -61,7 +61,7 @@ class SeedIndex:
 
     @classmethod
     def build(cls, items: list, texts: list[str | None]) -> SeedIndex:
-        words, begins = arrow_words(pa.array(texts, pa.string()))
+        words, begins = arrow_words(pa.array(texts, pa.string()), pc.utf8_lower)
         vocabulary = words.unique()
         ids = pc.index_in(words, vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
         keys, places = [], []
@@ -89,7 +89,7 @@ class SeedIndex:
 
     def overlaps(self, texts: pa.Array, min_words: int, min_equal: float) -> Iterator[tuple]:
         """(text number, item, first word in the text, in the item, length, equal words) of each overlap."""
-        words, begins = arrow_words(texts)
+        words, begins = arrow_words(texts, pc.utf8_lower)
         ids = pc.fill_null(pc.index_in(words, self.vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64)
         here, there = self.hits(ids, begins)
         text = np.searchsorted(begins, here, "right") - 1
@@ -100,17 +100,20 @@ class SeedIndex:
             first = max(self.begins[i], begins[t] - shift)
             last = min(self.begins[i + 1], begins[t + 1] - shift)
             equal = ids[first + shift : last + shift] == self.ids[first:last]
-            a, b = _best_stretch(equal, min_equal)
-            if b - a >= min_words:
+            a, b = _best_stretch(equal, min_words, min_equal)
+            if a < b:
                 yield int(t), self.items[i], int(first + shift - begins[t] + a), int(first - self.begins[i] + a), int(b - a), int(equal[a:b].sum())
 
 
-def _best_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int]:
-    """The stretch with the best sum, where an unequal word costs as much as its share allows for."""
+def _best_stretch(equal: np.ndarray, min_words: int, min_equal: float) -> tuple[int, int]:
+    """Of the stretches with enough words and enough of them equal, the one with most equal words beyond
+    the share asked for; (0, 0) if there is none."""
+    if len(equal) < min_words:
+        return 0, 0
     sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_equal, -min_equal))])
-    gain = sums - np.minimum.accumulate(sums)
+    gain = sums[min_words:] - np.minimum.accumulate(sums)[: len(sums) - min_words]
     end = int(gain.argmax())
-    return int(sums[: end + 1].argmin()), end
+    return (int(sums[: end + 1].argmin()), end + min_words) if gain[end] > -1e-9 else (0, 0)
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[SeedIndex]:
@@ -128,7 +131,7 @@ def find_overlaps(
     """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text), one row for each alignment.
 
     Columns: doc_id, item_id, doc_word, item_word (where the overlap begins), n_words and n_equal. An
-    overlap has at least ``min_words`` words, a share of ``min_equal`` of them equal. NULL and short
+    overlap has at least ``min_words`` words, a share of ``min_equal`` of them equal whatever their case. NULL and short
     texts overlap nothing; repeated rows give repeated results. Each block of the benchmark is searched
     in all documents without moving them.
     """

@@ -229,6 +229,23 @@ def test_changed_benchmark_passages_are_found(spark):
         assert sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5] and clean.columns == docs.columns
 
 
+def test_stretches_match_brute_force():
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        equal = rng.random(rng.integers(0, 30)) < 0.8
+        good = [(a, b) for a in range(len(equal)) for b in range(a + 5, len(equal) + 1) if 5 * equal[a:b].sum() >= 4 * (b - a)]
+        found = decontamination._best_stretch(equal, 5, 0.8)
+        assert found in good if good else found == (0, 0)
+
+
+def test_passages_in_capitals_are_found(spark):
+    # Made-up words, most of them with a letter outside A-Z.
+    passage = " ".join(f"ñ{chr(97 + i)}é{i}" if i % 3 else f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, f"so {passage.upper()} on")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    assert [(r["item_id"], r["n_equal"]) for r in decontamination.find_overlaps(docs, benchmark).collect()] == [(7, 15)]
+
+
 def test_rules_match_brute_force(docs, rows):
     def figures(text):
         text = text or ""
