@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from squadlake.functions.json import as_array, variant_integer
+from squadlake.functions.json import as_array, computed_once, variant_integer
 from squadlake.functions.times import run_time, utc_date
 from squadlake.operators.documents import ENVELOPE, SQUAD_PATH, classify_responses, document_shape, stamp_documents
 from squadlake.plans import defaults
@@ -86,9 +86,10 @@ def land_responses(
     """
     spark = fetched.sparkSession
     triaged = stamp_documents(classify_responses(requests(fetched)), source, run_time(at))
-    landed = F.col("outcome") == "ok"
-    shape = document_shape(F.try_parse_json("document"))
-    result = triaged.select(
+    landed, shape = F.col("outcome") == "ok", F.col("_shape")
+    stamped = computed_once(triaged, "_text", F.when(landed, F.col("document")))
+    parsed = computed_once(stamped, "_doc", F.try_parse_json("_text"))
+    result = computed_once(parsed, "_shape", document_shape("_doc")).select(
         "request_id",
         "team_id",
         "outcome",
@@ -97,7 +98,7 @@ def land_responses(
         F.when(landed, shape["reason"]).alias("reason"),
         F.when(landed, shape["n_groups"]).alias("n_groups"),
         F.when(landed, shape["n_members"]).alias("n_members"),
-        F.when(landed, F.col("document")).alias("document"),
+        F.col("_text").alias("document"),
     )
     write_layer(result, work_path)
     stored = read_layer(spark, work_path)

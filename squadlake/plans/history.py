@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from squadlake.functions.metrics import market_tier
 from squadlake.functions.times import parse_iso_utc
 from squadlake.operators import flatten, scoring
 from squadlake.operators.sequences import with_previous
@@ -67,6 +68,26 @@ def player_stat_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def market_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a player kept one market tier under a team; the last one has no end.
+
+    Of several values at one time the highest counts. Documents without the player end no period.
+    """
+    tier = market_tier(F.max("transfer_value_eur")).alias("market_tier")
+    per_time = _timed_silver(spark, tables_dir).groupBy("team_id", "player_id", "ingested_ts").agg(tier)
+    before = with_previous(per_time, ["team_id", "player_id"], "ingested_ts", ["market_tier"])
+    changes = before.where(~F.col("market_tier").eqNullSafe(F.col("prev_market_tier")))
+    # Windows hold only the changes of one player.
+    following = Window.partitionBy("team_id", "player_id").orderBy("ingested_ts")
+    return changes.select(
+        "team_id",
+        "player_id",
+        "market_tier",
+        F.col("ingested_ts").alias("valid_from"),
+        F.lead("ingested_ts").over(following).alias("valid_to"),
+    )
+
+
 def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players who join or leave a team's squad between consecutive documents of the team.
 
@@ -152,3 +173,51 @@ def silver_upsert_latest(spark: SparkSession, tables_dir: str, stored_path: str
     """Current player table per team: the documents' Silver rows merged into the table at ``stored_path``
     (none: an empty one). The result is a new stored version; merging the same rows again changes nothing."""
     return upsert_current(spark, stored_path, _timed_silver(spark, tables_dir), new_work_dir(spark, "current_players"))
+
+
+# DuckDB SQL stating expected results (raw tables as views under their names); the tests compare with it.
+# Cleaned member rows with their document's time; the statements below select from it.
+TIMED_MEMBERS_SQL = r"""
+WITH d AS (
+  SELECT _ingestion_metadata.team_id AS team_id, _ingestion_metadata.ingested_at AS ingested_at, response.list.squad AS squad,
+         CASE WHEN regexp_matches(ingested_at, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
+              THEN try_cast(replace(replace(ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP) END AS ingested_ts
+  FROM squad_snapshots),
+g AS (SELECT team_id, ingested_at, ingested_ts, unnest(squad) AS g FROM d WHERE team_id IS NOT NULL AND ingested_ts IS NOT NULL),
+m AS (SELECT team_id, ingested_at, ingested_ts, unnest(g.members) AS m FROM g),
+c AS (
+  SELECT team_id, ingested_at, ingested_ts, m.id::INT AS player_id, m.name AS name, m.stats.goals::INT AS goals,
+         m.stats.assists::INT AS assists, m.stats.appearances::INT AS appearances, coalesce(m.stats.transfer_value, 0.0) AS v
+  FROM m
+  WHERE m.id BETWEEN -2147483648 AND 2147483647 AND m.name IS NOT NULL AND m.stats.goals >= 0
+    AND m.stats.appearances >= 0)
+"""
+
+# Largest statistics of each player at each time, and the change in goals.
+PLAYER_STAT_HISTORY_SQL = TIMED_MEMBERS_SQL + """
+SELECT *, goals - lag(goals) OVER (PARTITION BY team_id, player_id ORDER BY ingested_ts) AS goals_delta
+FROM (SELECT team_id, player_id, ingested_ts, max(goals) AS goals, max(assists) AS assists, max(appearances) AS appearances
+      FROM c GROUP BY ALL)
+"""
+
+# Best rank of each player at each time within the document, and the places gained.
+RANK_MOVEMENT_SQL = TIMED_MEMBERS_SQL + """,
+r AS (
+  SELECT *, dense_rank() OVER (PARTITION BY team_id, ingested_at ORDER BY goals + assists DESC NULLS LAST)::INT AS place FROM c),
+b AS (SELECT team_id, player_id, ingested_ts, min(place) AS team_rank FROM r GROUP BY ALL),
+p AS (SELECT *, lag(team_rank) OVER (PARTITION BY team_id, player_id ORDER BY ingested_ts) AS previous_rank FROM b)
+SELECT *, previous_rank - team_rank AS movement FROM p
+"""
+
+# Periods of equal market tier: a period begins where the tier differs from the one before.
+MARKET_TIER_HISTORY_SQL = TIMED_MEMBERS_SQL + """,
+t AS (
+  SELECT team_id, player_id, ingested_ts,
+         CASE WHEN max(v) >= 100000000 THEN 'Classe Mondiale' WHEN max(v) >= 50000000 THEN 'Haut Niveau'
+              WHEN max(v) >= 10000000 THEN 'Standard' ELSE 'Rotation' END AS market_tier
+  FROM c GROUP BY ALL),
+s AS (SELECT *, lag(market_tier) OVER (PARTITION BY team_id, player_id ORDER BY ingested_ts) AS earlier FROM t)
+SELECT team_id, player_id, market_tier, ingested_ts AS valid_from,
+       lead(ingested_ts) OVER (PARTITION BY team_id, player_id ORDER BY ingested_ts) AS valid_to
+FROM s WHERE earlier IS DISTINCT FROM market_tier
+"""

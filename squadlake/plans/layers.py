@@ -335,6 +335,13 @@ def silver_with_lineage(spark: SparkSession, tables_dir: str, at: _dt.datetime =
     return silver_from_documents(docs, run_time(at), keep=["source_path"])
 
 
+def store_layers(spark: SparkSession, landed: DataFrame, root: str, at: _dt.datetime) -> dict[str, LayerResult]:
+    """Raw layer, Silver and Gold of landed files below ``root``, each from the stored previous layer."""
+    bronze = build_bronze(spark, landed, f"{root}/bronze", f"{root}/bronze_rejects")
+    silver = store_silver(spark, silver_from_documents(bronze.table, at), f"{root}/silver")
+    return {"bronze": bronze, "silver": silver, "gold": build_gold(spark, silver.table, f"{root}/gold")}
+
+
 def run_full_refresh(
     spark: SparkSession,
     landed: DataFrame,
@@ -348,10 +355,8 @@ def run_full_refresh(
     only. Readers never see a half-written layer; earlier versions stay until someone deletes them.
     """
     version = f"{root.rstrip('/')}/{uuid.uuid4().hex[:12]}"
-    bronze = build_bronze(spark, landed, f"{version}/bronze", f"{version}/bronze_rejects")
-    silver = store_silver(spark, silver_from_documents(bronze.table, at), f"{version}/silver")
-    gold = build_gold(spark, silver.table, f"{version}/gold")
-    return publish_layers(spark, {"bronze": bronze.path, "silver": silver.path, "gold": gold.path}, database)
+    stored = store_layers(spark, landed, version, at)
+    return publish_layers(spark, {name: layer.path for name, layer in stored.items()}, database)
 
 
 def full_refresh(spark: SparkSession, tables_dir: str, at: _dt.datetime = defaults.RUN_TIME) -> DataFrame:

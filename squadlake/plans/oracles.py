@@ -7,8 +7,11 @@ from squadlake.plans.fetch import (
     STALE_TEAMS_SQL,
     TEAM_FETCH_SUCCESS_SQL,
 )
+from squadlake.plans.history import MARKET_TIER_HISTORY_SQL, PLAYER_STAT_HISTORY_SQL, RANK_MOVEMENT_SQL
+from squadlake.plans.landing import STRICT_DAILY_LANDING_SQL
 from squadlake.plans.layers import POSITION_GROUP_SUMMARY_SQL, TOP_PERFORMERS_SQL
 from squadlake.plans.snapshots import (
+    DASHBOARD_DRILLDOWN_SQL,
     GROUP_LABEL_VARIANTS_SQL,
     INGESTION_TIME_PARSE_SQL,
     LATEST_SNAPSHOT_PER_TEAM_SQL,
@@ -37,4 +40,9 @@ ORACLES = {
     "fetch_daily_health": FETCH_DAILY_HEALTH_SQL,
     "stale_teams": STALE_TEAMS_SQL,
     "retry_queue": RETRY_QUEUE_SQL,
+    "player_stat_history": PLAYER_STAT_HISTORY_SQL,
+    "rank_movement": RANK_MOVEMENT_SQL,
+    "market_tier_history": MARKET_TIER_HISTORY_SQL,
+    "dashboard_drilldown": DASHBOARD_DRILLDOWN_SQL,
+    "strict_daily_landing": STRICT_DAILY_LANDING_SQL,
 }

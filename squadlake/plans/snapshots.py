@@ -181,12 +181,9 @@ def team_leaderboards_latest(spark: SparkSession, tables_dir: str, k: int = 5) -
 
 
 def league_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Players, goals, assists and average value per league and position group over newest squads.
-
-    The catalog is joined as a broadcast: it has one row per team and does not grow with documents.
-    """
+    """Players, goals, assists and average value per league and position group over newest squads."""
     teams = read_table(spark, tables_dir, "teams").select("team_id", "league")
-    rows = _latest_silver(spark, tables_dir).join(F.broadcast(teams), "team_id")
+    rows = _latest_silver(spark, tables_dir).join(teams, "team_id")
     return rows.groupBy("league", "position_group").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("goals").cast("bigint").alias("total_goals"),
@@ -195,6 +192,28 @@ def league_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dashboard_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams, players, goals and market value of the newest squads: in all, by country, by league and by team.
+
+    ``level`` tells a column that a total leaves out from a stored NULL.
+    """
+    teams = read_table(spark, tables_dir, "teams").select("team_id", "country", "league")
+    rows = _latest_silver(spark, tables_dir).select("team_id", "player_id", "goals", "transfer_value_eur").join(teams, "team_id")
+    # Bits of the columns that a level leaves out: country 4, league 2, team 1.
+    left_out = F.grouping_id()
+    level = F.when(left_out == 0, "team").when(left_out == 1, "league").when(left_out == 3, "country").otherwise("all")
+    keys = ["country", "league", "team_id"]
+    # Distinct counts read copies, since a level's NULLs also blank the key itself.
+    rows = rows.withColumn("team", F.col("team_id"))
+    return rows.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
+        level.alias("level"),
+        F.countDistinct("team").alias("n_teams"),
+        F.countDistinct("player_id").alias("n_players"),
+        F.sum("goals").cast("bigint").alias("total_goals"),
+        F.sum("transfer_value_eur").alias("squad_value"),
+    ).select("level", *keys, "n_teams", "n_players", "total_goals", "squad_value")
+
+
 def nationality_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct players per nationality in each team's newest squad."""
     return _latest_silver(spark, tables_dir).groupBy("team_id", "nationality").agg(
@@ -216,7 +235,7 @@ def team_squad_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_team = _latest_silver(spark, tables_dir).groupBy("team_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("transfer_value_eur").alias("squad_value")
     )
-    named = per_team.join(F.broadcast(teams), "team_id", "left")
+    named = per_team.join(teams, "team_id", "left")
     ranked = scoring.global_dense_rank(named, score="squad_value", name="value_rank")
     return ranked.select("team_id", "team_name", "n_rows", "squad_value", "value_rank")
 
@@ -368,6 +387,19 @@ SELECT league, position_group, count(*) AS n_rows, sum(goals)::BIGINT AS total_g
 FROM c JOIN (SELECT DISTINCT team_id, league FROM teams) USING (team_id) GROUP BY ALL
 """
 
+# Figures of the newest squads at four levels.
+DASHBOARD_DRILLDOWN_SQL = NEWEST_SQUADS_SQL + """,
+r AS (SELECT c.*, country, league FROM c JOIN (SELECT DISTINCT team_id, country, league FROM teams) USING (team_id)),
+a AS (
+  SELECT 'team' AS level, country, league, team_id, * EXCLUDE (country, league, team_id), team_id AS team FROM r
+  UNION ALL BY NAME SELECT 'league' AS level, * EXCLUDE (team_id), team_id AS team FROM r
+  UNION ALL BY NAME SELECT 'country' AS level, * EXCLUDE (league, team_id), team_id AS team FROM r
+  UNION ALL BY NAME SELECT 'all' AS level, * EXCLUDE (country, league, team_id), team_id AS team FROM r)
+SELECT level, country, league, team_id, count(DISTINCT team) AS n_teams, count(DISTINCT player_id) AS n_players,
+       sum(goals)::BIGINT AS total_goals, sum(v) AS squad_value
+FROM a GROUP BY ALL
+"""
+
 # Ids listed twice or more in one document, with the groups that list them.
 REPEATED_MEMBER_IDS_SQL = """
 WITH d AS (SELECT row_number() OVER () AS doc, * FROM squad_snapshots),

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from squadlake.plans import documents, fetch, history, layers, snapshots
+from squadlake.plans import documents, fetch, history, landing, layers, snapshots
 from squadlake.plans.oracles import ORACLES
 
 TABLES = ("teams", "squad_snapshots", "landed_files", "fetch_log")
@@ -57,6 +57,11 @@ def test_query_matches_expected_sql(spark, name, which):
         "fetch_daily_health": fetch.fetch_daily_health,
         "stale_teams": fetch.stale_teams,
         "retry_queue": fetch.retry_queue,
+        "player_stat_history": history.player_stat_history,
+        "rank_movement": history.rank_movement,
+        "market_tier_history": history.market_tier_history,
+        "dashboard_drilldown": snapshots.dashboard_drilldown,
+        "strict_daily_landing": landing.strict_daily_landing,
     }[name]
     ours = rows_of(query(spark, tables_dir).collect())
     theirs = rows_of(duck(tables_dir).execute(ORACLES[name]).fetchall())
