@@ -1,9 +1,12 @@
 """Finds benchmark passages in documents, also where some words have been changed.
 
-Spaced seeds: a mask laid over twelve successive words selects eight of them; the other four may
-differ. The hashes of all masked windows of the benchmark are looked up for every window of every
-document. Around each hit the two texts are compared word by word, and the overlap counts if enough of
-its words are equal.
+Spaced seeds: a mask laid over successive words selects six of them; the others may differ. The hashes
+of all masked windows of the benchmark are looked up for every window of every document. Around each hit
+the two texts are compared word by word, and the overlap counts if enough of its words are equal.
+
+The masks miss no overlap of 13 or more words with 80 % of them equal, wherever the changed words stand:
+one mask at least fits between the changes of 2 words in 13, 3 in 15, 4 in 20 and 5 in 25, and every
+longer overlap contains one of these.
 """
 
 from __future__ import annotations
@@ -19,13 +22,12 @@ from pyspark.sql import functions as F
 
 from squadlake.llm.arrow_text import arrow_words, batch_parts
 
-MASKS = ("110100110111", "111011001011", "101110110011")
+MASKS = ("1101111", "11100010011", "1010000101011")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 BLOCK_CHARS = 32_000_000
 
 _OFFSETS = [np.flatnonzero(np.array(list(mask)) == "1") for mask in MASKS]
-_SPAN = len(MASKS[0])
 
 
 def _seeds(ids: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -38,11 +40,11 @@ def _seeds(ids: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> np.ndarr
     return out
 
 
-def _windows(begins: np.ndarray, n: int) -> np.ndarray:
-    """Starts of the windows that stay within one text."""
+def _windows(begins: np.ndarray, n: int, span: int) -> np.ndarray:
+    """Starts of the windows of ``span`` words that stay within one text."""
     inside = np.zeros(n + 1, bool)
-    inside[: max(0, n - _SPAN + 1)] = True
-    for back in range(1, _SPAN):
+    inside[: max(0, n - span + 1)] = True
+    for back in range(1, span):
         at = begins[1:-1] - back
         inside[at[at >= 0]] = False
     return np.flatnonzero(inside[:n])
@@ -66,7 +68,7 @@ class SeedIndex:
         ids = pc.index_in(words, vocabulary).to_numpy(zero_copy_only=False).astype(np.int64)
         keys, places = [], []
         for offsets in _OFFSETS:
-            starts = _windows(begins, len(ids))
+            starts = _windows(begins, len(ids), offsets[-1] + 1)
             seeds = _seeds(ids, starts, offsets)
             order = np.argsort(seeds, kind="stable")
             keys.append(seeds[order])
@@ -77,7 +79,7 @@ class SeedIndex:
         """Places in the texts and in the benchmark with an equal masked window."""
         known, found = ids >= 0, []
         for offsets, keys, places in zip(_OFFSETS, self.keys, self.places, strict=True):
-            starts = _windows(begins, len(ids))
+            starts = _windows(begins, len(ids), offsets[-1] + 1)
             for offset in offsets:
                 starts = starts[known[starts + offset]]
             seeds = _seeds(ids, starts, offsets)
@@ -131,7 +133,8 @@ def find_overlaps(
     """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text), one row for each alignment.
 
     Columns: doc_id, item_id, doc_word, item_word (where the overlap begins), n_words and n_equal. An
-    overlap has at least ``min_words`` words, a share of ``min_equal`` of them equal whatever their case. NULL and short
+    overlap has at least ``min_words`` words, a share of ``min_equal`` of them equal whatever their case. All are found
+    unless one of the two limits is below its default; then the masks may miss some of the additional ones. NULL and short
     texts overlap nothing; repeated rows give repeated results. Each block of the benchmark is searched
     in all documents without moving them.
     """

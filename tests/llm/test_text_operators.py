@@ -1,5 +1,6 @@
 """Operators on texts against brute-force versions, on small made-up rows with odd cases."""
 
+import itertools
 import math
 import random
 import re
@@ -229,6 +230,29 @@ def test_changed_benchmark_passages_are_found(spark):
         assert sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5] and clean.columns == docs.columns
 
 
+def test_masks_fit_between_any_allowed_changes():
+    masks = [(int(mask, 2), len(mask)) for mask in decontamination.MASKS]
+    for n_words, n_changed in ((13, 2), (15, 3), (20, 4), (25, 5)):
+        changes = np.array([sum(1 << at for at in places) for places in itertools.combinations(range(n_words), n_changed)])
+        hit = np.zeros(len(changes), bool)
+        for mask, span in masks:
+            for shift in range(n_words - span + 1):
+                hit |= changes & (mask << shift) == 0
+        assert hit.all()
+
+
+def test_passages_with_every_fifth_word_changed_are_found(spark):
+    # Made-up words; the lengths are the shortest with one more change each, and a long one.
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in (13, 15, 20, 25, 200)]
+    changed = lambda text, first: " ".join("other" if k % 5 == first else w for k, w in enumerate(text.split()))
+    rows = [(10 * n + first, changed(text, first)) for n, text in items for first in (3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_overlaps(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, d // 10) for d, _ in rows}
+    assert decontamination.without_overlaps(docs, benchmark).count() == 0
+
+
 def test_stretches_match_brute_force():
     rng = np.random.default_rng(9)
     for _ in range(300):
