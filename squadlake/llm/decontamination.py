@@ -102,20 +102,31 @@ class SeedIndex:
             first = max(self.begins[i], begins[t] - shift)
             last = min(self.begins[i + 1], begins[t + 1] - shift)
             equal = ids[first + shift : last + shift] == self.ids[first:last]
-            a, b = _best_stretch(equal, min_words, min_equal)
-            if a < b:
+            for a, b in _stretches(equal, min_words, min_equal):
                 yield int(t), self.items[i], int(first + shift - begins[t] + a), int(first - self.begins[i] + a), int(b - a), int(equal[a:b].sum())
 
 
 def _best_stretch(equal: np.ndarray, min_words: int, min_equal: float) -> tuple[int, int]:
     """Of the stretches with enough words and enough of them equal, the one with most equal words beyond
-    the share asked for; (0, 0) if there is none."""
+    the share asked for, as long as it can be; (0, 0) if there is none."""
     if len(equal) < min_words:
         return 0, 0
-    sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_equal, -min_equal))])
+    share = int(min_equal * 10**9)  # whole numbers, so that equal sums are told as such
+    sums = np.concatenate([[0], np.cumsum(np.where(equal, 10**9 - share, -share))])
     gain = sums[min_words:] - np.minimum.accumulate(sums)[: len(sums) - min_words]
-    end = int(gain.argmax())
-    return (int(sums[: end + 1].argmin()), end + min_words) if gain[end] > -1e-9 else (0, 0)
+    end = len(gain) - 1 - int(gain[::-1].argmax())
+    return (int(sums[: end + 1].argmin()), end + min_words) if gain[end] >= 0 else (0, 0)
+
+
+def _stretches(equal: np.ndarray, min_words: int, min_equal: float) -> Iterator[tuple[int, int]]:
+    """The best stretch, then those in the words before and after it, until none is left there."""
+    parts = [(0, len(equal))]
+    while parts:
+        first, last = parts.pop()
+        a, b = _best_stretch(equal[first:last], min_words, min_equal)
+        if a < b:
+            yield first + a, first + b
+            parts += [(first, first + a), (first + b, last)]
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[SeedIndex]:
@@ -130,13 +141,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[SeedIndex]:
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, min_equal: float = MIN_EQUAL, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text), one row for each alignment.
+    """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text), one row for each passage.
 
     Columns: doc_id, item_id, doc_word, item_word (where the overlap begins), n_words and n_equal. An
     overlap has at least ``min_words`` words, a share of ``min_equal`` of them equal whatever their case. All are found
-    unless one of the two limits is below its default; then the masks may miss some of the additional ones. NULL and short
-    texts overlap nothing; repeated rows give repeated results. Each block of the benchmark is searched
-    in all documents without moving them.
+    unless one of the two limits is below its default; then the masks may miss some of the additional ones. If a
+    document quotes several parts of an item, each is a row. NULL and short texts overlap nothing; repeated rows give
+    repeated results. Each block of the benchmark is searched in all documents without moving them.
     """
     schema = "doc_id long, item_id long, doc_word int, item_word int, n_words int, n_equal int"
     found = None

@@ -260,6 +260,20 @@ def test_stretches_match_brute_force():
         good = [(a, b) for a in range(len(equal)) for b in range(a + 5, len(equal) + 1) if 5 * equal[a:b].sum() >= 4 * (b - a)]
         found = decontamination._best_stretch(equal, 5, 0.8)
         assert found in good if good else found == (0, 0)
+        every = list(decontamination._stretches(equal, 5, 0.8))
+        assert set(every) <= set(good) and all(any(a < d and c < b for c, d in every) for a, b in good)
+        assert all(b <= c for (_, b), (c, _) in itertools.pairwise(sorted(every)))
+
+
+def test_every_quoted_part_of_an_item_is_found(spark):
+    # Made-up words: the item's middle is rewritten at equal length, then every fifth word of it is changed.
+    item = [f"w{i}" for i in range(60)]
+    parts = [*item[:20], *["new"] * 20, *item[40:]]
+    fifths = ["new" if i % 5 == 4 else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(parts)), (2, " ".join(fifths))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_overlaps(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_word"], r["n_words"], r["n_equal"]) for r in found) == [(1, 0, 20, 20), (1, 40, 20, 20), (2, 0, 59, 48)]
 
 
 def test_passages_in_capitals_are_found(spark):
