@@ -43,20 +43,62 @@ def pack(values: np.ndarray, top: int) -> tuple[int, bytes, bytes]:
     return width, low.tobytes(), np.packbits(bits).tobytes()
 
 
-def unpack(width: int, low: bytes, high: bytes) -> np.ndarray:
-    """The values that ``pack`` has coded."""
-    ones = np.flatnonzero(np.unpackbits(np.frombuffer(high, np.uint8))).astype(np.uint64)
-    values = np.zeros((len(ones), 8), np.uint8)
-    values[:, :width] = np.frombuffer(low, np.uint8).reshape(len(ones), width)
-    upper = ones - np.arange(len(ones), dtype=np.uint64)
-    return values.view("<u8").ravel() | (upper << np.uint64(8 * width) if width < 8 else np.uint64(0))
-
-
-def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Place of each wanted value, or -1, by a search for the next value that isn't smaller."""
-    at = np.searchsorted(sorted_values, wanted)
-    at[at == len(sorted_values)] = 0
-    return np.where(sorted_values[at] == wanted, at, -1) if len(sorted_values) else np.full(len(wanted), -1)
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+_N_ONES = _BITS.sum(axis=1, dtype=np.int64)
+_ONE_AT = np.argsort(1 - _BITS.astype(np.int8), axis=1, kind="stable")  # place of each one in a byte
+
+
+class CodedLevel:
+    """Searches values as ``pack`` has coded them; only those that a search touches are decoded."""
+
+    def __init__(self, width: int, low: bytes, high: bytes):
+        self.width, self.high = int(width), np.frombuffer(high, np.uint8)
+        self.ones = np.concatenate([[0], np.cumsum(_N_ONES[self.high])])  # before each byte
+        self.zeros = 8 * np.arange(len(self.ones)) - self.ones
+        self.low = np.frombuffer(low, np.uint8).reshape(self.ones[-1], self.width)
+
+    def _lows(self, at: np.ndarray) -> np.ndarray:
+        wide = np.zeros((len(at), 8), np.uint8)
+        wide[:, : self.width] = self.low[at]
+        return wide.view("<u8").ravel()
+
+    def _split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """High and low parts."""
+        if self.width == 8:
+            return np.zeros(len(values), np.int64), values
+        shift = np.uint64(8 * self.width)
+        return (values >> shift).astype(np.int64), values & ((np.uint64(1) << shift) - np.uint64(1))
+
+    def _n_below(self, high: np.ndarray) -> np.ndarray:
+        """How many values have a smaller high part: the ones before the zero that ends the part before it."""
+        out = np.where(high > 0, self.ones[-1], 0)
+        inside = np.flatnonzero((high > 0) & (high <= self.zeros[-1]))
+        zero = high[inside] - 1
+        byte = np.searchsorted(self.zeros, zero, "right") - 1
+        out[inside] = 8 * byte + _ONE_AT[255 - self.high[byte], zero - self.zeros[byte]] - zero
+        return out
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at ``places``."""
+        byte = np.searchsorted(self.ones, places, "right") - 1
+        high = 8 * byte + _ONE_AT[self.high[byte], places - self.ones[byte]] - places
+        return self._lows(places) | (high.astype(np.uint64) << np.uint64(8 * self.width) if self.width < 8 else np.uint64(0))
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Place of each wanted value, or -1, by halving the values with its high part."""
+        high, low = self._split(wanted)
+        first, last = self._n_below(high), self._n_below(high + 1)
+        end, still = last.copy(), np.flatnonzero(first < last)
+        while len(still):
+            middle = (first[still] + end[still]) // 2
+            less = self._lows(middle) < low[still]
+            first[still[less]], end[still[~less]] = middle[less] + 1, middle[~less]
+            still = still[first[still] < end[still]]
+        inside = np.flatnonzero(first < last)
+        out = np.full(len(wanted), -1)
+        hit = inside[self._lows(first[inside]) == low[inside]]
+        out[hit] = first[hit]
+        return out
 
 
 def _bigrams(tokens: np.ndarray, n_words: int) -> np.ndarray:
@@ -172,20 +214,21 @@ class NgramModel:
         def answer(asked: pd.DataFrame, tries: pd.DataFrame) -> pd.DataFrame:
             if len(tries):
                 trie = tries.iloc[0]
-                words, pointers, followers = (unpack(*(trie[f"{x}_{p}"] for p in ("width", "low", "high"))) for x in _LEVELS)
+                words, pointers, followers = (CodedLevel(*(trie[f"{x}_{p}"] for p in ("width", "low", "high"))) for x in _LEVELS)
                 totals, steps = np.frombuffer(trie["counts"], "<i8"), np.frombuffer(trie["probabilities"], np.uint8)
-                unseen = DISCOUNT * np.diff(pointers.astype(np.int64)) / totals
             rows = []
             for row in asked.itertuples():
                 wanted, sizes = np.frombuffer(row.words, "<u8"), np.frombuffer(row.n_followers, "<u4")
                 counts, rest, found = np.zeros(len(wanted), np.int64), np.ones(len(wanted)), np.full(sizes.sum(), MISSING, np.uint8)
                 if len(tries):
-                    at = _find(words, wanted)
-                    counts[at >= 0], rest[at >= 0] = totals[at[at >= 0]], unseen[at[at >= 0]]
+                    at = words.find(wanted)
+                    own = at[at >= 0]
+                    counts[at >= 0] = totals[own]
+                    rest[at >= 0] = DISCOUNT * (pointers.at(own + 1) - pointers.at(own)) / totals[own]
                     context = np.repeat(at, sizes)
                     known = context >= 0
                     keys = (context[known].astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | _followers(row.followers)[known]
-                    place = _find(followers, keys)
+                    place = followers.find(keys)
                     found[known] = np.where(place >= 0, steps[place], MISSING)
                 rows.append((row.batch, row.trie, counts.astype("<i8").tobytes(), rest.astype("<f4").tobytes(), found.tobytes()))
             return pd.DataFrame(rows, columns=["batch", "trie", "counts", "rest", "found"])

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import xxhash
 
 from squadlake.llm import decontamination, host_rules, line_runs, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix, draw_counts, permuted, share_targets
-from squadlake.llm.ngram_trie import DISCOUNT, NgramModel, pack, unpack
+from squadlake.llm.ngram_trie import DISCOUNT, CodedLevel, NgramModel, pack
 
 SCHEMA = "doc_id long, text string, source string, size int, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,7 +103,21 @@ def test_elias_fano_round_trip():
     rng = np.random.default_rng(2)
     for n, top in ((0, 5), (1, 1 << 64), (1, 2), (1000, 1 << 64), (1000, 1001), (50, 1 << 20)):
         values = np.sort(rng.integers(0, top, n, dtype=np.uint64, endpoint=False))
-        assert (unpack(*pack(values, top)) == values).all()
+        level = CodedLevel(*pack(values, top))
+        assert (level.at(np.arange(n)) == values).all()
+        wanted = np.concatenate([values, rng.integers(0, top, 500, dtype=np.uint64), np.array([0, top - 1], np.uint64)])
+        place = level.find(wanted)
+        assert ((place >= 0) == np.isin(wanted, values)).all() and (level.at(place[place >= 0]) == wanted[place >= 0]).all()
+
+
+def test_levels_are_searched_as_coded():
+    values = np.arange(0, 8_000_000, 8, dtype=np.uint64)
+    coded = pack(values, 8_000_000)
+    tracemalloc.start()
+    place = CodedLevel(*coded).find(values[::1000])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (place == np.arange(0, len(values), 1000)).all() and peak < values.nbytes
 
 
 def test_ngram_scores(docs, rows):
