@@ -1,13 +1,13 @@
-"""Scores texts with a bigram model held in Elias-Fano tries.
+"""Scores texts with a trigram model held in Elias-Fano tries.
 
-The first level of a trie has the words and their counts, the second the words that followed them.
-Both are sorted numbers, as are the pointers from a word to its followers, so Elias-Fano coding keeps
+The first level of a trie has the words and their counts, the second the words that followed them, the
+third the words that followed these pairs. All are sorted numbers, as are the pointers from a word to its followers, so Elias-Fano coding keeps
 them small and searchable. A follower is stored behind the number of its context, which makes the whole
 level one rising sequence: finding a word in its context is one search for the next value. Probabilities
 are smoothed by absolute discounting (a fixed part of each count goes to the unseen) and kept in a byte.
 
 The model is dealt out over many tries by context, so that it may grow with the corpus. Texts stay in
-batches: each batch asks every trie for its distinct bigrams once and adds up the answers.
+batches: each batch asks every trie for its distinct word sequences once and adds up the answers.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from squadlake.llm.text import settled, stored
 DISCOUNT = 0.75
 CHARS_PER_TRIE = 8_000_000
 FOLLOWER_BITS = 40
+THIRD_BITS = 32  # a pair has fewer followers to tell apart than a word
 STEPS = 25  # of a quantised probability, to a power of ten
 MISSING = 255
 END_HASH = 0  # stands for the end of a text, before and after its words
@@ -107,6 +108,13 @@ def _bigrams(tokens: np.ndarray, n_words: int) -> np.ndarray:
     return context * n_words + tokens
 
 
+def _trigrams(tokens: np.ndarray, pair_of: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Context pair and follower of each token as one number, and the tokens' places. A text's first token has
+    none: nothing but an end stands before it."""
+    later = np.flatnonzero(tokens[:-1] != tokens[-1]) + 1
+    return pair_of[later - 1].astype(np.int64) * n_words + tokens[later], later
+
+
 def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words, in the order of their tries; each token's word; tokens of each text."""
     words, begins = arrow_words(texts)
@@ -120,9 +128,9 @@ def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[order], tokens, np.diff(begins) + 1
 
 
-_ASKED = "batch string, trie int, words binary, n_followers binary, followers binary, counts binary"
+_ASKED = "batch string, trie int, words binary, n_followers binary, followers binary, counts binary, n_thirds binary, thirds binary, third_counts binary"
 _ASKED_ARROW = pa.schema(
-    [("batch", pa.string()), ("trie", pa.int32()), *[(c, pa.binary()) for c in ("words", "n_followers", "followers", "counts")]]
+    [("batch", pa.string()), ("trie", pa.int32()), *[(c.split()[0], pa.binary()) for c in _ASKED.split(", ")[2:]]]
 )
 
 
@@ -136,12 +144,17 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Record
 
 
 def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
-    """The distinct bigrams of each batch of texts and their counts, a row for each trie that has some."""
+    """The distinct pairs and triples of words of each batch of texts and their counts, a row for each trie that has some."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _batches(batches):
             hashes, tokens, _ = _encode(batch.column("text"), n_tries)
-            pairs, counts = np.unique(_bigrams(tokens, len(hashes)), return_counts=True)
+            pairs, pair_of, counts = np.unique(_bigrams(tokens, len(hashes)), return_inverse=True, return_counts=True)
+            triples, third_counts = np.unique(_trigrams(tokens, pair_of, len(hashes))[0], return_counts=True)
+            pair, third = np.divmod(triples, len(hashes))
+            thirds = (hashes[third] >> np.uint64(64 - THIRD_BITS)).astype("<u4")
+            n_thirds = np.bincount(pair, minlength=len(pairs)).astype("<u4")
+            third_ends = np.concatenate([[0], np.cumsum(n_thirds, dtype=np.int64)])
             context, follower = np.divmod(pairs, len(hashes))
             followers = (hashes[follower] >> np.uint64(64 - FOLLOWER_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : FOLLOWER_BITS // 8]
             sizes = np.bincount(context, minlength=len(hashes)).astype("<u4")
@@ -151,7 +164,9 @@ def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
             rows = []
             for a, b in zip(first, first[1:], strict=False):
                 inside = slice(ends[a], ends[b])
+                below = slice(third_ends[ends[a]], third_ends[ends[b]])
                 arrays = hashes[a:b], sizes[a:b], followers[inside], counts[inside].astype("<u4")
+                arrays += n_thirds[inside], thirds[below], third_counts[below].astype("<u4")
                 rows.append([name, int(tries[a]), *[x.tobytes() for x in arrays]])
             yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), _ASKED_ARROW, strict=True)], schema=_ASKED_ARROW)
 
@@ -164,33 +179,51 @@ def _followers(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
-_LEVELS = ("words", "pointers", "followers")
-_TRIE = "trie int, n_words long, n_tokens long, counts binary, probabilities binary, " + ", ".join(
+_LEVELS = ("words", "pointers", "followers", "third_pointers", "thirds")
+_TRIE = "trie int, n_words long, n_tokens long, counts binary, probabilities binary, pair_counts binary, third_probabilities binary, " + ", ".join(
     f"{level}_width int, {level}_low binary, {level}_high binary" for level in _LEVELS
 )
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, their counts added up, and the place of each given key among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    first = np.flatnonzero(new)
+    return ordered[first], np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64), place
+
+
+def _steps(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Quantised probabilities of what was seen."""
+    return np.clip(np.rint(-np.log10((counts - DISCOUNT) / totals) * STEPS), 0, MISSING - 1).astype(np.uint8)
+
+
 def _build(asked: pd.DataFrame) -> pd.DataFrame:
     """The trie of all rows that name it."""
     words = np.frombuffer(b"".join(asked["words"]), "<u8")
     sizes = np.frombuffer(b"".join(asked["n_followers"]), "<u4")
     distinct, place = np.unique(words, return_inverse=True)
     keys = (np.repeat(place, sizes).astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | _followers(b"".join(asked["followers"]))
-    order = np.argsort(keys)
-    keys, counts = keys[order], np.frombuffer(b"".join(asked["counts"]), "<u4")[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    keys, counts = keys[first], np.add.reduceat(counts, first)
+    keys, counts, pair = _summed(keys, np.frombuffer(b"".join(asked["counts"]), "<u4"))
     context = (keys >> np.uint64(FOLLOWER_BITS)).astype(np.int64)
     totals = np.bincount(context, counts, len(distinct)).astype(np.int64)
     pointers = np.searchsorted(context, np.arange(len(distinct) + 1)).astype(np.uint64)
-    steps = np.clip(np.rint(-np.log10((counts - DISCOUNT) / totals[context]) * STEPS), 0, MISSING - 1).astype(np.uint8)
-    row = [int(asked["trie"].iloc[0]), len(distinct), int(totals.sum()), totals.astype("<i8").tobytes(), steps.tobytes()]
+    above = np.repeat(pair, np.frombuffer(b"".join(asked["n_thirds"]), "<u4")).astype(np.uint64) << np.uint64(THIRD_BITS)
+    thirds, third_counts, _ = _summed(above | np.frombuffer(b"".join(asked["thirds"]), "<u4"), np.frombuffer(b"".join(asked["third_counts"]), "<u4"))
+    above = (thirds >> np.uint64(THIRD_BITS)).astype(np.int64)
+    third_pointers = np.searchsorted(above, np.arange(len(keys) + 1)).astype(np.uint64)
+    row = [int(asked["trie"].iloc[0]), len(distinct), int(totals.sum()), totals.astype("<i8").tobytes(), _steps(counts, totals[context]).tobytes()]
+    row += [counts.astype("<i8").tobytes(), _steps(third_counts, counts[above]).tobytes()]
     row += [*pack(distinct, 1 << 64), *pack(pointers, len(keys) + 1), *pack(keys, len(distinct) << FOLLOWER_BITS)]
+    row += [*pack(third_pointers, len(thirds) + 1), *pack(thirds, len(keys) << THIRD_BITS)]
     return pd.DataFrame([row], columns=[c.split()[0] for c in _TRIE.split(", ")])
 
 
 class NgramModel:
-    """A bigram model learned from ``docs`` (column text), stored as a table of tries.
+    """A trigram model learned from ``docs`` (column text), stored as a table of tries.
 
     Every text counts whole, repeated rows too; NULL and blank texts are just an end. The words before a
     text's first one are an end as well. A model of an empty table knows no words.
@@ -214,12 +247,15 @@ class NgramModel:
         def answer(asked: pd.DataFrame, tries: pd.DataFrame) -> pd.DataFrame:
             if len(tries):
                 trie = tries.iloc[0]
-                words, pointers, followers = (CodedLevel(*(trie[f"{x}_{p}"] for p in ("width", "low", "high"))) for x in _LEVELS)
-                totals, steps = np.frombuffer(trie["counts"], "<i8"), np.frombuffer(trie["probabilities"], np.uint8)
+                words, pointers, followers, third_pointers, thirds = (CodedLevel(*(trie[f"{x}_{p}"] for p in ("width", "low", "high"))) for x in _LEVELS)
+                totals, pair_counts = (np.frombuffer(trie[c], "<i8") for c in ("counts", "pair_counts"))
+                steps, third_steps = (np.frombuffer(trie[c], np.uint8) for c in ("probabilities", "third_probabilities"))
             rows = []
             for row in asked.itertuples():
                 wanted, sizes = np.frombuffer(row.words, "<u8"), np.frombuffer(row.n_followers, "<u4")
                 counts, rest, found = np.zeros(len(wanted), np.int64), np.ones(len(wanted)), np.full(sizes.sum(), MISSING, np.uint8)
+                n_thirds = np.frombuffer(row.n_thirds, "<u4")
+                pair_rest, third_found = np.ones(len(n_thirds)), np.full(n_thirds.sum(), MISSING, np.uint8)
                 if len(tries):
                     at = words.find(wanted)
                     own = at[at >= 0]
@@ -230,8 +266,17 @@ class NgramModel:
                     keys = (context[known].astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | _followers(row.followers)[known]
                     place = followers.find(keys)
                     found[known] = np.where(place >= 0, steps[place], MISSING)
-                rows.append((row.batch, row.trie, counts.astype("<i8").tobytes(), rest.astype("<f4").tobytes(), found.tobytes()))
-            return pd.DataFrame(rows, columns=["batch", "trie", "counts", "rest", "found"])
+                    pair = np.full(len(found), -1)
+                    pair[known] = place
+                    own = pair[pair >= 0]
+                    pair_rest[pair >= 0] = DISCOUNT * (third_pointers.at(own + 1) - third_pointers.at(own)) / pair_counts[own]
+                    above = np.repeat(pair, n_thirds)
+                    known = np.flatnonzero(above >= 0)
+                    place = thirds.find((above[known].astype(np.uint64) << np.uint64(THIRD_BITS)) | np.frombuffer(row.thirds, "<u4")[known])
+                    third_found[known[place >= 0]] = third_steps[place[place >= 0]]
+                arrays = counts.astype("<i8"), rest.astype("<f4"), found, pair_rest.astype("<f4"), third_found
+                rows.append((row.batch, row.trie, *[x.tobytes() for x in arrays]))
+            return pd.DataFrame(rows, columns=["batch", "trie", "counts", "rest", "found", "pair_rest", "third_found"])
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, batch in _batches(batches):
@@ -242,13 +287,17 @@ class NgramModel:
 
         def add_up(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
             text, answers = texts.iloc[0], answers.sort_values("trie")
-            counts, rest, found = (np.frombuffer(b"".join(answers[c]), t) for c, t in (("counts", "<i8"), ("rest", "<f4"), ("found", np.uint8)))
+            types = {"counts": "<i8", "rest": "<f4", "found": np.uint8, "pair_rest": "<f4", "third_found": np.uint8}
+            counts, rest, found, pair_rest, third_found = (np.frombuffer(b"".join(answers[c]), t) for c, t in types.items())
             tokens = np.frombuffer(text["tokens"], "<i4")
             pairs, pair_of = np.unique(_bigrams(tokens, len(counts)), return_inverse=True)
             context, follower = np.divmod(pairs, len(counts))
             single = (counts + 1) / spread
-            seen = np.where(found == MISSING, 0.0, 10.0 ** (-found.astype(float) / STEPS))
-            score = np.log10(seen + rest[context].astype(float) * single[follower])
+            seen, third_seen = (np.where(x == MISSING, 0.0, 10.0 ** (-x.astype(float) / STEPS)) for x in (found, third_found))
+            chance = (seen + rest[context].astype(float) * single[follower])[pair_of]
+            triples, later = _trigrams(tokens, pair_of, len(counts))
+            triple_of = np.unique(triples, return_inverse=True)[1]
+            chance[later] = third_seen[triple_of] + pair_rest[pair_of[later - 1]] * chance[later]
             first = np.concatenate([[0], np.cumsum(text["sizes"])[:-1]]).astype(np.int64)
             total = lambda x: np.add.reduceat(x, first)
             return pd.DataFrame(
@@ -257,13 +306,13 @@ class NgramModel:
                     "n_tokens": np.asarray(text["sizes"]),
                     "n_known": total((counts[tokens] > 0).astype(np.int64)),
                     "base_score": total(np.log10(single)[tokens]),
-                    "score": total(score[pair_of]),
+                    "score": total(np.log10(chance)),
                 }
             )
 
         answers = (
-            _asked(docs, n_tries).drop("counts").groupBy("trie").cogroup(self.tries.groupBy("trie"))
-            .applyInPandas(lambda a, b: answer(a, b), "batch string, trie int, counts binary, rest binary, found binary")
+            _asked(docs, n_tries).drop("counts", "third_counts").groupBy("trie").cogroup(self.tries.groupBy("trie"))
+            .applyInPandas(lambda a, b: answer(a, b), "batch string, trie int, counts binary, rest binary, found binary, pair_rest binary, third_found binary")
         )
         texts = docs.mapInArrow(encode, "batch string, doc_ids array<long>, sizes array<long>, tokens binary")
         return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(

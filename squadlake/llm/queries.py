@@ -64,7 +64,7 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log probability of every document by a bigram model of six folds in seven, and by single words."""
+    """Log probability of every document by a trigram model of six folds in seven, and by single words."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     model = NgramModel(docs.where(~held_out))

@@ -123,17 +123,22 @@ def test_levels_are_searched_as_coded():
 def test_ngram_scores(docs, rows):
     train = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 3]
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
-    counts, pairs = Counter(), Counter()
+    counts, pairs, triples = Counter(), Counter(), Counter()
     for r in train:
         counts.update(tokens(r[1]))
         pairs.update(zip([None, *tokens(r[1])], tokens(r[1]), strict=False))
-    followers, spread = Counter(a for a, _ in pairs), sum(counts.values()) + len(counts) + 1
+        triples.update(zip([None, *tokens(r[1])], tokens(r[1]), tokens(r[1])[1:], strict=False))
+    followers, thirds, spread = Counter(a for a, _ in pairs), Counter(t[:2] for t in triples), sum(counts.values()) + len(counts) + 1
 
     def scores(text):
         base = score = 0
+        before = None
         for a, b in zip([None, *tokens(text)], tokens(text), strict=False):
             single = (counts[b] + 1) / spread
             seen = (max(pairs[a, b] - DISCOUNT, 0) + DISCOUNT * followers[a] * single) / counts[a] if counts[a] else single
+            if a is not None and pairs[before, a]:
+                seen = (max(triples[before, a, b] - DISCOUNT, 0) + DISCOUNT * thirds[before, a] * seen) / pairs[before, a]
+            before = a
             base, score = base + math.log10(single), score + math.log10(seen)
         return base, score
 
