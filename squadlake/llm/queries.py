@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.llm import decontamination, host_rules, line_runs, quality, repeats, simhash
+from squadlake.llm import decontamination, divergence, host_rules, line_runs, passages, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix
 from squadlake.llm.ngram_trie import NgramModel
+from squadlake.llm.search import SearchIndex
 from squadlake.session import read_table
 
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -77,3 +78,19 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without strings of 100 bytes that occurred before, as a digest."""
     cut = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that also stand elsewhere, as a digest."""
+    cut = passages.remove_passages(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language lie apart, and each source's outstanding terms."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return SearchIndex(read_table(spark, tables_dir, "documents")).search(read_table(spark, tables_dir, "benchmark"))
