@@ -1,13 +1,14 @@
 """Scores texts with a trigram model held in Elias-Fano tries.
 
-The first level of a trie has the words and their counts, the second the words that followed them, the
-third the words that followed these pairs. All are sorted numbers, as are the pointers from a word to its followers, so Elias-Fano coding keeps
-them small and searchable. A follower is stored behind the number of its context, which makes the whole
-level one rising sequence: finding a word in its context is one search for the next value. Probabilities
-are smoothed by absolute discounting (a fixed part of each count goes to the unseen) and kept in a byte.
-
-The model is dealt out over many tries by context, so that it may grow with the corpus. Texts stay in
-batches: each batch asks every trie for its distinct word sequences once and adds up the answers.
+A trie has pairs of successive words, and below each pair the words that followed it. Both levels are
+rising sequences of numbers, as are the pointers from a pair to its followers, so Elias-Fano coding keeps
+them small and searchable. A follower is stored behind the number of its pair, which makes the whole level
+one rising sequence: finding a word in its context is one search for the next value. Probabilities are
+smoothed by absolute discounting (a fixed part of each count goes to the unseen) and kept in a byte.
+
+Pairs are dealt out over many tries by both their words, so that common words are spread over all of them;
+the totals of single words are counted beside the tries. Texts stay in batches: each batch sends every trie
+its distinct word sequences once, to learn from and to score, and adds up the answers.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from squadlake.llm.arrow_text import arrow_words, batch_parts
 from squadlake.llm.text import settled, stored
 
 DISCOUNT = 0.75
+PRIOR = 3000.0  # occurrences that single words count for when a pair is scored
 CHARS_PER_TRIE = 8_000_000
-FOLLOWER_BITS = 40
-THIRD_BITS = 32  # a pair has fewer followers to tell apart than a word
+PAIR_BYTES = 5
+THIRD_BYTES = 3  # tells apart the followers of one pair only
 STEPS = 25  # of a quantised probability, to a power of ten
+COUNT_STEPS = 1000  # of a quantised count
 MISSING = 255
 END_HASH = 0  # stands for the end of a text, before and after its words
 
@@ -102,17 +105,30 @@ class CodedLevel:
         return out
 
 
-def _bigrams(tokens: np.ndarray, n_words: int) -> np.ndarray:
-    """Context and follower of each token as one number; before each text stands an end."""
+def _pairs(tokens: np.ndarray, n_words: int) -> np.ndarray:
+    """Each token and the one before it as one number; before each text stands an end."""
     context = np.concatenate([tokens[-1:], tokens[:-1]]).astype(np.int64)
     return context * n_words + tokens
 
 
-def _trigrams(tokens: np.ndarray, pair_of: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Context pair and follower of each token as one number, and the tokens' places. A text's first token has
-    none: nothing but an end stands before it."""
-    later = np.flatnonzero(tokens[:-1] != tokens[-1]) + 1
-    return pair_of[later - 1].astype(np.int64) * n_words + tokens[later], later
+class Sequences:
+    """The distinct words, pairs and triples of a batch, in the order in which the tries get them.
+
+    ``parts`` deals the words out; a pair goes by the sum of its words' parts, and takes the words that
+    follow it along. A text's first token has no pair before it: nothing but an end stands there.
+    """
+
+    def __init__(self, tokens: np.ndarray, parts: np.ndarray, n_tries: int):
+        n_words = len(parts)
+        pairs, self.pair_of = np.unique(_pairs(tokens, n_words), return_inverse=True)
+        tries = np.add(*(parts[x].astype(np.int64) for x in np.divmod(pairs, n_words))) % n_tries
+        order = np.argsort(tries, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.pair_of, self.pairs, self.pair_tries = place[self.pair_of], pairs[order], tries[order]
+        self.later = np.flatnonzero(tokens[:-1] != tokens[-1]) + 1
+        triples, self.triple_of = np.unique(self.pair_of[self.later - 1] * n_words + tokens[self.later], return_inverse=True)
+        self.triple_pair, self.third = np.divmod(triples, n_words)
 
 
 def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,7 +144,18 @@ def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[order], tokens, np.diff(begins) + 1
 
 
-_ASKED = "batch string, trie int, words binary, n_followers binary, followers binary, counts binary, n_thirds binary, thirds binary, third_counts binary"
+def _cut(values: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The top bytes of hashes."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - n_bytes :]
+
+
+def _whole(data: bytes, n_bytes: int) -> np.ndarray:
+    wide = np.zeros((len(data) // n_bytes, 8), np.uint8)
+    wide[:, :n_bytes] = np.frombuffer(data, np.uint8).reshape(len(wide), -1)
+    return wide.view("<u8").ravel()
+
+
+_ASKED = "batch string, trie int, words binary, counts binary, pairs binary, pair_counts binary, n_thirds binary, thirds binary, third_counts binary"
 _ASKED_ARROW = pa.schema(
     [("batch", pa.string()), ("trie", pa.int32()), *[(c.split()[0], pa.binary()) for c in _ASKED.split(", ")[2:]]]
 )
@@ -144,177 +171,171 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Record
 
 
 def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
-    """The distinct pairs and triples of words of each batch of texts and their counts, a row for each trie that has some."""
+    """The distinct words, pairs and triples of each batch, a row for each trie that has some, with how
+    often they occur in texts to learn from."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _batches(batches):
-            hashes, tokens, _ = _encode(batch.column("text"), n_tries)
-            pairs, pair_of, counts = np.unique(_bigrams(tokens, len(hashes)), return_inverse=True, return_counts=True)
-            triples, third_counts = np.unique(_trigrams(tokens, pair_of, len(hashes))[0], return_counts=True)
-            pair, third = np.divmod(triples, len(hashes))
-            thirds = (hashes[third] >> np.uint64(64 - THIRD_BITS)).astype("<u4")
-            n_thirds = np.bincount(pair, minlength=len(pairs)).astype("<u4")
-            third_ends = np.concatenate([[0], np.cumsum(n_thirds, dtype=np.int64)])
-            context, follower = np.divmod(pairs, len(hashes))
-            followers = (hashes[follower] >> np.uint64(64 - FOLLOWER_BITS)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, : FOLLOWER_BITS // 8]
-            sizes = np.bincount(context, minlength=len(hashes)).astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-            tries = (hashes % np.uint64(n_tries)).astype(np.int64)
-            first = np.concatenate([[0], np.flatnonzero(np.diff(tries)) + 1, [len(tries)]])
-            rows = []
-            for a, b in zip(first, first[1:], strict=False):
-                inside = slice(ends[a], ends[b])
-                below = slice(third_ends[ends[a]], third_ends[ends[b]])
-                arrays = hashes[a:b], sizes[a:b], followers[inside], counts[inside].astype("<u4")
-                arrays += n_thirds[inside], thirds[below], third_counts[below].astype("<u4")
-                rows.append([name, int(tries[a]), *[x.tobytes() for x in arrays]])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), _ASKED_ARROW, strict=True)], schema=_ASKED_ARROW)
+            hashes, tokens, sizes = _encode(batch.column("text"), n_tries)
+            parts = (hashes % np.uint64(n_tries)).astype(np.int32)
+            own = Sequences(tokens, parts, n_tries)
+            learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
+            count = lambda of, n, learned: np.bincount(of, learned, n).astype("<u4")
+            with np.errstate(over="ignore"):
+                first, second = (hashes[x] for x in np.divmod(own.pairs, len(hashes)))
+                pairs = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xD6E8FEB86659FD93)
+            pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+            n_thirds = np.bincount(own.triple_pair, minlength=len(pairs)).astype("<u4")
+            by_word, by_pair = hashes, count(tokens, len(hashes), learned)
+            groups = [
+                (parts, [by_word.astype("<u8"), by_pair]),
+                (own.pair_tries, [_cut(pairs, PAIR_BYTES), count(own.pair_of, len(pairs), learned), n_thirds]),
+                (own.pair_tries[own.triple_pair], [_cut(hashes[own.third], THIRD_BYTES), count(own.triple_of, len(own.third), learned[own.later])]),
+            ]
+            used = np.unique(np.concatenate([np.unique(t) for t, _ in groups]))
+            columns = [pa.array([name] * len(used)), pa.array(used, pa.int32())]
+            for tries, arrays in groups:
+                begins, ends = np.searchsorted(tries, used), np.searchsorted(tries, used, "right")
+                columns += [pa.array([x[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()) for x in arrays]
+            yield pa.RecordBatch.from_arrays(columns, schema=_ASKED_ARROW)
 
     return docs.mapInArrow(ask, _ASKED)
 
 
-def _followers(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // (FOLLOWER_BITS // 8), 8), np.uint8)
-    wide[:, : FOLLOWER_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(wide), -1)
-    return wide.view("<u8").ravel()
-
-
-_LEVELS = ("words", "pointers", "followers", "third_pointers", "thirds")
-_TRIE = "trie int, n_words long, n_tokens long, counts binary, probabilities binary, pair_counts binary, third_probabilities binary, " + ", ".join(
-    f"{level}_width int, {level}_low binary, {level}_high binary" for level in _LEVELS
-)
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, their counts added up, and the place of each given key among them."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys that were learned, in order, and their counts added up."""
+    keys, counts = keys[counts > 0], counts[counts > 0].astype(np.int64)
     order = np.argsort(keys)
-    ordered = keys[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)]
-    place = np.empty(len(keys), np.int64)
-    place[order] = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
-    return ordered[first], np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else np.zeros(0, np.int64), place
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _steps(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _steps(shares: np.ndarray) -> np.ndarray:
     """Quantised probabilities of what was seen."""
-    return np.clip(np.rint(-np.log10((counts - DISCOUNT) / totals) * STEPS), 0, MISSING - 1).astype(np.uint8)
-
-
-def _build(asked: pd.DataFrame) -> pd.DataFrame:
-    """The trie of all rows that name it."""
-    words = np.frombuffer(b"".join(asked["words"]), "<u8")
-    sizes = np.frombuffer(b"".join(asked["n_followers"]), "<u4")
-    distinct, place = np.unique(words, return_inverse=True)
-    keys = (np.repeat(place, sizes).astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | _followers(b"".join(asked["followers"]))
-    keys, counts, pair = _summed(keys, np.frombuffer(b"".join(asked["counts"]), "<u4"))
-    context = (keys >> np.uint64(FOLLOWER_BITS)).astype(np.int64)
-    totals = np.bincount(context, counts, len(distinct)).astype(np.int64)
-    pointers = np.searchsorted(context, np.arange(len(distinct) + 1)).astype(np.uint64)
-    above = np.repeat(pair, np.frombuffer(b"".join(asked["n_thirds"]), "<u4")).astype(np.uint64) << np.uint64(THIRD_BITS)
-    thirds, third_counts, _ = _summed(above | np.frombuffer(b"".join(asked["thirds"]), "<u4"), np.frombuffer(b"".join(asked["third_counts"]), "<u4"))
-    above = (thirds >> np.uint64(THIRD_BITS)).astype(np.int64)
-    third_pointers = np.searchsorted(above, np.arange(len(keys) + 1)).astype(np.uint64)
-    row = [int(asked["trie"].iloc[0]), len(distinct), int(totals.sum()), totals.astype("<i8").tobytes(), _steps(counts, totals[context]).tobytes()]
-    row += [counts.astype("<i8").tobytes(), _steps(third_counts, counts[above]).tobytes()]
-    row += [*pack(distinct, 1 << 64), *pack(pointers, len(keys) + 1), *pack(keys, len(distinct) << FOLLOWER_BITS)]
-    row += [*pack(third_pointers, len(thirds) + 1), *pack(thirds, len(keys) << THIRD_BITS)]
-    return pd.DataFrame([row], columns=[c.split()[0] for c in _TRIE.split(", ")])
-
-
-class NgramModel:
-    """A trigram model learned from ``docs`` (column text), stored as a table of tries.
+    return np.clip(np.rint(-np.log10(shares) * STEPS), 0, MISSING - 1).astype(np.uint8)
+
+
+class Trie:
+    """Pairs with their counts, and their followers with smoothed probabilities."""
+
+    def __init__(self, asked: pd.DataFrame):
+        pairs = _whole(b"".join(asked["pairs"]), PAIR_BYTES)
+        keys, counts = _summed(pairs, np.frombuffer(b"".join(asked["pair_counts"]), "<u4"))
+        self.pairs = CodedLevel(*pack(keys, 1 << (8 * PAIR_BYTES)))
+        self.counts = np.rint(COUNT_STEPS * np.log10(counts)).astype("<u2") + np.uint16(1)
+        # Triples were learned together with their pairs, so every learned one finds its pair here.
+        n_thirds, third_counts = (np.frombuffer(b"".join(asked[c]), "<u4") for c in ("n_thirds", "third_counts"))
+        above = np.repeat(np.searchsorted(keys, pairs), n_thirds)
+        keys, times = _summed(self._behind(above, _whole(b"".join(asked["thirds"]), THIRD_BYTES)), third_counts)
+        above = (keys >> np.uint64(8 * THIRD_BYTES)).astype(np.int64)
+        pointers = np.searchsorted(above, np.arange(len(counts) + 1)).astype(np.uint64)
+        self.pointers = CodedLevel(*pack(pointers, len(keys) + 1))
+        self.thirds = CodedLevel(*pack(keys, max(1, len(counts)) << (8 * THIRD_BYTES)))
+        self.probabilities = _steps((times - DISCOUNT) / counts[above])
+
+    @staticmethod
+    def _behind(pair: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+        return (pair.astype(np.uint64) << np.uint64(8 * THIRD_BYTES)) | thirds
+
+    def answer(self, row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Quantised counts of a batch's pairs, what each leaves to unseen followers, and its followers' probabilities."""
+        pair = self.pairs.find(_whole(row.pairs, PAIR_BYTES))
+        own, known = pair[pair >= 0], pair >= 0
+        counts, rest = np.zeros(len(pair), "<u2"), np.zeros(len(pair), np.uint8)
+        counts[known] = self.counts[own]
+        followers = self.pointers.at(own + 1) - self.pointers.at(own)
+        share = DISCOUNT * followers / 10 ** ((self.counts[own] - 1.0) / COUNT_STEPS)
+        rest[known] = np.where(followers > 0, _steps(np.where(followers > 0, np.minimum(share, 1), 1)), 0)
+        above = np.repeat(pair, np.frombuffer(row.n_thirds, "<u4"))
+        asked = np.flatnonzero(above >= 0)
+        place = self.thirds.find(self._behind(above[asked], _whole(row.thirds, THIRD_BYTES)[asked]))
+        found = np.full(len(above), MISSING, np.uint8)
+        found[asked[place >= 0]] = self.probabilities[place[place >= 0]]
+        return counts, rest, found
+
+
+_ANSWERS = "batch string, trie int, n_words long, n_tokens long, counts binary, pair_counts binary, rest binary, found binary"
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Learn from all rows that name a trie, then answer each. The first answer also has the trie's totals."""
+    words, word_counts = np.frombuffer(b"".join(asked["words"]), "<u8"), np.frombuffer(b"".join(asked["counts"]), "<u4")
+    known, totals = _summed(words, word_counts)
+    trie, rows = Trie(asked), []
+    for row in asked.itertuples():
+        wanted = np.frombuffer(row.words, "<u8")
+        at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
+        counts = np.where(known[at] == wanted, totals[at], 0) if len(known) else np.zeros(len(wanted), np.int64)
+        first = not rows
+        arrays = counts.astype("<i8"), *trie.answer(row)
+        rows.append((row.batch, row.trie, first * len(known), first * int(totals.sum()), *[x.tobytes() for x in arrays]))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in _ANSWERS.split(", ")])
+
+
+def _chances(tokens: np.ndarray, own: Sequences, answers: dict[str, np.ndarray], single: np.ndarray) -> np.ndarray:
+    """Probability of each token after the two before it, from those of single words."""
+    counts, pair_counts = answers["counts"], answers["pair_counts"].astype(float)
+    pair_counts = np.where(pair_counts > 0, 10 ** ((pair_counts - 1) / COUNT_STEPS), 0)
+    context = np.concatenate([tokens[-1:], tokens[:-1]])
+    chance = (pair_counts[own.pair_of] + PRIOR * single[tokens]) / (counts[context] + PRIOR)
+    found = np.where(answers["found"] == MISSING, 0, 10 ** (-answers["found"].astype(float) / STEPS))
+    rest = 10 ** (-answers["rest"].astype(float) / STEPS)
+    chance[own.later] = found[own.triple_of] + rest[own.pair_of[own.later - 1]] * chance[own.later]
+    return chance
+
+
+def score_texts(docs: DataFrame, chars_per_trie: int = CHARS_PER_TRIE) -> DataFrame:
+    """Log10 probability of each text of ``docs`` (doc_id, text, learned) by a trigram model of the learned ones.
+
+    One row for each row: doc_id, learned, n_tokens, n_known, train_tokens, base_score, score. Scores are
+    those of the whole text with its end: ``base_score`` by single words with one added to each count,
+    ``score`` by the model. ``n_known`` tokens occur in learned texts, which have ``train_tokens`` together.
 
     Every text counts whole, repeated rows too; NULL and blank texts are just an end. The words before a
-    text's first one are an end as well. A model of an empty table knows no words.
+    text's first one are an end as well. With nothing learned all words are unknown. To score new texts,
+    add them to the corpus with ``learned`` false; NULL is false too.
     """
-
-    def __init__(self, docs: DataFrame, chars_per_trie: int = CHARS_PER_TRIE):
-        chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-        self.n_tries = 1 + chars // chars_per_trie
-        self.tries = stored(_asked(docs.select("text"), self.n_tries).groupBy("trie").applyInPandas(_build, _TRIE), "ngram-tries")
-        sums = self.tries.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-        self.n_words, self.n_tokens = sums[0] or 0, sums[1] or 0
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """One row for each row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score, score.
-
-        Scores are log10 probabilities of the whole text with its end: ``base_score`` by single words with
-        one added to each count, ``score`` by the model. ``n_known`` tokens occur in the model.
-        """
-        docs, n_tries, spread = settled(docs.select("doc_id", "text")), self.n_tries, self.n_tokens + self.n_words + 1
-
-        def answer(asked: pd.DataFrame, tries: pd.DataFrame) -> pd.DataFrame:
-            if len(tries):
-                trie = tries.iloc[0]
-                words, pointers, followers, third_pointers, thirds = (CodedLevel(*(trie[f"{x}_{p}"] for p in ("width", "low", "high"))) for x in _LEVELS)
-                totals, pair_counts = (np.frombuffer(trie[c], "<i8") for c in ("counts", "pair_counts"))
-                steps, third_steps = (np.frombuffer(trie[c], np.uint8) for c in ("probabilities", "third_probabilities"))
-            rows = []
-            for row in asked.itertuples():
-                wanted, sizes = np.frombuffer(row.words, "<u8"), np.frombuffer(row.n_followers, "<u4")
-                counts, rest, found = np.zeros(len(wanted), np.int64), np.ones(len(wanted)), np.full(sizes.sum(), MISSING, np.uint8)
-                n_thirds = np.frombuffer(row.n_thirds, "<u4")
-                pair_rest, third_found = np.ones(len(n_thirds)), np.full(n_thirds.sum(), MISSING, np.uint8)
-                if len(tries):
-                    at = words.find(wanted)
-                    own = at[at >= 0]
-                    counts[at >= 0] = totals[own]
-                    rest[at >= 0] = DISCOUNT * (pointers.at(own + 1) - pointers.at(own)) / totals[own]
-                    context = np.repeat(at, sizes)
-                    known = context >= 0
-                    keys = (context[known].astype(np.uint64) << np.uint64(FOLLOWER_BITS)) | _followers(row.followers)[known]
-                    place = followers.find(keys)
-                    found[known] = np.where(place >= 0, steps[place], MISSING)
-                    pair = np.full(len(found), -1)
-                    pair[known] = place
-                    own = pair[pair >= 0]
-                    pair_rest[pair >= 0] = DISCOUNT * (third_pointers.at(own + 1) - third_pointers.at(own)) / pair_counts[own]
-                    above = np.repeat(pair, n_thirds)
-                    known = np.flatnonzero(above >= 0)
-                    place = thirds.find((above[known].astype(np.uint64) << np.uint64(THIRD_BITS)) | np.frombuffer(row.thirds, "<u4")[known])
-                    third_found[known[place >= 0]] = third_steps[place[place >= 0]]
-                arrays = counts.astype("<i8"), rest.astype("<f4"), found, pair_rest.astype("<f4"), third_found
-                rows.append((row.batch, row.trie, *[x.tobytes() for x in arrays]))
-            return pd.DataFrame(rows, columns=["batch", "trie", "counts", "rest", "found", "pair_rest", "third_found"])
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for name, batch in _batches(batches):
-                _, tokens, sizes = _encode(batch.column("text"), n_tries)
-                columns = [[name], [batch.column("doc_id").to_pylist()], [sizes.tolist()], [tokens.astype("<i4").tobytes()]]
-                types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["batch", "doc_ids", "sizes", "tokens"])
-
-        def add_up(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-            text, answers = texts.iloc[0], answers.sort_values("trie")
-            types = {"counts": "<i8", "rest": "<f4", "found": np.uint8, "pair_rest": "<f4", "third_found": np.uint8}
-            counts, rest, found, pair_rest, third_found = (np.frombuffer(b"".join(answers[c]), t) for c, t in types.items())
-            tokens = np.frombuffer(text["tokens"], "<i4")
-            pairs, pair_of = np.unique(_bigrams(tokens, len(counts)), return_inverse=True)
-            context, follower = np.divmod(pairs, len(counts))
-            single = (counts + 1) / spread
-            seen, third_seen = (np.where(x == MISSING, 0.0, 10.0 ** (-x.astype(float) / STEPS)) for x in (found, third_found))
-            chance = (seen + rest[context].astype(float) * single[follower])[pair_of]
-            triples, later = _trigrams(tokens, pair_of, len(counts))
-            triple_of = np.unique(triples, return_inverse=True)[1]
-            chance[later] = third_seen[triple_of] + pair_rest[pair_of[later - 1]] * chance[later]
-            first = np.concatenate([[0], np.cumsum(text["sizes"])[:-1]]).astype(np.int64)
-            total = lambda x: np.add.reduceat(x, first)
-            return pd.DataFrame(
-                {
-                    "doc_id": pd.array(list(text["doc_ids"]), "Int64"),
-                    "n_tokens": np.asarray(text["sizes"]),
-                    "n_known": total((counts[tokens] > 0).astype(np.int64)),
-                    "base_score": total(np.log10(single)[tokens]),
-                    "score": total(np.log10(chance)),
-                }
-            )
-
-        answers = (
-            _asked(docs, n_tries).drop("counts", "third_counts").groupBy("trie").cogroup(self.tries.groupBy("trie"))
-            .applyInPandas(lambda a, b: answer(a, b), "batch string, trie int, counts binary, rest binary, found binary, pair_rest binary, third_found binary")
-        )
-        texts = docs.mapInArrow(encode, "batch string, doc_ids array<long>, sizes array<long>, tokens binary")
-        return texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
-            lambda a, b: add_up(a, b), "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    learned = F.coalesce("learned", F.lit(False)).alias("learned")
+    docs = settled(docs.select("doc_id", "text", learned))
+    n_tries = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // chars_per_trie
+    answers = stored(_asked(docs.select("text", "learned"), n_tries).groupBy("trie").applyInPandas(_answer, _ANSWERS), "ngram-answers")
+    sums = answers.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    n_words, n_tokens = sums[0] or 0, sums[1] or 0
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, batch in _batches(batches):
+            hashes, tokens, sizes = _encode(batch.column("text"), n_tries)
+            parts = (hashes % np.uint64(n_tries)).astype("<i4")
+            lists = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes.tolist()]
+            columns = [[name], *([x] for x in lists), [tokens.astype("<i4").tobytes()], [parts.tobytes()]]
+            types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            names = ["batch", "doc_ids", "learned", "sizes", "tokens", "parts"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    def add_up(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        text, answers = texts.iloc[0], answers.sort_values("trie")
+        types = {"counts": "<i8", "pair_counts": "<u2", "rest": np.uint8, "found": np.uint8}
+        arrays = {c: np.frombuffer(b"".join(answers[c]), t) for c, t in types.items()}
+        tokens = np.frombuffer(text["tokens"], "<i4")
+        single = (arrays["counts"] + 1) / (n_tokens + n_words + 1)
+        chance = _chances(tokens, Sequences(tokens, np.frombuffer(text["parts"], "<i4"), n_tries), arrays, single)
+        first = np.concatenate([[0], np.cumsum(text["sizes"])[:-1]]).astype(np.int64)
+        total = lambda x: np.add.reduceat(x, first)
+        return pd.DataFrame(
+            {
+                "doc_id": pd.array(list(text["doc_ids"]), "Int64"),
+                "learned": np.asarray(text["learned"]),
+                "n_tokens": np.asarray(text["sizes"]),
+                "n_known": total((arrays["counts"][tokens] > 0).astype(np.int64)),
+                "train_tokens": n_tokens,
+                "base_score": total(np.log10(single)[tokens]),
+                "score": total(np.log10(chance)),
+            }
         )
+
+    texts = docs.mapInArrow(encode, "batch string, doc_ids array<long>, learned array<boolean>, sizes array<long>, tokens binary, parts binary")
+    return texts.groupBy("batch").cogroup(answers.drop("n_words", "n_tokens").groupBy("batch")).applyInPandas(
+        lambda a, b: add_up(a, b),
+        "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from squadlake.llm import decontamination, divergence, host_rules, line_runs, passages, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix
-from squadlake.llm.ngram_trie import NgramModel
+from squadlake.llm.ngram_trie import score_texts
 from squadlake.llm.search import SearchIndex
 from squadlake.session import read_table
 
@@ -66,11 +66,10 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document by a trigram model of six folds in seven, and by single words."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
-    model = NgramModel(docs.where(~held_out))
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    return score_texts(docs.withColumn("learned", ~held_out)).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

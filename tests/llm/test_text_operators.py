@@ -11,10 +11,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from squadlake.llm import decontamination, host_rules, line_runs, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix, draw_counts, permuted, share_targets
-from squadlake.llm.ngram_trie import DISCOUNT, CodedLevel, NgramModel, pack
+from squadlake.llm.ngram_trie import DISCOUNT, PRIOR, CodedLevel, pack, score_texts
 
 SCHEMA = "doc_id long, text string, source string, size int, score string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,7 +63,7 @@ def test_empty_tables(spark, empty):
     items = spark.createDataFrame([], "item_id long, text string")
     mix = SourceMix(empty, (1.0,), 1.5)
     results = [
-        mix.documents(), mix.blocks(), NgramModel(empty).score(empty), repeats.remove_repeats(empty), simhash.near_duplicates(empty),
+        mix.documents(), mix.blocks(), score_texts(empty.selectExpr("*", "true learned")), repeats.remove_repeats(empty), simhash.near_duplicates(empty),
         line_runs.remove_repeated_runs(empty), quality.classify(empty, quality.train(empty, labels)),
         decontamination.find_overlaps(empty, items), host_rules.apply_rules(empty),
     ]
@@ -120,7 +121,8 @@ def test_levels_are_searched_as_coded():
     assert (place == np.arange(0, len(values), 1000)).all() and peak < values.nbytes
 
 
-def test_ngram_scores(docs, rows):
+@pytest.mark.parametrize("chars_per_trie", [5000, 10**8])
+def test_ngram_scores(docs, rows, chars_per_trie):
     train = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 3]
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
     counts, pairs, triples = Counter(), Counter(), Counter()
@@ -128,25 +130,32 @@ def test_ngram_scores(docs, rows):
         counts.update(tokens(r[1]))
         pairs.update(zip([None, *tokens(r[1])], tokens(r[1]), strict=False))
         triples.update(zip([None, *tokens(r[1])], tokens(r[1]), tokens(r[1])[1:], strict=False))
-    followers, thirds, spread = Counter(a for a, _ in pairs), Counter(t[:2] for t in triples), sum(counts.values()) + len(counts) + 1
+    thirds, spread = Counter(t[:2] for t in triples), sum(counts.values()) + len(counts) + 1
 
     def scores(text):
         base = score = 0
         before = None
         for a, b in zip([None, *tokens(text)], tokens(text), strict=False):
             single = (counts[b] + 1) / spread
-            seen = (max(pairs[a, b] - DISCOUNT, 0) + DISCOUNT * followers[a] * single) / counts[a] if counts[a] else single
+            seen = (pairs[a, b] + PRIOR * single) / (counts[a] + PRIOR)
             if a is not None and pairs[before, a]:
                 seen = (max(triples[before, a, b] - DISCOUNT, 0) + DISCOUNT * thirds[before, a] * seen) / pairs[before, a]
             before = a
             base, score = base + math.log10(single), score + math.log10(seen)
         return base, score
 
-    model = NgramModel(docs.sparkSession.createDataFrame(train, SCHEMA), chars_per_trie=5000)
-    found = model.score(docs).collect()
-    want = sorted((len(tokens(r[1])), *scores(r[1])) for r in rows)
-    for got, (n, base, score) in zip(sorted((r["n_tokens"], r["base_score"], r["score"]) for r in found), want, strict=True):
-        assert got[0] == n and got[1] == pytest.approx(base) and abs(got[2] - score) <= 0.021 * n
+    learned = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("None")).cast("binary")) % 3 != 0
+    found = score_texts(docs.withColumn("learned", learned), chars_per_trie).collect()
+    want = sorted((len(tokens(r[1])), *scores(r[1]), sum(counts[t] > 0 for t in tokens(r[1]))) for r in rows)
+    got = sorted((r["n_tokens"], r["base_score"], r["score"], r["n_known"]) for r in found)
+    for (n, base, score, known), (n_want, base_want, score_want, known_want) in zip(got, want, strict=True):
+        assert (n, known) == (n_want, known_want) and base == pytest.approx(base_want) and abs(score - score_want) <= 0.021 * n
+    assert {r["train_tokens"] for r in found} == {sum(counts.values())} and sum(r["learned"] for r in found) == len(train)
+
+
+def test_texts_without_anything_learned(docs):
+    found = score_texts(docs.withColumn("learned", F.lit(None).cast("boolean"))).collect()
+    assert all(r["score"] == pytest.approx(r["base_score"]) == 0 and r["n_known"] == 0 for r in found)
 
 
 @pytest.mark.parametrize("length", [40, 100])
