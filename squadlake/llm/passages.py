@@ -16,43 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.llm.arrow_text import arrow_words, batch_parts
+from squadlake.llm.strings import WordStrings, mixed, word_hashes
 from squadlake.llm.text import numbered, stored
 
 WINDOW_WORDS = 35
 SEED_WORDS = 12
-_BASE = 0x9E3779B97F4A7C15
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Spreads differences in a few bits over all of them."""
-    with np.errstate(over="ignore"):
-        values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
-class WordStrings:
-    """Hashes of any strings of successive words, from sums of word hashes times powers of one base."""
-
-    def __init__(self, words: pa.Array):
-        coded = words.dictionary_encode()
-        distinct = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        hashes = distinct[coded.indices.to_numpy(zero_copy_only=False)]
-        self.back = self._powers(pow(_BASE, -1, 1 << 64), len(hashes))
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * self._powers(_BASE, len(hashes)), dtype=np.uint64)])
-
-    @staticmethod
-    def _powers(base: int, n: int) -> np.ndarray:
-        factors = np.full(n, base, np.uint64)
-        factors[:1] = 1
-        return np.cumprod(factors, dtype=np.uint64)
-
-    def __call__(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mixed((self.sums[end] - self.sums[first]) * self.back[first])
 
 
 def least_places(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,7 +52,7 @@ def _pieces(strings: WordStrings, begins: np.ndarray, length: int, seed: int) ->
     first = np.flatnonzero(changes[:-1] & inside)
     last = np.flatnonzero((changes[1:] | ~np.append(inside[1:], False)) & inside)
     shape = ((places[first] - first) * length + last - first).astype(np.uint64)
-    mark = _mixed(strings(first, last + length) + shape)
+    mark = mixed(strings(first, last + length) + shape)
     return seeds[places[first]], mark, first, last - first + 1
 
 
@@ -94,7 +66,7 @@ def _find_pieces(texts: DataFrame, length: int, seed: int) -> DataFrame:
             file, index = (batch.column(c).to_numpy() for c in ("file", "index"))
             for at, part in batch_parts(batch.column("text")):
                 words, begins = arrow_words(part, lambda w: w)
-                seeds, marks, first, n = _pieces(WordStrings(words), begins, length, seed)
+                seeds, marks, first, n = _pieces(WordStrings(word_hashes(words)), begins, length, seed)
                 text = np.searchsorted(begins, first, "right") - 1
                 yield _arrow(
                     {
@@ -123,7 +95,7 @@ def _extend(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
                 piece = np.repeat(np.arange(len(n)), n)
                 place = first[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
                 text = text[piece]
-                strings = WordStrings(words)(begins[text] + place, begins[text] + place + length)
+                strings = WordStrings(word_hashes(words))(begins[text] + place, begins[text] + place + length)
                 file, index = (batch.column(c).to_numpy()[at + text] for c in ("file", "index"))
                 yield _arrow(
                     {

@@ -1,101 +1,108 @@
 """Quality classifier learned from preference pairs.
 
 A Bradley-Terry model says how likely one document is preferred to another: the logistic function of
-the difference between their scores. Scores are linear in features of the text, so the weights come
-from logistic loss on feature differences of (good, bad) pairs. Documents are then accepted above a
+the difference between their scores. A score is linear in the features of a text: its words, pairs of
+successive words and strings of three bytes within words, hashed to a fixed number of buckets. The weights
+come from logistic loss on feature differences of (good, bad) pairs. Documents are then accepted above a
 quantile of the scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from squadlake.llm.text import split_words
+from squadlake.llm.arrow_text import arrow_words, batch_parts
+from squadlake.llm.strings import mixed, word_hashes
 
 MAX_LABELLED = 20_000
 N_PAIRS = 100_000
 ACCEPT_FROM = 0.3
-
-FEATURES = (
-    "symbols", "bangs", "bars", "digits", "marks", "repeats", "word_length",
-    "root_symbols", "root_bangs", "root_bars", "root_digits", "length", "short",
-)
-
-
-def with_features(docs: DataFrame) -> DataFrame:
-    """Adds the array ``features`` (see ``FEATURES``) of the whole text; NULL counts as empty.
-
-    All are shares per word or character, or bounded, so that very long texts weigh like others. The
-    counts behind them are made once, in a row of their own that later filters don't repeat.
-    """
-    text, words = F.coalesce("text", F.lit("")), F.col("_words")
-    counts = F.struct(
-        F.length(text).alias("chars"),
-        F.size(words).alias("words"),
-        F.size(F.array_distinct(words)).alias("distinct"),
-        F.regexp_count(text, F.lit(r"[#*$%&<>]")).alias("symbols"),
-        F.regexp_count(text, F.lit(r"!")).alias("bangs"),
-        F.regexp_count(text, F.lit(r"\|")).alias("bars"),
-        F.regexp_count(text, F.lit(r"[0-9]")).alias("digits"),
-        F.regexp_count(text, F.lit(r"[.,;:?]")).alias("marks"),
-    )
-    rows = docs.withColumn("_words", split_words(F.col("text"))).select(*docs.columns, F.explode(F.array(counts)).alias("_n"))
-    n_words, n_chars = F.greatest("_n.words", F.lit(1)), F.greatest("_n.chars", F.lit(1))
-    per_word = lambda kind: F.least(F.col(f"_n.{kind}") / n_words, F.lit(2.0))
-    digits = F.col("_n.digits") / n_chars
-    features = [
-        per_word("symbols"),
-        per_word("bangs"),
-        per_word("bars"),
-        digits,
-        per_word("marks"),
-        1 - F.col("_n.distinct") / n_words,
-        F.least(n_chars / n_words, F.lit(40.0)) / 10,
-        F.sqrt(per_word("symbols")),
-        F.sqrt(per_word("bangs")),
-        F.sqrt(per_word("bars")),
-        F.sqrt(digits),
-        F.log1p("_n.words") / 10,
-        1 / n_words,
-    ]
-    return rows.withColumn("features", F.array(*[f.cast("double") for f in features])).drop("_n")
+BUCKETS = 1024
+SHORT = 5  # words added to each text's length, so that those of a few words say less
+N_FEATURES = BUCKETS + 3
+
+
+class WordFeatures:
+    """Feature buckets of the words of several texts: some for each distinct word, one for each pair of words."""
+
+    def __init__(self, texts: pa.Array):
+        words, self.begins = arrow_words(texts, lambda w: w)
+        coded = words.dictionary_encode()
+        self.words = coded.indices.to_numpy(zero_copy_only=False)
+        distinct = coded.dictionary.cast(pa.large_string())
+        hashes = word_hashes(distinct)
+        # All distinct words in a row, each followed by a space: a string of three bytes for each byte of a word.
+        data = np.frombuffer((" " + "".join(w + " " for w in distinct.to_pylist()) + " ").encode(), np.uint8).astype(np.uint64)
+        inside = np.flatnonzero(data[1:-2] != 32) + 1
+        strings = (data[inside - 1] << np.uint64(16)) | (data[inside] << np.uint64(8)) | data[inside + 1]
+        owner = np.cumsum(data[1:-2] == 32)[inside - 1]
+        order = np.argsort(np.concatenate([np.arange(len(hashes)), owner]), kind="stable")
+        self.buckets = self._bucket(np.concatenate([hashes, strings]))[order]
+        self.ends = np.cumsum(1 + np.bincount(owner, minlength=len(hashes)))
+        own = hashes[self.words]
+        with np.errstate(over="ignore"):
+            before = np.concatenate([np.zeros(1, np.uint64), own[:-1]])[: len(own)] * np.uint64(0x9E3779B97F4A7C15)
+        before[self.begins[:-1][self.begins[:-1] < len(own)]] = 0
+        self.pairs = self._bucket(before + own)
+
+    @staticmethod
+    def _bucket(values: np.ndarray) -> np.ndarray:
+        return (mixed(values + np.uint64(1)) % np.uint64(BUCKETS)).astype(np.int64)
+
+    def rows(self) -> Iterator[np.ndarray]:
+        """Features of each text: the root of how often each bucket occurs for each word, so that a few odd words
+        show in a long text; then its length and its share of repeated words."""
+        first = np.concatenate([[0], self.ends])
+        for a, b in zip(self.begins, self.begins[1:], strict=False):
+            own, n = self.words[a:b], max(1, b - a)
+            sizes = first[own + 1] - first[own]
+            places = np.arange(sizes.sum()) + np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes)
+            counts = np.bincount(self.buckets[places], minlength=BUCKETS) + np.bincount(self.pairs[a:b], minlength=BUCKETS)
+            yield np.concatenate([np.sqrt(counts / (n + SHORT)), [np.log1p(b - a) / 10, 1 / n, 1 - len(np.unique(own)) / n]])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights of a Bradley-Terry score and the score below which documents are rejected."""
+    """Weights of a Bradley-Terry score, and the score of texts without words relative to the threshold."""
+
+    weights: np.ndarray
+    base: float
 
-    mean: list[float]
-    scale: list[float]
-    weights: list[float]
-    threshold: float
+    def score(self, text: Column | str) -> Column:
+        """Score of a text from 0 to 1. It is ``ACCEPT_FROM`` at the threshold; higher means better."""
+        base = self.base + float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)))
 
-    def score(self, features: Column) -> Column:
-        """Score from 0 to 1. It is ``ACCEPT_FROM`` at the threshold; higher means better."""
-        slopes = [w / s for w, s in zip(self.weights, self.scale, strict=True)]
-        base = float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)) - self.threshold - np.dot(self.mean, slopes))
-        parts = F.zip_with(features, F.array(*map(F.lit, slopes)), lambda x, w: x * w)
-        total = F.aggregate(parts, F.lit(base), lambda a, x: a + x)
-        return 1 / (1 + F.exp(-F.least(F.greatest(total, F.lit(-30.0)), F.lit(30.0))))
+        @arrow_udf("double")
+        def of(texts: pa.Array) -> pa.Array:
+            total = base + np.array([row @ self.weights for _, part in batch_parts(texts) for row in WordFeatures(part).rows()])
+            return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+        return of(text)
 
 
 def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty: float = 1e-3, seed: int = 3) -> np.ndarray:
-    """Weights that make good rows win against bad ones: Newton's method on logistic loss of differences."""
+    """Weights that make good rows win against bad ones: accelerated gradient descent on logistic loss of differences."""
     rng = np.random.default_rng(seed)
-    diff = good[rng.integers(len(good), size=n_pairs)] - bad[rng.integers(len(bad), size=n_pairs)]
-    weights = np.zeros(diff.shape[1])
-    for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(diff @ weights, -30, 30)))
-        slope = penalty * weights - diff.T @ lost / n_pairs
-        curve = (diff * (lost * (1 - lost))[:, None]).T @ diff / n_pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights = weights - step
-        if np.abs(step).max() < 1e-6:
-            break
+    a, b = rng.integers(len(good), size=n_pairs), rng.integers(len(bad), size=n_pairs)
+    steepest = np.ones(good.shape[1], good.dtype)
+    for _ in range(20):
+        steepest = good.T @ (good @ steepest) / len(good) + bad.T @ (bad @ steepest) / len(bad)
+        size = float(np.linalg.norm(steepest))
+        steepest /= size
+    step = 1 / (0.5 * size + penalty)
+    weights = ahead = np.zeros(good.shape[1], good.dtype)
+    for i in range(300):
+        lost = 1 / (1 + np.exp(np.clip((good @ ahead)[a] - (bad @ ahead)[b], -30, 30)))
+        slope = penalty * ahead - (np.bincount(a, lost, len(good)) @ good - np.bincount(b, lost, len(bad)) @ bad) / n_pairs
+        before, weights = weights, (ahead - step * slope).astype(good.dtype)
+        ahead = weights + i / (i + 3) * (weights - before)
     return weights
 
 
@@ -103,28 +110,41 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
     At most ``max_labelled`` labelled ids are used, chosen by their hash. Rows without an id, text or
-    label are left out; an id with different labels counts once for each,
-    one with different texts once. The threshold
-    is the score quantile given by the share of bad documents. With labels of one kind only there are
-    no pairs, and every document is accepted (or, if all are bad, rejected).
+    label are left out; an id with different labels counts once for each, one with different texts once.
+    The threshold is the score quantile given by the share of bad documents. With labels of one kind only
+    there are no pairs, and every document is accepted (or, if all are bad, rejected).
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     texts = docs.where("text is not null").select("doc_id", "text")
     chosen = texts.select("doc_id").distinct().join(labels, "doc_id")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
-    rows = with_features(texts.join(F.broadcast(chosen), "doc_id")).groupBy("doc_id", "quality").agg(F.min("features").alias("features")).collect()
-    x = np.array([r["features"] for r in rows], dtype=float).reshape(len(rows), len(FEATURES))
+
+    @arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        rows = [row.astype("<f2").tobytes() for _, part in batch_parts(texts) for row in WordFeatures(part).rows()]
+        return pa.array(rows, pa.binary())
+
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", features("text").alias("features"))
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).orderBy("doc_id", "quality").collect()
     good = np.array([r["quality"] == 1 for r in rows], dtype=bool)
     if good.all() or not good.any():
-        return QualityModel([0.0] * x.shape[1], [1.0] * x.shape[1], [0.0] * x.shape[1], -5.0 if good.all() else 5.0)
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-    x = (x - mean) / scale
+        return QualityModel(np.zeros(N_FEATURES), 5.0 if good.all() else -5.0)
+    x = np.frombuffer(b"".join(r["features"] for r in rows), "<f2").reshape(len(rows), N_FEATURES).astype(np.float32)
+    del rows
+    mean, scale = x.mean(axis=0), x.std(axis=0) + 0.3
+    x -= mean
+    x /= scale
     weights = fit_pairs(x[good], x[~good])
-    threshold = float(np.quantile(x @ weights, 1 - good.mean()))
-    return QualityModel(mean.tolist(), scale.tolist(), weights.tolist(), threshold)
+    threshold = float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint"))
+    slopes = (weights / scale).astype(float)
+    return QualityModel(slopes, -threshold - float(mean @ slopes))
 
 
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score`` and ``accepted`` added; one row for each row, NULL texts scored as empty."""
-    score = model.score(F.col("features"))
-    return with_features(docs).withColumn("score", score).withColumn("accepted", F.col("score") >= ACCEPT_FROM).drop("features")
+    """``docs`` with ``score`` and ``accepted`` added (columns of these names are replaced); NULL texts count as empty."""
+    return docs.withColumn("score", model.score("text")).withColumn("accepted", F.col("score") >= ACCEPT_FROM)
+
+
+def keep_accepted(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` that the model accepts, as they are."""
+    return docs.where(model.score("text") >= ACCEPT_FROM)

@@ -4,11 +4,13 @@ import itertools
 import math
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -259,6 +261,40 @@ def test_changed_benchmark_passages_are_found(spark):
         assert sorted(r["doc_id"] for r in clean.collect()) == [3, 4, 5] and clean.columns == docs.columns
 
 
+def test_repetitive_texts_meet_once():
+    # Made-up texts that repeat one word, and one line with a changed word now and then.
+    line = [f"w{i}" for i in range(40)]
+    lines = [("new" if (i * 40 + k) % 97 == 0 else w) for i in range(3000) for k, w in enumerate(line)]
+    index = decontamination.SeedIndex.build([1, 2], ["ha " * 2000, " ".join(line * 30)])
+    began = time.perf_counter()
+    found = list(index.overlaps(pa.array(["ha " * 100_000, " ".join(lines), "so ha " * 50 + "ha " * 13]), 13, 0.8))
+    assert time.perf_counter() - began < 5
+    assert {f[:2] for f in found if f[0] != 1} == {(0, 1), (2, 1)} and [f[4] for f in found if f[0] == 0] == [2000]
+    assert {f[1] for f in found if f[0] == 1} == {2} and max(f[4] for f in found if f[0] == 1) > 1000
+
+
+def test_overlaps_match_a_comparison_of_all_words():
+    """Every text and item that share 13 words, 80 % of them equal at one shift, are found, and no others."""
+    rng = random.Random(12)
+    for _ in range(60):
+        words = [f"w{i}" for i in range(rng.choice([2, 4, 30]))]
+        texts = [[rng.choice(words) for _ in range(rng.randint(0, 60))] for _ in range(8)]
+        texts += [t * 3 for t in texts[:2]] + [[w if rng.random() < 0.85 else "x" for w in t] for t in texts]
+        items, docs = texts[::2], texts[1::2]
+
+        def alike(doc, item):
+            for shift in range(-len(doc), len(item)):
+                equal = [doc[k] == item[k + shift] for k in range(len(doc)) if 0 <= k + shift < len(item)]
+                sums = np.concatenate([[0], np.cumsum(equal)])
+                if any(5 * (sums[b] - sums[a]) >= 4 * (b - a) for a in range(len(equal)) for b in range(a + 13, min(len(equal), a + 26) + 1)):
+                    return True
+            return False
+
+        index = decontamination.SeedIndex.build(list(range(len(items))), [" ".join(t) for t in items])
+        found = {f[:2] for f in index.overlaps(pa.array([" ".join(t) for t in docs]), 13, 0.8)}
+        assert found == {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if alike(doc, item)}
+
+
 def test_masks_fit_between_any_allowed_changes():
     masks = [(int(mask, 2), len(mask)) for mask in decontamination.MASKS]
     for n_words, n_changed in ((13, 2), (15, 3), (20, 4), (25, 5)):
