@@ -18,7 +18,7 @@ from squadlake.session import new_work_dir, read_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels of four folds in five."""
     model = quality.train(docs.where(queries.fold(F.col("doc_id"), 5) != 0), read_table(spark, sf_dir, "labels"))
-    return quality.classify(docs, model).where("accepted").select(docs.columns)
+    return quality.keep_accepted(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
