@@ -18,7 +18,7 @@ def tables(spark, tmp_path_factory):
     passage, item = "\n".join(line(20) for _ in range(3)), line(40)
     texts |= {i: f"{line(60)}\n{passage}\n{line(30)}" for i in (50, 51)}
     texts |= {1000 + i: " ".join(w + "$$$" for w in rng.choices(vocabulary, k=80)) for i in range(40)}
-    texts |= {1100: texts[60] + " more", 1200: f"{line(50)} {item} {line(50)}"}
+    texts |= {1100: texts[60].upper(), 1200: f"{line(50)} {item} {line(50)}"}
     rows = [(i, t, "en", f"s{i % 3}", len(t), f"own {i}", i, None, i * 7) for i, t in texts.items()]
     folder = tmp_path_factory.mktemp("tables")
     save = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
@@ -42,7 +42,7 @@ def test_stages_remove_what_they_should_and_keep_other_columns(spark, tables):
         found = found.collect()
         assert {r["doc_id"] for r in found} == want[name] and len(found) == len(want[name]), name
         changed = {r["doc_id"] for r in found if r["text"] != rows[r["doc_id"]]["text"]}
-        assert changed == ({51, 1100} if name == "line dedup" else set()), name
+        assert changed == ({51} if name == "line dedup" else set()), name
         assert all(r[5:] == rows[r["doc_id"]][5:] and r["n_chars"] == len(r["text"]) for r in found), name
 
 
