@@ -29,7 +29,9 @@ from squadlake.llm.text import settled, stored
 DISCOUNT = 0.75
 PRIOR = 3000.0  # occurrences that single words count for when a pair is scored
 CHARS_PER_TRIE = 8_000_000
-PAIR_BYTES = 5
+PART_BYTES = 8_000_000
+WORD_BYTES = 6
+PAIR_BYTES = 4  # some two unseen pairs in 10,000 are taken for others of their trie
 THIRD_BYTES = 3  # tells apart the followers of one pair only
 STEPS = 25  # of a quantised probability, to a power of ten
 COUNT_STEPS = 1000  # of a quantised count
@@ -144,6 +146,18 @@ def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[order], tokens, np.diff(begins) + 1
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones and so on; the higher ones compress to almost nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _joined(column: pd.Series, dtype: str) -> np.ndarray:
+    """The numbers behind the planes of all rows."""
+    size = np.dtype(dtype).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(dtype).ravel() for x in column]
+    return np.concatenate([np.zeros(0, dtype), *parts])
+
+
 def _cut(values: np.ndarray, n_bytes: int) -> np.ndarray:
     """The top bytes of hashes."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - n_bytes :]
@@ -151,7 +165,7 @@ def _cut(values: np.ndarray, n_bytes: int) -> np.ndarray:
 
 def _whole(data: bytes, n_bytes: int) -> np.ndarray:
     wide = np.zeros((len(data) // n_bytes, 8), np.uint8)
-    wide[:, :n_bytes] = np.frombuffer(data, np.uint8).reshape(len(wide), -1)
+    wide[:, :n_bytes] = np.frombuffer(data, np.uint8).reshape(len(wide), n_bytes)
     return wide.view("<u8").ravel()
 
 
@@ -165,7 +179,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Record
     """Parts of limited size with a name; a repeated task names the same parts alike."""
     number = 0
     for batch in batches:
-        for at, texts in batch_parts(batch.column("text")):
+        for at, texts in batch_parts(batch.column("text"), PART_BYTES):
             yield f"{TaskContext.get().partitionId()}-{number}", batch.slice(at, len(texts))
             number += 1
 
@@ -186,9 +200,8 @@ def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
                 pairs = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xD6E8FEB86659FD93)
             pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
             n_thirds = np.bincount(own.triple_pair, minlength=len(pairs)).astype("<u4")
-            by_word, by_pair = hashes, count(tokens, len(hashes), learned)
             groups = [
-                (parts, [by_word.astype("<u8"), by_pair]),
+                (parts, [_cut(hashes, WORD_BYTES), count(tokens, len(hashes), learned)]),
                 (own.pair_tries, [_cut(pairs, PAIR_BYTES), count(own.pair_of, len(pairs), learned), n_thirds]),
                 (own.pair_tries[own.triple_pair], [_cut(hashes[own.third], THIRD_BYTES), count(own.triple_of, len(own.third), learned[own.later])]),
             ]
@@ -196,7 +209,7 @@ def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
             columns = [pa.array([name] * len(used)), pa.array(used, pa.int32())]
             for tries, arrays in groups:
                 begins, ends = np.searchsorted(tries, used), np.searchsorted(tries, used, "right")
-                columns += [pa.array([x[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary()) for x in arrays]
+                columns += [pa.array([x[a:b].tobytes() if x.ndim > 1 else _planes(x[a:b]) for a, b in zip(begins, ends, strict=True)], pa.binary()) for x in arrays]
             yield pa.RecordBatch.from_arrays(columns, schema=_ASKED_ARROW)
 
     return docs.mapInArrow(ask, _ASKED)
@@ -221,11 +234,11 @@ class Trie:
 
     def __init__(self, asked: pd.DataFrame):
         pairs = _whole(b"".join(asked["pairs"]), PAIR_BYTES)
-        keys, counts = _summed(pairs, np.frombuffer(b"".join(asked["pair_counts"]), "<u4"))
+        keys, counts = _summed(pairs, _joined(asked["pair_counts"], "<u4"))
         self.pairs = CodedLevel(*pack(keys, 1 << (8 * PAIR_BYTES)))
         self.counts = np.rint(COUNT_STEPS * np.log10(counts)).astype("<u2") + np.uint16(1)
         # Triples were learned together with their pairs, so every learned one finds its pair here.
-        n_thirds, third_counts = (np.frombuffer(b"".join(asked[c]), "<u4") for c in ("n_thirds", "third_counts"))
+        n_thirds, third_counts = (_joined(asked[c], "<u4") for c in ("n_thirds", "third_counts"))
         above = np.repeat(np.searchsorted(keys, pairs), n_thirds)
         keys, times = _summed(self._behind(above, _whole(b"".join(asked["thirds"]), THIRD_BYTES)), third_counts)
         above = (keys >> np.uint64(8 * THIRD_BYTES)).astype(np.int64)
@@ -247,7 +260,7 @@ class Trie:
         followers = self.pointers.at(own + 1) - self.pointers.at(own)
         share = DISCOUNT * followers / 10 ** ((self.counts[own] - 1.0) / COUNT_STEPS)
         rest[known] = np.where(followers > 0, _steps(np.where(followers > 0, np.minimum(share, 1), 1)), 0)
-        above = np.repeat(pair, np.frombuffer(row.n_thirds, "<u4"))
+        above = np.repeat(pair, _joined([row.n_thirds], "<u4"))
         asked = np.flatnonzero(above >= 0)
         place = self.thirds.find(self._behind(above[asked], _whole(row.thirds, THIRD_BYTES)[asked]))
         found = np.full(len(above), MISSING, np.uint8)
@@ -260,16 +273,16 @@ _ANSWERS = "batch string, trie int, n_words long, n_tokens long, counts binary,
 
 def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """Learn from all rows that name a trie, then answer each. The first answer also has the trie's totals."""
-    words, word_counts = np.frombuffer(b"".join(asked["words"]), "<u8"), np.frombuffer(b"".join(asked["counts"]), "<u4")
+    words, word_counts = _whole(b"".join(asked["words"]), WORD_BYTES), _joined(asked["counts"], "<u4")
     known, totals = _summed(words, word_counts)
     trie, rows = Trie(asked), []
     for row in asked.itertuples():
-        wanted = np.frombuffer(row.words, "<u8")
+        wanted = _whole(row.words, WORD_BYTES)
         at = np.minimum(np.searchsorted(known, wanted), max(0, len(known) - 1))
         counts = np.where(known[at] == wanted, totals[at], 0) if len(known) else np.zeros(len(wanted), np.int64)
         first = not rows
         arrays = counts.astype("<i8"), *trie.answer(row)
-        rows.append((row.batch, row.trie, first * len(known), first * int(totals.sum()), *[x.tobytes() for x in arrays]))
+        rows.append((row.batch, row.trie, first * len(known), first * int(totals.sum()), *[_planes(x) for x in arrays]))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in _ANSWERS.split(", ")])
 
 
@@ -308,18 +321,18 @@ def score_texts(docs: DataFrame, chars_per_trie: int = CHARS_PER_TRIE) -> DataFr
             hashes, tokens, sizes = _encode(batch.column("text"), n_tries)
             parts = (hashes % np.uint64(n_tries)).astype("<i4")
             lists = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes.tolist()]
-            columns = [[name], *([x] for x in lists), [tokens.astype("<i4").tobytes()], [parts.tobytes()]]
+            columns = [[name], *([x] for x in lists), [_planes(tokens.astype("<i4"))], [_planes(parts)]]
             types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             names = ["batch", "doc_ids", "learned", "sizes", "tokens", "parts"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     def add_up(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         text, answers = texts.iloc[0], answers.sort_values("trie")
-        types = {"counts": "<i8", "pair_counts": "<u2", "rest": np.uint8, "found": np.uint8}
-        arrays = {c: np.frombuffer(b"".join(answers[c]), t) for c, t in types.items()}
-        tokens = np.frombuffer(text["tokens"], "<i4")
+        types = {"counts": "<i8", "pair_counts": "<u2", "rest": "u1", "found": "u1"}
+        arrays = {c: _joined(answers[c], t) for c, t in types.items()}
+        tokens, parts = (_joined([text[c]], "<i4") for c in ("tokens", "parts"))
         single = (arrays["counts"] + 1) / (n_tokens + n_words + 1)
-        chance = _chances(tokens, Sequences(tokens, np.frombuffer(text["parts"], "<i4"), n_tries), arrays, single)
+        chance = _chances(tokens, Sequences(tokens, parts, n_tries), arrays, single)
         first = np.concatenate([[0], np.cumsum(text["sizes"])[:-1]]).astype(np.int64)
         total = lambda x: np.add.reduceat(x, first)
         return pd.DataFrame(
