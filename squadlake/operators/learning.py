@@ -12,6 +12,8 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squadlake.session import store
+
 
 def _nearest(points: DataFrame, xs: Sequence[str], centers: list[list[float]]) -> Column:
     """Index of the nearest center by squared distance; ties go to the lower index."""
@@ -33,7 +35,7 @@ def kmeans_profiles(
     """Cluster points with Spark ML k-means, then run Lloyd steps until the centers are the exact
     means of their points (converged). Returns one row per cluster: cluster, n_rows, the center
     coordinates (``center_<x>``) and sse. Equal points are handled once, with their number as weight."""
-    slim = points.groupBy(*xs).agg(F.count("*").cast("double").alias("_w")).persist()
+    slim = store(points.groupBy(*xs).agg(F.count("*").cast("double").alias("_w")), "weighted-points")
     mean = lambda x: F.sum(F.col(x) * F.col("_w")) / F.sum("_w")
     assembled = VectorAssembler(inputCols=list(xs), outputCol="_features").transform(slim)
     model = KMeans(k=k, seed=seed, featuresCol="_features", weightCol="_w", maxIter=40, tol=1e-6).fit(assembled)

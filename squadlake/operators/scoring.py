@@ -1,9 +1,10 @@
 """Gold metrics: score, per-game rates, market tier and dense ranks.
 
 The global rank never sends the whole table through one task. Spark plans an unpartitioned window as
-``Exchange SinglePartition``, so :func:`global_dense_rank` instead ranks the *distinct* scores (a small
-set: scores are goal and assist sums), stores them and joins the ranks back. Spark then knows the size of
-the ranked side: it broadcasts a small one and leaves the large table in place.
+``Exchange SinglePartition``, so :func:`global_dense_rank` instead deals the *distinct* scores out in
+ranges, ranks each range by itself, adds how many scores the ranges before it hold, and joins the ranks
+back. The ranges are stored, so Spark knows their size: it broadcasts a small set of scores and leaves the
+large table in place.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.functions.metrics import market_tier, per_game, performance_score
-from squadlake.session import new_work_dir
+from squadlake.session import store
 
 # Gold columns, in order.
 GOLD_COLUMNS = (
@@ -53,16 +54,17 @@ def add_metrics(silver: DataFrame) -> DataFrame:
 def global_dense_rank(df: DataFrame, score: str = "performance_score", name: str = "performance_rank") -> DataFrame:
     """Dense rank of ``score`` over all rows, highest first, NULL scores last sharing one rank.
 
-    Ranks only the distinct scores (partial aggregation keeps that stage small), stores the ranks and
-    joins them back null-safely.
+    No task ranks more than one range of the distinct scores; only the sizes of the ranges meet in one.
     """
-    scores = df.select(F.col(score).alias("_score")).distinct()
-    ranked = scores.select(
-        "_score", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("_score"))).alias(name)
-    )
-    path = new_work_dir(df.sparkSession, "score-ranks")
-    ranked.write.parquet(path)
-    ranked = df.sparkSession.read.schema(ranked.schema).parquet(path)
+    highest_first = F.desc_nulls_last("_score")
+    scores = df.select(F.col(score).alias("_score")).distinct().repartitionByRange(highest_first)
+    scores = store(scores.withColumn("_range", F.spark_partition_id()), "score-ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = scores.groupBy("_range").agg(F.count("*").alias("_n"))
+    before = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(highest_first))
+    ranked = scores.withColumn("_place", place).join(before, "_range")
+    ranked = ranked.select("_score", (F.col("_before") + F.col("_place")).cast("int").alias(name))
     return df.join(ranked, df[score].eqNullSafe(ranked["_score"])).drop("_score")
 
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.times import parse_iso_utc
 from squadlake.operators.documents import ENVELOPE
-from squadlake.session import new_work_dir
+from squadlake.session import store
 
 
 def document_key(df: DataFrame) -> Column:
@@ -34,12 +35,13 @@ def squad_counts(squad: Column | str = "response.list.squad") -> tuple[Column, C
     return n_groups, n_members
 
 
-def describe_snapshots(snapshots: DataFrame) -> DataFrame:
+def describe_snapshots(snapshots: DataFrame, key: Column | None = None) -> DataFrame:
     """One row per raw document with ``doc_key``, team_id, ingested_at, ingested_ts, status,
-    n_groups and n_members; nested content is kept in ``response``."""
+    n_groups and n_members; nested content is kept in ``response``. ``key`` is what tells documents apart,
+    by default all their fields."""
     n_groups, n_members = squad_counts()
     return snapshots.select(
-        document_key(snapshots).alias("doc_key"),
+        (document_key(snapshots) if key is None else key).alias("doc_key"),
         F.col(f"{ENVELOPE}.team_id").alias("team_id"),
         F.col(f"{ENVELOPE}.ingested_at").alias("ingested_at"),
         parse_iso_utc(F.col(f"{ENVELOPE}.ingested_at")).alias("ingested_ts"),
@@ -83,15 +85,29 @@ def latest_per_team(described: DataFrame, keys: Sequence[str] = ("team_id",)) ->
     )
 
 
-def latest_documents(snapshots: DataFrame) -> DataFrame:
-    """The raw rows of each team's newest document, one copy each.
+def with_place(rows: DataFrame) -> DataFrame:
+    """Adds ``_place``, the file and row where each row is stored; rows that aren't read from files are stored first."""
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        rows = store(rows, "documents")
+    return rows.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+
+
+def newest_documents(snapshots: DataFrame, **keys: Column) -> DataFrame:
+    """The raw rows of each team's newest document, one copy each, with its ``ingested_ts``.
 
-    The per-team choice is a small table (one row per team). It is stored before the join, so that Spark
-    knows its size and leaves the documents where they are.
+    Named ``keys`` choose one document for each of their values, and are added as columns; they may use
+    the columns of :func:`describe_snapshots`. Documents are told apart by where they are stored, so their
+    content is neither compared nor moved: the choice, one small row for each team, is stored, and Spark
+    brings it to the documents.
     """
-    keyed = snapshots.withColumn("doc_key", document_key(snapshots))
-    spark, path = snapshots.sparkSession, new_work_dir(snapshots.sparkSession, "newest-documents")
-    latest_per_team(describe_snapshots(snapshots)).select("team_id", "doc_key").write.parquet(path)
-    chosen = spark.read.parquet(path)
-    rows = keyed.withColumn("team_id", F.col(f"{ENVELOPE}.team_id")).join(chosen, ["team_id", "doc_key"], "left_semi")
-    return rows.dropDuplicates(["team_id", "doc_key"]).drop("team_id")
+    placed = with_place(snapshots)
+    described = describe_snapshots(placed, key=F.col("_place")).withColumns(keys)
+    chosen = latest_per_team(described, ["team_id", *keys]).select(F.col("doc_key").alias("_place"), *keys, "ingested_ts")
+    return placed.join(store(chosen, "newest-documents"), "_place").drop("_place")
+
+
+def latest_documents(snapshots: DataFrame) -> DataFrame:
+    """The raw rows of each team's newest document, one copy each."""
+    return newest_documents(snapshots).select(snapshots.columns)

@@ -200,6 +200,27 @@ def fetch_latency_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.groupBy("team_id", "n_requests").agg(at(50), at(95), at(99)).select("team_id", "n_requests", "p50", "p95", "p99")
 
 
+def _medians(times: DataFrame, keys: list[str]) -> DataFrame:
+    """For each of ``keys`` the number of requests and the smallest time that half of them don't exceed."""
+    group = Window.partitionBy(*keys)
+    counts = times.groupBy(*keys, "elapsed_ms").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("through", F.sum("n").over(group.orderBy("elapsed_ms"))).withColumn("n_requests", F.sum("n").over(group))
+    return counts.where(F.col("through") * 2 >= F.col("n_requests")).groupBy(*keys, "n_requests").agg(F.min("elapsed_ms").alias("median_ms"))
+
+
+def fetch_slowdown_days(spark: SparkSession, tables_dir: str, factor: int = 3) -> DataFrame:
+    """Days on which a team's median response time was more than ``factor`` times its usual one.
+
+    Equal times of a team and day are counted first, so a busy team sends few rows.
+    """
+    log = read_table(spark, tables_dir, "fetch_log").select("request_id", "team_id", "requested_at", "elapsed_ms")
+    times = requests(log).where("elapsed_ms is not null")
+    times = times.groupBy("team_id", utc_date("requested_at").alias("day"), "elapsed_ms").agg(F.count("*").alias("n"))
+    usual = _medians(times, ["team_id"]).select("team_id", F.col("median_ms").alias("usual_ms"))
+    days = _medians(times, ["team_id", "day"]).join(usual, "team_id")
+    return days.where(F.col("median_ms") > factor * F.col("usual_ms")).select("team_id", "day", "n_requests", "median_ms", "usual_ms")
+
+
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Estimated response-time percentiles per outcome (rank error about 1/accuracy)."""
     reqs = classified(spark, tables_dir).filter(F.col("elapsed_ms").isNotNull())
@@ -256,3 +277,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY requested_at DE
 WHERE place = 1 AND (outcome IN ('timeout', 'connection_error')
                      OR outcome = 'http_error' AND (status_code = 429 OR status_code >= 500))
 """
+
+# Days on which a team's median response time was more than three times its usual one.
+FETCH_SLOWDOWN_DAYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM fetch_log), t AS (SELECT * FROM r WHERE elapsed_ms IS NOT NULL),
+u AS (SELECT team_id, quantile_disc(elapsed_ms, 0.5) AS usual_ms FROM t GROUP BY 1),
+d AS (SELECT team_id, requested_at::DATE AS day, count(*) AS n_requests, quantile_disc(elapsed_ms, 0.5) AS median_ms FROM t GROUP BY ALL)
+SELECT team_id, day, n_requests, median_ms, usual_ms FROM d JOIN u USING (team_id) WHERE median_ms > 3 * usual_ms
+"""

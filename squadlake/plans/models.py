@@ -12,7 +12,7 @@ from squadlake.operators.learning import assemble, index_labels, kmeans_profiles
 from squadlake.plans import defaults
 from squadlake.plans.layers import scored_rows, silver_from_snapshots
 from squadlake.operators.snapshots import latest_documents
-from squadlake.session import read_table
+from squadlake.session import read_table, store
 
 # The four playing groups a role model predicts (folded labels).
 ROLES = ("goalkeepers", "defenders", "midfielders", "forwards")
@@ -58,11 +58,12 @@ def transfer_value_model(spark: SparkSession, tables_dir: str, seed: int = 42) -
         F.col("transfer_value_eur").alias("actual"),
         F.log("transfer_value_eur").alias("log_value"),
     )
-    indexed, _ = index_labels(rows, "group_folded", "group_idx")
-    data = assemble(indexed, ["age", "goals", "assists", "appearances", "group_idx"]).persist()
+    indexed, groups = index_labels(rows, "group_folded", "group_idx")
+    data = store(assemble(indexed, ["age", "goals", "assists", "appearances", "group_idx"]), "value-model-rows")
     train = data.filter(~_is_test())
     model = RandomForestRegressor(
-        featuresCol="_features", labelCol="log_value", numTrees=80, maxDepth=6, minInstancesPerNode=5, seed=seed
+        featuresCol="_features", labelCol="log_value", numTrees=80, maxDepth=6, minInstancesPerNode=5,
+        maxBins=max(32, len(groups)), seed=seed
     ).fit(train)
     scored = model.transform(data.filter(_is_test()))
     return scored.select(
@@ -84,7 +85,7 @@ def player_role_classifier(spark: SparkSession, tables_dir: str, seed: int = 42)
         F.coalesce(F.col("age").cast("double"), F.lit(-1.0)).alias("age"),
     )
     indexed, labels = index_labels(rows, "actual", "_label")
-    data = assemble(indexed, ["gpg", "apg", "apps", "age"]).persist()
+    data = store(assemble(indexed, ["gpg", "apg", "apps", "age"]), "role-model-rows")
     model = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=60, maxDepth=8, seed=seed
     ).fit(data.filter(~_is_test()))

@@ -3,6 +3,7 @@
 from squadlake.plans.documents import DUPLICATE_LANDINGS_SQL
 from squadlake.plans.fetch import (
     FETCH_DAILY_HEALTH_SQL,
+    FETCH_SLOWDOWN_DAYS_SQL,
     RETRY_QUEUE_SQL,
     STALE_TEAMS_SQL,
     TEAM_FETCH_SUCCESS_SQL,
@@ -21,6 +22,7 @@ from squadlake.plans.snapshots import (
     REPEATED_MEMBER_IDS_SQL,
     TEAM_SQUAD_VALUE_SQL,
     TIER_DISTRIBUTION_SQL,
+    VALUE_GAIN_BY_LEAGUE_SQL,
 )
 
 ORACLES = {
@@ -44,5 +46,7 @@ ORACLES = {
     "rank_movement": RANK_MOVEMENT_SQL,
     "market_tier_history": MARKET_TIER_HISTORY_SQL,
     "dashboard_drilldown": DASHBOARD_DRILLDOWN_SQL,
+    "fetch_slowdown_days": FETCH_SLOWDOWN_DAYS_SQL,
+    "value_gain_by_league": VALUE_GAIN_BY_LEAGUE_SQL,
     "strict_daily_landing": STRICT_DAILY_LANDING_SQL,
 }

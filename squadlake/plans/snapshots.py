@@ -12,10 +12,17 @@ from squadlake.functions.times import parse_iso_utc, utc_date
 from squadlake.operators import flatten, scoring
 from squadlake.operators.documents import ENVELOPE
 from squadlake.operators.graph import connected_components
-from squadlake.operators.snapshots import describe_snapshots, document_key, latest_documents, latest_per_team, squad_counts
+from squadlake.operators.snapshots import (
+    describe_snapshots,
+    document_key,
+    latest_documents,
+    latest_per_team,
+    newest_documents,
+    squad_counts,
+)
 from squadlake.plans import defaults
 from squadlake.plans.layers import silver_from_snapshots
-from squadlake.session import ensure_checkpoint_dir, new_work_dir, read_table
+from squadlake.session import ensure_checkpoint_dir, read_table
 
 
 def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +47,8 @@ def ingestion_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_snapshot_per_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each team's newest squad document, whatever its arrival order, ignoring copies."""
-    return latest_per_team(describe_snapshots(_snapshots(spark, tables_dir))).select(
+    # Documents that tie in all of these columns look the same here, so no key has to tell them apart.
+    return latest_per_team(describe_snapshots(_snapshots(spark, tables_dir), key=F.lit(0))).select(
         "team_id", "ingested_ts", "status", "n_groups", "n_members"
     )
 
@@ -255,13 +263,7 @@ def team_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     The newest document of a month is chosen as for :func:`latest_snapshot_per_team`; only cleaned member
     rows count, and months without any are left out.
     """
-    snaps = _snapshots(spark, tables_dir)
-    described = describe_snapshots(snaps).withColumn("month", F.trunc(utc_date("ingested_ts"), "month"))
-    chosen = latest_per_team(described, ["team_id", "month"]).select("doc_key", "month", "ingested_ts")
-    path = new_work_dir(spark, "newest-documents")
-    chosen.write.parquet(path)
-    keyed = snaps.withColumn("doc_key", document_key(snaps)).join(spark.read.parquet(path), "doc_key")
-    documents = keyed.dropDuplicates(["doc_key"])
+    documents = newest_documents(_snapshots(spark, tables_dir), month=F.trunc(utc_date("ingested_ts"), "month"))
     members = flatten.unnest_members(flatten.with_envelope(documents), ["team_id", "month", "ingested_ts"])
     silver = flatten.to_silver(members, defaults.RUN_TIME, extra=["month", "ingested_ts"])
     return silver.groupBy("team_id", "month", "ingested_ts").agg(
@@ -269,6 +271,21 @@ def team_value_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("team_id", "month", "ingested_ts", "n_rows", "squad_value")
 
 
+def value_gain_by_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Squad value of each league in the first and last month of a season, July to June, and what it gained.
+
+    Only teams with a squad in both months count, so that both sums cover the same teams.
+    """
+    trend = team_value_trend(spark, tables_dir).where(F.month("month").isin(6, 7))
+    season = F.when(F.month("month") == 7, F.col("month")).otherwise(F.add_months("month", -11))
+    value_in = lambda month: F.max(F.when(F.month("month") == month, F.col("squad_value")))
+    per_team = trend.groupBy("team_id", season.alias("season")).agg(value_in(7).alias("first"), value_in(6).alias("last"))
+    teams = read_table(spark, tables_dir, "teams").select("team_id", "league")
+    return per_team.where("first is not null and last is not null").join(teams, "team_id").groupBy("season", "league").agg(
+        F.count("*").alias("n_teams"), F.sum("first").alias("first_value"), F.sum("last").alias("last_value")
+    ).withColumn("value_gain", F.col("last_value") - F.col("first_value"))
+
+
 def team_transfer_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Networks of teams connected through shared players, to any chain length."""
     ensure_checkpoint_dir(spark)
@@ -409,3 +426,30 @@ SELECT any_value(env.team_id) AS team_id, any_value(env.ingested_at) AS ingested
        coalesce(list_sort(list(DISTINCT type) FILTER (type IS NOT NULL)), []) AS groups
 FROM m WHERE player_id IS NOT NULL GROUP BY doc, player_id HAVING count(*) >= 2
 """
+
+# Squad value of each league in the first and last month of a season, over teams with a squad in both.
+VALUE_GAIN_BY_LEAGUE_SQL = r"""
+WITH d AS (
+  SELECT _ingestion_metadata.team_id AS team_id, response.list.squad AS squad, status,
+         CASE WHEN regexp_matches(_ingestion_metadata.ingested_at,
+                                  '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$')
+              THEN try_cast(replace(replace(_ingestion_metadata.ingested_at, 'Z', ''), '+00:00', '') AS TIMESTAMP)
+         END AS ts
+  FROM squad_snapshots),
+n AS (
+  SELECT *, date_trunc('month', ts)::DATE AS month, row_number() OVER (
+           PARTITION BY team_id, date_trunc('month', ts)
+           ORDER BY ts DESC, list_sum(list_transform(squad, lambda g: coalesce(len(g.members), 0))) DESC NULLS LAST,
+                    len(squad) DESC NULLS LAST, status ASC NULLS LAST) AS place
+  FROM d WHERE team_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT team_id, month, unnest(squad) AS g FROM n WHERE place = 1),
+m AS (SELECT team_id, month, unnest(g.members) AS m FROM g),
+v AS (
+  SELECT team_id, month, sum(coalesce(m.stats.transfer_value, 0.0)) AS squad_value FROM m
+  WHERE m.id BETWEEN -2147483648 AND 2147483647 AND m.name IS NOT NULL AND m.stats.goals >= 0 AND m.stats.appearances >= 0
+  GROUP BY ALL)
+SELECT a.month AS season, league, count(*) AS n_teams, sum(a.squad_value) AS first_value, sum(b.squad_value) AS last_value,
+       sum(b.squad_value) - sum(a.squad_value) AS value_gain
+FROM v AS a JOIN v AS b ON a.team_id = b.team_id AND month(a.month) = 7 AND b.month = a.month + INTERVAL 11 MONTH
+JOIN teams AS t ON t.team_id = a.team_id GROUP BY ALL
+"""

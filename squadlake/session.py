@@ -62,6 +62,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: its lineage is cut and Spark knows its size."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder for one run's stored output."""
     return f"{shared_root(spark)}/squadlake/{name}-{uuid.uuid4().hex[:12]}"

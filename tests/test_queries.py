@@ -61,6 +61,8 @@ def test_query_matches_expected_sql(spark, name, which):
         "rank_movement": history.rank_movement,
         "market_tier_history": history.market_tier_history,
         "dashboard_drilldown": snapshots.dashboard_drilldown,
+        "fetch_slowdown_days": fetch.fetch_slowdown_days,
+        "value_gain_by_league": snapshots.value_gain_by_league,
         "strict_daily_landing": landing.strict_daily_landing,
     }[name]
     ours = rows_of(query(spark, tables_dir).collect())
