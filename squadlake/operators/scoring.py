@@ -54,17 +54,16 @@ def add_metrics(silver: DataFrame) -> DataFrame:
 def global_dense_rank(df: DataFrame, score: str = "performance_score", name: str = "performance_rank") -> DataFrame:
     """Dense rank of ``score`` over all rows, highest first, NULL scores last sharing one rank.
 
-    No task ranks more than one range of the distinct scores; only the sizes of the ranges meet in one.
+    No task ranks more than one range of the distinct scores; only the sizes of the ranges meet on the driver.
     """
     highest_first = F.desc_nulls_last("_score")
     scores = df.select(F.col(score).alias("_score")).distinct().repartitionByRange(highest_first)
     scores = store(scores.withColumn("_range", F.spark_partition_id()), "score-ranges")
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = scores.groupBy("_range").agg(F.count("*").alias("_n"))
-    before = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # One small row for each range, of which there are as many as shuffle partitions at most.
+    sizes = dict(map(tuple, scores.groupBy("_range").count().collect()))
+    before = F.array(*[F.lit(sum(n for r, n in sizes.items() if r < i)) for i in range(max(sizes, default=0) + 1)])
     place = F.row_number().over(Window.partitionBy("_range").orderBy(highest_first))
-    ranked = scores.withColumn("_place", place).join(before, "_range")
-    ranked = ranked.select("_score", (F.col("_before") + F.col("_place")).cast("int").alias(name))
+    ranked = scores.select("_score", (F.get(before, F.col("_range")) + place).cast("int").alias(name))
     return df.join(ranked, df[score].eqNullSafe(ranked["_score"])).drop("_score")
 
 

@@ -1,14 +1,17 @@
 """The HTTP source with transports that need no network, and tables that follow their layers."""
 
+import http.client
 import io
 import urllib.error
 import urllib.request
+import uuid
+from types import SimpleNamespace
 
 import pytest
 
 from squadlake.operators.scoring import dense_rank_within
 from squadlake.plans import defaults, history, layers
-from squadlake.sources.http import fetch, urllib_transport
+from squadlake.sources.http import KeptConnection, fetch, urllib_transport
 from squadlake.sources.layers import register_table
 
 
@@ -111,3 +114,39 @@ def test_merging_the_same_players_again_changes_nothing(spark, odd_dir, tmp_path
     once.write.parquet(str(tmp_path / "current"))
     again = history.silver_upsert_latest(spark, odd_dir, str(tmp_path / "current"))
     assert once.count() == again.count() > 0 and once.exceptAll(again).count() == 0
+
+
+def test_one_session_for_all_requests_of_a_partition(spark):
+    def session():
+        own = uuid.uuid4().hex
+        return lambda *_: (200, None, own)
+
+    keys = spark.range(60).withColumnRenamed("id", "team")
+    answers = fetch(keys, "http://example.invalid", "team", "team", session=session, partitions=3).collect()
+    assert len(answers) == 60 and len({r["body"] for r in answers}) == 3
+
+
+def test_a_connection_is_kept_until_the_server_closes_it(monkeypatch):
+    opened = []
+
+    class Connection:
+        """A made-up server that closes each connection after three requests."""
+
+        def __init__(self, server, timeout):
+            opened.append(self)
+            self.paths = []
+
+        def request(self, method, path, headers):
+            if len(self.paths) == 3:
+                raise http.client.RemoteDisconnected("closed")
+            self.paths.append(path)
+
+        def getresponse(self):
+            return SimpleNamespace(status=404 if "team=2" in self.paths[-1] else 200, read=self.paths[-1].encode)
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    send = KeptConnection()
+    answers = [send("http://example.invalid/squads?v=2", {"team": str(i)}, {}, 15, None) for i in range(5)]
+    assert answers == [(404 if i == 2 else 200, None, f"/squads?v=2&team={i}") for i in range(5)]
+    assert [len(c.paths) for c in opened] == [3, 2]
