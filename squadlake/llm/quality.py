@@ -125,16 +125,19 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         return pa.array(rows, pa.binary())
 
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", features("text").alias("features"))
-    rows = rows.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).orderBy("doc_id", "quality").collect()
+    rows = rows.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).orderBy(F.desc("quality"), "doc_id").collect()
     good = np.array([r["quality"] == 1 for r in rows], dtype=bool)
     if good.all() or not good.any():
         return QualityModel(np.zeros(N_FEATURES), 5.0 if good.all() else -5.0)
     x = np.frombuffer(b"".join(r["features"] for r in rows), "<f2").reshape(len(rows), N_FEATURES).astype(np.float32)
     del rows
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 0.3
+    # In place and without copies: the matrix is the largest thing on the driver.
+    mean = x.mean(axis=0)
     x -= mean
+    scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(0.3)
     x /= scale
-    weights = fit_pairs(x[good], x[~good])
+    n_good = int(good.sum())  # they come first
+    weights = fit_pairs(x[:n_good], x[n_good:])
     threshold = float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint"))
     slopes = (weights / scale).astype(float)
     return QualityModel(slopes, -threshold - float(mean @ slopes))
