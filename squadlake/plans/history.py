@@ -17,7 +17,7 @@ from squadlake.session import new_work_dir, read_table
 from squadlake.sources.layers import read_layer, write_layer
 
 
-def _timed_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+def timed_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows with their document's ingestion text and parsed time; rows without a team or a
     parsable time are left out."""
     snaps = read_table(spark, tables_dir, "squad_snapshots")
@@ -53,7 +53,7 @@ def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_stat_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's statistics per team and document time, with the change in goals since the
     previous time. Late-arriving documents are placed by time."""
-    per_time = _timed_silver(spark, tables_dir).groupBy("team_id", "player_id", "ingested_ts").agg(
+    per_time = timed_silver(spark, tables_dir).groupBy("team_id", "player_id", "ingested_ts").agg(
         F.max("goals").alias("goals"), F.max("assists").alias("assists"), F.max("appearances").alias("appearances")
     )
     prev = with_previous(per_time, ["team_id", "player_id"], "ingested_ts", ["goals"])
@@ -74,7 +74,7 @@ def market_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     Of several values at one time the highest counts. Documents without the player end no period.
     """
     tier = market_tier(F.max("transfer_value_eur")).alias("market_tier")
-    per_time = _timed_silver(spark, tables_dir).groupBy("team_id", "player_id", "ingested_ts").agg(tier)
+    per_time = timed_silver(spark, tables_dir).groupBy("team_id", "player_id", "ingested_ts").agg(tier)
     before = with_previous(per_time, ["team_id", "player_id"], "ingested_ts", ["market_tier"])
     changes = before.where(~F.col("market_tier").eqNullSafe(F.col("prev_market_tier")))
     # Windows hold only the changes of one player.
@@ -95,7 +95,7 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     lag over its distinct times; 'joined' and 'left' are anti joins between consecutive rosters.
     """
     path = new_work_dir(spark, "rosters")
-    write_layer(_timed_silver(spark, tables_dir).select("team_id", "ingested_ts", "player_id").distinct(), path)
+    write_layer(timed_silver(spark, tables_dir).select("team_id", "ingested_ts", "player_id").distinct(), path)
     roster = read_layer(spark, path)
     times = roster.select("team_id", "ingested_ts").distinct()
     steps = with_previous(times, ["team_id"], "ingested_ts", []).filter(F.col("prev_ingested_ts").isNotNull())
@@ -172,7 +172,7 @@ def upsert_current(spark: SparkSession, stored_path: str | None, batch: DataFram
 def silver_upsert_latest(spark: SparkSession, tables_dir: str, stored_path: str | None = None) -> DataFrame:
     """Current player table per team: the documents' Silver rows merged into the table at ``stored_path``
     (none: an empty one). The result is a new stored version; merging the same rows again changes nothing."""
-    return upsert_current(spark, stored_path, _timed_silver(spark, tables_dir), new_work_dir(spark, "current_players"))
+    return upsert_current(spark, stored_path, timed_silver(spark, tables_dir), new_work_dir(spark, "current_players"))
 
 
 # DuckDB SQL stating expected results (raw tables as views under their names); the tests compare with it.

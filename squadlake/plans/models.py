@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from squadlake.operators import scoring
 from squadlake.operators.learning import assemble, index_labels, kmeans_profiles
 from squadlake.plans import defaults
+from squadlake.plans.history import timed_silver
 from squadlake.plans.layers import scored_rows, silver_from_snapshots
 from squadlake.operators.snapshots import latest_documents
 from squadlake.session import read_table, store
@@ -17,6 +20,9 @@ from squadlake.session import read_table, store
 # The four playing groups a role model predicts (folded labels).
 ROLES = ("goalkeepers", "defenders", "midfielders", "forwards")
 
+# Market values up to here are known to the forecast; later ones judge it.
+FORECAST_FROM = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
+
 
 def _is_test(player_id: str = "player_id") -> F.Column:
     """Held-out rule: players whose id is divisible by 5 form the test set."""
@@ -92,3 +98,31 @@ def player_role_classifier(spark: SparkSession, tables_dir: str, seed: int = 42)
     scored = model.transform(data.filter(_is_test()))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select("team_id", "player_id", "actual", names[F.col("prediction").cast("int")].alias("predicted"))
+
+
+def value_forecast(spark: SparkSession, tables_dir: str, cutoff: _dt.datetime = FORECAST_FROM) -> DataFrame:
+    """Each player's market value at the latest known time, forecast from the values before ``cutoff``.
+
+    A player's value is taken to go on growing or falling at its own steady rate: the slope of a straight line
+    through the logarithms of its earlier values, carried on from the last of them. Repeated documents count once.
+    """
+    values = timed_silver(spark, tables_dir).where("transfer_value_eur > 0").groupBy("team_id", "player_id", "ingested_ts").agg(
+        F.max("transfer_value_eur").alias("value")
+    )
+    known = F.col("ingested_ts") < F.lit(cutoff)
+    days = lambda at: (F.unix_micros(at) - F.unix_micros(F.lit(cutoff))) / 86_400_000_000
+    courses = values.groupBy("team_id", "player_id").agg(
+        F.max(F.when(known, F.struct("ingested_ts", "value"))).alias("last"),
+        F.max(F.when(~known, F.struct("ingested_ts", "value"))).alias("target"),
+        # NULL for a single value, which then stays as it is.
+        F.regr_slope(F.when(known, F.log("value")), F.when(known, days("ingested_ts"))).alias("rate"),
+    )
+    ahead = days("target.ingested_ts") - days("last.ingested_ts")
+    return courses.where("last is not null and target is not null").select(
+        "team_id",
+        "player_id",
+        F.col("last.value").alias("last_value"),
+        F.col("target.ingested_ts").alias("target_ts"),
+        F.col("target.value").alias("actual"),
+        (F.col("last.value") * F.exp(F.coalesce("rate", F.lit(0.0)) * ahead)).alias("predicted"),
+    )

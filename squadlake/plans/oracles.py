@@ -1,6 +1,7 @@
 """Index of the DuckDB SQL kept beside each query that states its expected result, by query name."""
 
 from squadlake.plans.documents import DUPLICATE_LANDINGS_SQL
+from squadlake.plans.erasure import REMAINING_PLAYERS_SQL
 from squadlake.plans.fetch import (
     FETCH_DAILY_HEALTH_SQL,
     FETCH_SLOWDOWN_DAYS_SQL,
@@ -24,6 +25,7 @@ from squadlake.plans.snapshots import (
     TIER_DISTRIBUTION_SQL,
     VALUE_GAIN_BY_LEAGUE_SQL,
 )
+from squadlake.plans.star import DASHBOARD_STAR_SCHEMA_SQL
 
 ORACLES = {
     "ingestion_time_parse": INGESTION_TIME_PARSE_SQL,
@@ -48,5 +50,7 @@ ORACLES = {
     "dashboard_drilldown": DASHBOARD_DRILLDOWN_SQL,
     "fetch_slowdown_days": FETCH_SLOWDOWN_DAYS_SQL,
     "value_gain_by_league": VALUE_GAIN_BY_LEAGUE_SQL,
+    "dashboard_star_schema": DASHBOARD_STAR_SCHEMA_SQL,
+    "erase_former_players": REMAINING_PLAYERS_SQL,
     "strict_daily_landing": STRICT_DAILY_LANDING_SQL,
 }
