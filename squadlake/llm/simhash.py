@@ -1,14 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints, searched with BK-trees.
 
 Fingerprints within ``radius`` bits of each other agree fully in at least two of ``radius + 2`` parts of
-their bits. They are dealt out by every pair of parts; each such bucket becomes a BK-tree, whose children
-are keyed by their distance to the parent, and a search follows only edges within the radius. Buckets
-above ``TREE_SIZE`` are split into several trees, and every tree is searched with every part of its
-bucket. Only links to one fingerprint of each connected set leave a task.
+their bits. They are dealt out by the first bits of every pair of parts, as many as leave some
+``TREE_SIZE`` fingerprints in a bucket. Each bucket becomes a BK-tree, whose children are keyed by their
+distance to the parent, and a search follows only edges within the radius. Buckets above ``MAX_TREE_SIZE``
+are split into several trees, and every tree is searched with every part of its bucket. Only links to one
+fingerprint of each connected set leave a task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -26,8 +28,9 @@ from squadlake.operators.graph import link_components
 SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
-TREE_SIZE = 20_000
-LEAF_SIZE = 48
+TREE_SIZE = 500
+MAX_TREE_SIZE = 20_000
+LEAF_SIZE = 24
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -114,21 +117,32 @@ def _links(tree: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarra
     return values[moved], values[labels[moved]]
 
 
-def near_links(prints: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
+def bucket_masks(n_prints: int, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> list[int]:
+    """The bits that name a fingerprint's buckets: the first of every two of ``radius + 2`` parts.
+
+    Buckets hold some ``tree_size`` of ``n_prints`` evenly spread fingerprints, or more once all bits are in use.
+    """
+    n_parts = radius + 2
+    starts = [round(64 * i / n_parts) for i in range(n_parts + 1)]
+    n_bits = max(0, round(math.log2(max(1, n_prints) / tree_size)))
+    part = lambda i, n: ((1 << min(n, starts[i + 1] - starts[i])) - 1) << starts[i]
+    return [part(a, n_bits - n_bits // 2) | part(b, n_bits // 2) for a, b in combinations(range(n_parts), 2)][: None if n_bits else 1]
+
+
+def near_links(
+    prints: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE, max_tree_size: int = MAX_TREE_SIZE
+) -> DataFrame:
     """Links (a, b) that connect all distinct values of ``fingerprint`` within ``radius`` bits, directly
     or through others. At most one link for each value and bucket; values without a neighbour have none.
     """
-    n_parts = radius + 2
-    ends = [round(64 * i / n_parts) for i in range(n_parts + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(ends, ends[1:], strict=False)]
-    pairs = [a | b for a, b in combinations(masks, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
+    masks = bucket_masks(prints.count(), radius, tree_size)
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = prints.select(
         "fingerprint",
         F.explode(F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])).alias("bucket"),
     )
     sizes = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sizes = sizes.withColumn("n_trees", F.ceil(F.col("size") / tree_size))
+    sizes = sizes.withColumn("n_trees", F.ceil(F.col("size") / max_tree_size))
     members = (
         keyed.join(sizes, "bucket")
         .groupBy("bucket", "n_trees", F.pmod(F.xxhash64("fingerprint"), F.col("n_trees")).alias("tree"))

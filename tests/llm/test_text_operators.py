@@ -206,10 +206,33 @@ def test_split_buckets_lose_no_link(spark):
     df = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
     from squadlake.operators.graph import link_components
 
-    def components(tree_size):
-        return sorted(link_components(simhash.near_links(df, 3, tree_size)).collect())
+    def components(*sizes):
+        return sorted(link_components(simhash.near_links(df, 3, *sizes)).collect())
 
-    assert components(7) == components(10_000)
+    assert components(7, 10_000) == components(10_000, 7) == components(10_000, 10_000) == components(7, 7)
+
+
+def test_links_are_found_through_tree_edges():
+    rng = random.Random(8)
+    far = [rng.getrandbits(64) for _ in range(simhash.TREE_SIZE)]
+    near = [v ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for v in far[::5]]
+    values = np.array(sorted({*far, *near}), np.uint64)
+    tree = simhash.BKTree(values)
+    assert len(tree.values) == 1 and any(child.children for child in tree.children.values())
+    for distance, child in tree.children.items():
+        assert (np.bitwise_count(values[child.at] ^ tree.values[0]) == distance).all()
+    found = [pair for q, v in tree.search(values, 3) for pair in zip(q.tolist(), v.tolist(), strict=True)]
+    want = np.argwhere(np.bitwise_count(values[:, None] ^ values[None]) <= 3).tolist()
+    assert sorted(map(list, found)) == want and len(want) > len(values) + 100
+
+
+def test_buckets_keep_their_size():
+    for n_prints in (0, 400, 10**5, 10**8):
+        masks = simhash.bucket_masks(n_prints, 3, 500)
+        assert len(masks) == (10 if n_prints > 1000 else 1)
+        assert all(n_prints <= 800 * 2 ** mask.bit_count() for mask in masks)
+    # With all bits in use, masks are every two of the five parts, each whole.
+    assert {mask.bit_count() for mask in simhash.bucket_masks(10**15)} <= {24, 25, 26}
 
 
 def test_repeated_runs_of_lines(docs, rows):
