@@ -3,7 +3,8 @@
 A file holds token numbers of equal width, one document after another, each closed by an end-of-document
 number. Blocks of a file are searched for that number independently. Each block then needs the place of
 the last end before it, which a running maximum over the blocks gives, and the number of ends before it,
-a running sum; so documents that span blocks are counted whole.
+a running sum; so documents that span blocks are counted whole. These run over one small row for each
+block; the ends themselves stay where they were stored.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from squadlake.llm.text import stored
+
 BLOCK_TOKENS = 1 << 22
 
 
@@ -50,13 +53,16 @@ def count_tokens(spark: SparkSession, folder: str, end_token: int, dtype: str =
 
     found = pa.schema([("path", pa.string()), ("first", pa.int64()), ("ends", pa.list_(pa.int64()))])
     ends = blocks.repartition("path", "begin").mapInArrow(scan, "path string, first long, ends array<long>").where(F.size("ends") > 0)
+    ends = stored(ends, "document-ends")
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    placed = ends.select(
+    blocks = ends.select("path", "first", F.element_at("ends", -1).alias("last"), F.size("ends").alias("n"))
+    before = blocks.select(
         "path",
-        "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(earlier), F.lit(-1)).alias("last_end"),
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("n_before"),
+        "first",
+        F.coalesce(F.max("last").over(earlier), F.lit(-1)).alias("last_end"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
     )
+    placed = ends.join(before, ["path", "first"])
     lengths = F.transform("ends", lambda end, i: end - 1 - F.when(i == 0, F.col("last_end")).otherwise(F.get("ends", i - 1)))
     return placed.select("path", "n_before", F.posexplode(lengths)).select(
         "path", (F.col("n_before") + F.col("pos")).alias("index"), F.col("col").alias("n_tokens")
