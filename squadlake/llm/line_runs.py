@@ -38,7 +38,9 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     mark = F.struct(F.xxhash64("l.line"), F.hash("l.line"), F.length("l.line")).alias("mark")
     rows = stored(rows.select("doc", "i", "l.at", count_words(F.col("l.line")).alias("words"), mark), "lines")
     classes = rows.groupBy("mark").agg(F.min(F.struct("doc", "i")).alias("rank"), F.count("*").alias("n"))
-    return stored(rows.join(classes.where("n > 1").drop("n"), "mark").drop("mark"), "repeated-lines")
+    # Both sides of the join come straight from storage, so that Spark can split the rows of a very common line.
+    classes = stored(classes.where("n > 1").drop("n"), "line-classes")
+    return stored(rows.join(classes, "mark").drop("mark"), "repeated-lines")
 
 
 def _runs(lines: DataFrame, min_words: int) -> DataFrame:
