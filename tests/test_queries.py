@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from squadlake.plans import documents, fetch, history, landing, layers, snapshots
+from squadlake.plans import documents, erasure, fetch, history, landing, layers, snapshots, star
 from squadlake.plans.oracles import ORACLES
 
 TABLES = ("teams", "squad_snapshots", "landed_files", "fetch_log")
@@ -64,6 +64,8 @@ def test_query_matches_expected_sql(spark, name, which):
         "fetch_slowdown_days": fetch.fetch_slowdown_days,
         "value_gain_by_league": snapshots.value_gain_by_league,
         "strict_daily_landing": landing.strict_daily_landing,
+        "dashboard_star_schema": star.dashboard_star_schema,
+        "erase_former_players": erasure.erase_former_players,
     }[name]
     ours = rows_of(query(spark, tables_dir).collect())
     theirs = rows_of(duck(tables_dir).execute(ORACLES[name]).fetchall())
@@ -117,7 +119,7 @@ def test_validate_and_stats_cover_every_file(spark, which):
 
 
 def test_roster_changes_brute_force(spark, small_dir):
-    timed = history._timed_silver(spark, small_dir).select("team_id", "ingested_ts", "player_id").distinct().collect()
+    timed = history.timed_silver(spark, small_dir).select("team_id", "ingested_ts", "player_id").distinct().collect()
     rosters = {}
     for r in timed:
         rosters.setdefault(r.team_id, {}).setdefault(r.ingested_ts, set()).add(r.player_id)
