@@ -65,7 +65,10 @@ def land_complete_days(
     landed = requests(dated.join(complete, F.col("day").eqNullSafe(F.col("complete_day")), "left_semi"))
     documents = stamp_documents(landed, source, run_time(at)).select("day", F.col("document").alias("value"))
     documents.write.partitionBy("day").text(f"{root}/landing")
-    counted = spark.read.schema("value string, day date").text(f"{root}/landing").groupBy(F.col("day").alias("landed_day")).agg(F.count("*").alias("n"))
+    # Days are read from the files' paths: without a complete day there are no folders to find the column in.
+    folder = F.regexp_extract("_metadata.file_path", r".*/day=([^/]*)/[^/]*$", 1)
+    written = spark.read.option("recursiveFileLookup", True).text(f"{root}/landing")
+    counted = written.groupBy(F.try_to_date(folder).alias("landed_day")).agg(F.count("*").alias("n"))
     return days.join(counted, F.col("day").eqNullSafe(F.col("landed_day")), "left").select(
         "day",
         "n_requests",

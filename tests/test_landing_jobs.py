@@ -37,6 +37,14 @@ def test_strict_landing_writes_complete_days_only(spark, tmp_path):
     assert not (tmp_path / "b" / "landing").exists()
 
 
+def test_no_complete_day_lands_nothing(spark, tmp_path):
+    # Made-up requests, one failed on each day.
+    rows = [(n, 7, dt.datetime(2026, 1, n, 1, tzinfo=dt.timezone.utc), 503, None, "down") for n in (1, 2)]
+    log = spark.createDataFrame(rows, "request_id long, team_id long, requested_at timestamp, status_code int, error string, body string")
+    found = landing.land_complete_days(log, f"{tmp_path}/a", "test", defaults.RUN_TIME).collect()
+    assert {(r.day.day, *r[1:]) for r in found} == {(n, 1, False, 0, n, "http_error") for n in (1, 2)}
+
+
 def test_refresh_from_fetches_matches_landed_documents(spark, odd_dir):
     gold = landing.refresh_from_fetches(spark, odd_dir)
     assert gold.columns == layers.GOLD_COLUMNS
