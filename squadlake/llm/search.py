@@ -189,7 +189,7 @@ class SearchIndex:
     """
 
     def __init__(self, docs: DataFrame):
-        self.shards = stored(docs.select("doc_id", "text").mapInArrow(_index, _SHARD), "search-index")
+        self.shards = stored(docs.select("doc_id", "text").mapInArrow(_index, _SHARD), "search-index", group_rows=1)
         length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
         sums = self.shards.agg(F.sum(F.size(F.filter("lengths", lambda n: n > 0))), F.sum(length)).first()
         self.n_docs, self.n_terms = sums[0] or 0, sums[1] or 0
@@ -209,7 +209,7 @@ class SearchIndex:
             part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
             queries = Queries([r["item_id"] for r in part], [r["text"] for r in part])
             queries.weigh(self.n_docs, _held_by(self.shards, queries))
-            weighted = stored(_weighted(self.shards, queries, self.n_docs, self.n_terms), "weighted-lists")
+            weighted = stored(_weighted(self.shards, queries, self.n_docs, self.n_terms), "weighted-lists", group_rows=1)
             best = Window.partitionBy("query").orderBy(F.desc("score"), F.col("doc_id").asc_nulls_last())
             ranked = _search(weighted, queries, top).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             names = items.sparkSession.createDataFrame(list(enumerate(queries.items)), "query int, item_id long")

@@ -28,10 +28,15 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back, which cuts its lineage."""
+def stored(df: DataFrame, name: str, group_rows: int | None = None) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder and read it back, which cuts its lineage.
+
+    Spark holds a whole row group in memory to write or read it. ``group_rows`` limits them for rows of
+    several megabytes, of which a group has 100 or more otherwise.
+    """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    limits = {"parquet.block.row.count.limit": group_rows} if group_rows else {}
+    df.write.options(**limits).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

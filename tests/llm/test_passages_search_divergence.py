@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from test_text_operators import SCHEMA, made_up_docs
 
@@ -111,3 +112,13 @@ def test_divergence_matches_brute_force(spark, docs, rows):
 
 def test_passages_of_an_empty_table(docs):
     assert passages.remove_passages(docs.limit(0)).count() == 0
+
+
+def test_shards_are_stored_apart(spark):
+    docs = spark.range(8).selectExpr("id doc_id", "concat('word ', id) text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        files = search.SearchIndex(docs).shards.inputFiles()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [pq.ParquetFile(name.removeprefix("file:")).metadata.num_row_groups for name in files] == [8]
