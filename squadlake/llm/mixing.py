@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType
@@ -193,55 +193,48 @@ class SourceMix:
             .withColumn("start", F.col("base") + F.col("through") - F.col("size"))
         )
 
-    def _blocks(self) -> tuple[Column, Column]:
+    def _passages(self) -> DataFrame:
+        """The mix as drawn: every slot with the passages (start, doc_id, text) that its block is made of.
+
+        ``start`` is the document's place in its source, which tells repeated ids apart.
+        """
+        rows = self._docs.withColumn("mark", F.xxhash64("doc_id", "text"))
         first = F.floor(F.col("start") / self.block_words)
-        return first, F.floor((F.col("start") + F.col("size") - 1) / self.block_words)
+        pieces = self._placed(rows).select(
+            "source_no", "start", "doc_id", first.alias("first"), F.posexplode(_cut(self.block_words)("text", "start"))
+        )
+        packed = pieces.groupBy("source_no", (F.col("first") + F.col("pos")).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("start", "doc_id", F.col("col").alias("text")))).alias("parts")
+        )
+        return self.slots.join(packed, ["source_no", "block"])
 
     def documents(self) -> DataFrame:
         """One row for each document: doc_id, size, source_size, target (of its source) and taken.
 
-        ``taken`` counts the words that the mix takes from it, repeats included.
+        ``taken`` counts the words of the document in the mixed texts, repeats included.
         """
-        first, last = self._blocks()
-        times = self.slots.groupBy("source_no", "block").agg(F.count("*").alias("times"))
-        words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * self.block_words) - F.greatest(
-            "start", F.col("block") * self.block_words
-        )
-        key = ["doc_id", "size", "source_no", "start"]
-        taken = (
-            self._placed(self.sizes)
-            .select(*key, F.explode(F.sequence(first, last)).alias("block"))
-            .join(times, ["source_no", "block"], "left")
-            .groupBy(*key)
-            .agg(F.sum(words * F.coalesce("times", F.lit(0))).alias("taken"))
-            .join(F.broadcast(self.sources), "source_no")
-        )
-        columns = ["doc_id", "size", "source_size", "target", "taken"]
+        mixed = self._passages().select("source_no", F.explode("parts").alias("part"))
+        taken = mixed.groupBy("source_no", F.col("part.start").alias("start")).agg(F.sum(count_words(F.col("part.text"))).alias("taken"))
+        rows = self._placed(self.sizes).select("doc_id", "size", "source_no", "start", "source_size", "target")
+        rows = rows.join(taken, ["source_no", "start"], "left")
+        columns = ["doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")]
         empty = self._with_source(self.sizes.where("size = 0")).withColumn("taken", F.lit(0).cast("long"))
-        return taken.select(columns).unionByName(empty.select(columns))
+        return rows.select(columns).unionByName(empty.select(columns))
 
     def blocks(self) -> DataFrame:
         """The mixed corpus: shard, slot, source, block, doc_ids and text of every slot.
 
         Texts keep their characters. ``doc_ids`` lists the documents that a block is cut from.
         """
-        first, _ = self._blocks()
-        rows = self._docs.withColumn("mark", F.xxhash64("doc_id", "text"))
-        pieces = self._placed(rows).select(
-            "source_no", "start", "doc_id", first.alias("first"), F.posexplode(_cut(self.block_words)("text", "start"))
-        )
-        packed = (
-            pieces.groupBy("source_no", (F.col("first") + F.col("pos")).alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", F.col("col").alias("text")))).alias("parts"))
+        return (
+            self._passages()
+            .join(F.broadcast(self.sources), "source_no")
             .select(
-                "source_no",
+                "shard",
+                "slot",
+                "source",
                 "block",
                 F.col("parts.doc_id").alias("doc_ids"),
                 F.array_join("parts.text", "\n").alias("text"),
             )
         )
-        return (
-            self.slots.join(packed, ["source_no", "block"])
-            .join(F.broadcast(self.sources), "source_no")
-            .select("shard", "slot", "source", "block", "doc_ids", "text")
-        )

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from squadlake.llm import decontamination, host_rules, line_runs, quality, repeats, simhash
+from squadlake.llm import decontamination, host_rules, line_runs, mixing, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix, draw_counts, permuted, share_targets
 from squadlake.llm.ngram_trie import DISCOUNT, PRIOR, CodedLevel, pack, score_texts
 
@@ -102,6 +102,14 @@ def test_mix_takes_near_its_targets(docs, rows):
     assert len({(b["shard"], b["slot"]) for b in blocks}) == len(blocks)
 
 
+def test_words_are_counted_in_the_mixed_texts(docs, monkeypatch):
+    cut = mixing._cut
+    monkeypatch.setattr(mixing, "_cut", lambda n: lambda *columns: F.transform(cut(n)(*columns), lambda part: F.lit("one")))
+    mix = SourceMix(docs, (3.0, 1.0, 2.0), 1.5, block_words=16, shard_slots=200)
+    n_parts = mix.blocks().agg(F.sum(F.size("doc_ids"))).first()[0]
+    assert mix.documents().agg(F.sum("taken")).first()[0] == n_parts > 0
+
+
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(2)
     for n, top in ((0, 5), (1, 1 << 64), (1, 2), (1000, 1 << 64), (1000, 1001), (50, 1 << 20)):
