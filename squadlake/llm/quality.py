@@ -3,8 +3,8 @@
 A Bradley-Terry model says how likely one document is preferred to another: the logistic function of
 the difference between their scores. A score is linear in the features of a text: its words, pairs of
 successive words and strings of three bytes within words, hashed to a fixed number of buckets. The weights
-come from logistic loss on feature differences of (good, bad) pairs. Documents are then accepted above a
-quantile of the scores.
+come from logistic loss on feature differences of (good, bad) pairs, learned in parts. Documents are then
+accepted above a quantile of the scores.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ from pyspark.sql.functions import arrow_udf
 from squadlake.llm.arrow_text import arrow_words, batch_parts
 from squadlake.llm.strings import mixed, word_hashes
 
-MAX_LABELLED = 20_000
+PART_ROWS = 10_000  # labelled documents that one task learns from
+LEAST_OF_KIND = 100  # good and bad documents that a part should have at least
+RANK_ACCURACY = 100_000  # ranks of scores are exact up to about so many documents, and to their 1/100,000 above
+PART_BYTES = 3_000_000
 N_PAIRS = 100_000
 ACCEPT_FROM = 0.3
 BUCKETS = 1024
@@ -75,17 +78,21 @@ class QualityModel:
     weights: np.ndarray
     base: float
 
-    def score(self, text: Column | str) -> Column:
-        """Score of a text from 0 to 1. It is ``ACCEPT_FROM`` at the threshold; higher means better."""
-        base = self.base + float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)))
+    def total(self, text: Column | str) -> Column:
+        """The score of a text before it is mapped to 0 to 1: 0 at the threshold."""
+        weights, base = self.weights, self.base
 
         @arrow_udf("double")
         def of(texts: pa.Array) -> pa.Array:
-            total = base + np.array([row @ self.weights for _, part in batch_parts(texts) for row in WordFeatures(part).rows()])
-            return pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            return pa.array([base + float(row @ weights) for _, part in batch_parts(texts, PART_BYTES) for row in WordFeatures(part).rows()], pa.float64())
 
         return of(text)
 
+    def score(self, text: Column | str) -> Column:
+        """Score of a text from 0 to 1. It is ``ACCEPT_FROM`` at the threshold; higher means better."""
+        total = self.total(text) + float(np.log(ACCEPT_FROM / (1 - ACCEPT_FROM)))
+        return 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
+
 
 def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty: float = 1e-3, seed: int = 3) -> np.ndarray:
     """Weights that make good rows win against bad ones: accelerated gradient descent on logistic loss of differences."""
@@ -106,41 +113,61 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
-
-    At most ``max_labelled`` labelled ids are used, chosen by their hash. Rows without an id, text or
-    label are left out; an id with different labels counts once for each, one with different texts once.
-    The threshold is the score quantile given by the share of bad documents. With labels of one kind only
-    there are no pairs, and every document is accepted (or, if all are bad, rejected).
+def _fit_part(rows: pa.Table) -> pa.Table:
+    """Weights learned from one part of the labelled rows (doc_id, quality, features), which holds good and bad ones."""
+    rows = rows.select(["doc_id", "quality", "features"]).sort_by([("quality", "descending"), ("doc_id", "ascending"), ("features", "ascending")])
+    ids, quality = (rows.column(c).to_numpy() for c in ("doc_id", "quality"))
+    first = np.ones(len(ids), bool)
+    first[1:] = (ids[1:] != ids[:-1]) | (quality[1:] != quality[:-1])
+    n_good = int((quality[first] == 1).sum())  # they come first
+    x = np.frombuffer(b"".join(rows.column("features").filter(pa.array(first)).to_pylist()), "<f2").reshape(-1, N_FEATURES).astype(np.float32)
+    slopes = np.zeros(N_FEATURES)
+    if 0 < n_good < len(x):
+        x -= x.mean(axis=0)
+        scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(0.3)
+        x /= scale
+        slopes = (fit_pairs(x[:n_good], x[n_good:]) / scale).astype(float)
+    n_pairs = n_good * (len(x) - n_good)
+    return pa.table({"n_pairs": pa.array([n_pairs], pa.int64()), "slopes": pa.array([slopes], pa.list_(pa.float64()))})
+
+
+def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> QualityModel:
+    """Learn from all ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
+
+    The labelled documents are dealt by the hash of their ids to parts of about ``part_rows``. Each part learns
+    weights from its pairs, and the model has their mean, weighted by pairs. Of a rare kind, documents go to
+    several parts, so that every part has pairs.
+
+    Rows without an id, text or label are left out; an id with different labels counts once for each, one with
+    different texts once. The threshold is the score quantile given by the share of bad documents. With labels
+    of one kind only there are no pairs, and every document is accepted (or, if all are bad, rejected).
     """
     labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     texts = docs.where("text is not null").select("doc_id", "text")
-    chosen = texts.select("doc_id").distinct().join(labels, "doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
+    sizes = dict(map(tuple, labels.join(texts.select("doc_id").distinct(), "doc_id").groupBy("quality").count().collect()))
+    n_good, n_bad = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_good or not n_bad:
+        return QualityModel(np.zeros(N_FEATURES), -5.0 if n_bad else 5.0)
 
     @arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        rows = [row.astype("<f2").tobytes() for _, part in batch_parts(texts) for row in WordFeatures(part).rows()]
+        rows = [row.astype("<f2").tobytes() for _, part in batch_parts(texts, PART_BYTES) for row in WordFeatures(part).rows()]
         return pa.array(rows, pa.binary())
 
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", features("text").alias("features"))
-    rows = rows.groupBy("doc_id", "quality").agg(F.min("features").alias("features")).orderBy(F.desc("quality"), "doc_id").collect()
-    good = np.array([r["quality"] == 1 for r in rows], dtype=bool)
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(N_FEATURES), 5.0 if good.all() else -5.0)
-    x = np.frombuffer(b"".join(r["features"] for r in rows), "<f2").reshape(len(rows), N_FEATURES).astype(np.float32)
-    del rows
-    # In place and without copies: the matrix is the largest thing on the driver.
-    mean = x.mean(axis=0)
-    x -= mean
-    scale = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(0.3)
-    x /= scale
-    n_good = int(good.sum())  # they come first
-    weights = fit_pairs(x[:n_good], x[n_good:])
-    threshold = float(np.quantile(x @ weights, 1 - good.mean(), method="midpoint"))
-    slopes = (weights / scale).astype(float)
-    return QualityModel(slopes, -threshold - float(mean @ slopes))
+    n_parts = -(-(n_good + n_bad) // part_rows)
+    copies = {kind: min(n_parts, -(-LEAST_OF_KIND * n_parts // n)) for kind, n in ((1, n_good), (0, n_bad))}
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 1, copies[1] - 1).otherwise(copies[0] - 1)))
+    labelled = texts.join(labels, "doc_id")
+    rows = labelled.select("doc_id", "quality", features("text").alias("features")).select("*", copy.alias("copy"))
+    part = F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(n_parts))
+    fitted = rows.groupBy(part.alias("part")).applyInArrow(_fit_part, "n_pairs long, slopes array<double>").where("n_pairs > 0").collect()
+    slopes = np.average([r["slopes"] for r in fitted], axis=0, weights=[r["n_pairs"] for r in fitted])
+
+    # The middle between the last score that is to be rejected and the first that is to be accepted.
+    scores = labelled.select("doc_id", "quality", QualityModel(slopes, 0.0).total("text").alias("score"))
+    scores = scores.groupBy("doc_id", "quality").agg(F.min("score").alias("score"))
+    ranks = [(n_bad - 0.5) / (n_good + n_bad), (n_bad + 0.5) / (n_good + n_bad)]
+    return QualityModel(slopes, -float(np.mean(scores.agg(F.percentile_approx("score", ranks, RANK_ACCURACY)).first()[0])))
 
 
 def classify(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -273,6 +273,15 @@ def test_quality_classifier_on_held_out_rows(spark):
     assert len(found) == len(rows) and all(0 <= r["score"] <= 1 for r in found)
 
 
+def test_quality_is_learned_from_all_labels_in_parts(spark):
+    # Good texts have one of 40 words each; bad ones are rare.
+    text = lambda i: " ".join(["bad" if i % 20 == 0 else f"good{i % 40}"] * (3 + i % 5))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(800)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 > 0)) for i in range(800)], "doc_id long, quality int")
+    found = quality.classify(docs, quality.train(docs, labels, part_rows=100)).collect()
+    assert all(r["accepted"] == (r["doc_id"] % 20 > 0) for r in found)
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(8)
     words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
