@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squadlake.plans import backfill, defaults, fetch, landing, layers
+from squadlake.streaming import jobs
 
 
 def test_compaction_keeps_every_file(spark, odd_dir):
@@ -84,3 +85,17 @@ def test_backfill_replaces_chosen_days_only(spark, odd_dir):
     rebuilt = F.coalesce(F.col("day").between(first, last), F.lit(False)).alias("rebuilt")
     times = {(r.rebuilt, r.n) for r in daily.select(rebuilt, "processed_at").groupBy("rebuilt").agg(F.countDistinct("processed_at").alias("n")).collect()}
     assert times == {(False, 1), (True, 1)} and daily.select("processed_at").distinct().count() == 2
+
+
+def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for n in range(60):
+        (tmp_path / "landing" / f"{n}.json").write_text('{"status": "ok"}')
+    context = spark.sparkContext
+    context.setJobGroup("before", "")
+    context.parallelize([1], 1).count()
+    first = context.statusTracker().getJobInfo(context.statusTracker().getJobIdsForGroup("before")[0]).stageIds[0]
+    places = [f"{tmp_path}/{name}" for name in ("landing", "raw", "rejects", "checkpoint")]
+    assert jobs.ingest_landing(spark, *places, files_per_batch=60).count() == 60
+    stages = [context.statusTracker().getStageInfo(first + n) for n in range(1, 100)]
+    assert max(s.numTasks for s in stages if s) < 60
