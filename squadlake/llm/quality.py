@@ -131,6 +131,11 @@ def _fit_part(rows: pa.Table) -> pa.Table:
     return pa.table({"n_pairs": pa.array([n_pairs], pa.int64()), "slopes": pa.array([slopes], pa.list_(pa.float64()))})
 
 
+def _labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``texts`` with their labels. Labels grow with the texts, so they are never sent whole to every task."""
+    return texts.join(labels.hint("merge"), "doc_id")
+
+
 def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> QualityModel:
     """Learn from all ``labels`` (doc_id, quality 0 or 1) of ``docs`` (doc_id, text).
 
@@ -157,14 +162,14 @@ def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> Qua
     n_parts = -(-(n_good + n_bad) // part_rows)
     copies = {kind: min(n_parts, -(-LEAST_OF_KIND * n_parts // n)) for kind, n in ((1, n_good), (0, n_bad))}
     copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 1, copies[1] - 1).otherwise(copies[0] - 1)))
-    labelled = texts.join(labels, "doc_id")
-    rows = labelled.select("doc_id", "quality", features("text").alias("features")).select("*", copy.alias("copy"))
+    rows = _labelled(texts, labels).select("doc_id", "quality", features("text").alias("features")).select("*", copy.alias("copy"))
     part = F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(n_parts))
     fitted = rows.groupBy(part.alias("part")).applyInArrow(_fit_part, "n_pairs long, slopes array<double>").where("n_pairs > 0").collect()
     slopes = np.average([r["slopes"] for r in fitted], axis=0, weights=[r["n_pairs"] for r in fitted])
 
     # The middle between the last score that is to be rejected and the first that is to be accepted.
-    scores = labelled.select("doc_id", "quality", QualityModel(slopes, 0.0).total("text").alias("score"))
+    # Texts are scored where they are read, as their scores are cheaper to exchange.
+    scores = texts.select("doc_id", QualityModel(slopes, 0.0).total("text").alias("score")).join(labels, "doc_id")
     scores = scores.groupBy("doc_id", "quality").agg(F.min("score").alias("score"))
     ranks = [(n_bad - 0.5) / (n_good + n_bad), (n_bad + 0.5) / (n_good + n_bad)]
     return QualityModel(slopes, -float(np.mean(scores.agg(F.percentile_approx("score", ranks, RANK_ACCURACY)).first()[0])))

@@ -282,6 +282,12 @@ def test_quality_is_learned_from_all_labels_in_parts(spark):
     assert all(r["accepted"] == (r["doc_id"] % 20 > 0) for r in found)
 
 
+def test_few_labels_are_joined_as_many_are(spark, capsys):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    quality._labelled(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int")).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(8)
     words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
