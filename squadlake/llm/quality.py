@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -25,6 +26,7 @@ PART_ROWS = 10_000  # labelled documents that one task learns from
 LEAST_OF_KIND = 100  # good and bad documents that a part should have at least
 RANK_ACCURACY = 100_000  # ranks of scores are exact up to about so many documents, and to their 1/100,000 above
 PART_BYTES = 3_000_000
+BLOCK_ROWS = 500  # rows of features that are converted at once
 N_PAIRS = 100_000
 ACCEPT_FROM = 0.3
 BUCKETS = 1024
@@ -94,6 +96,11 @@ class QualityModel:
         return 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
 
 
+def _weighted_sum(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``weights @ rows`` in double precision, in blocks: at once, numpy would copy all rows as doubles."""
+    return sum(weights[i : i + BLOCK_ROWS] @ rows[i : i + BLOCK_ROWS] for i in range(0, len(rows), BLOCK_ROWS))
+
+
 def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty: float = 1e-3, seed: int = 3) -> np.ndarray:
     """Weights that make good rows win against bad ones: accelerated gradient descent on logistic loss of differences."""
     rng = np.random.default_rng(seed)
@@ -107,7 +114,7 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty
     weights = ahead = np.zeros(good.shape[1], good.dtype)
     for i in range(300):
         lost = 1 / (1 + np.exp(np.clip((good @ ahead)[a] - (bad @ ahead)[b], -30, 30)))
-        slope = penalty * ahead - (np.bincount(a, lost, len(good)) @ good - np.bincount(b, lost, len(bad)) @ bad) / n_pairs
+        slope = penalty * ahead - (_weighted_sum(np.bincount(a, lost, len(good)), good) - _weighted_sum(np.bincount(b, lost, len(bad)), bad)) / n_pairs
         before, weights = weights, (ahead - step * slope).astype(good.dtype)
         ahead = weights + i / (i + 3) * (weights - before)
     return weights
@@ -115,12 +122,16 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int = N_PAIRS, penalty
 
 def _fit_part(rows: pa.Table) -> pa.Table:
     """Weights learned from one part of the labelled rows (doc_id, quality, features), which holds good and bad ones."""
-    rows = rows.select(["doc_id", "quality", "features"]).sort_by([("quality", "descending"), ("doc_id", "ascending"), ("features", "ascending")])
-    ids, quality = (rows.column(c).to_numpy() for c in ("doc_id", "quality"))
+    order = pc.sort_indices(rows, [("quality", "descending"), ("doc_id", "ascending"), ("features", "ascending")]).to_numpy()
+    ids, quality = (rows.column(c).to_numpy()[order] for c in ("doc_id", "quality"))
     first = np.ones(len(ids), bool)
     first[1:] = (ids[1:] != ids[:-1]) | (quality[1:] != quality[:-1])
     n_good = int((quality[first] == 1).sum())  # they come first
-    x = np.frombuffer(b"".join(rows.column("features").filter(pa.array(first)).to_pylist()), "<f2").reshape(-1, N_FEATURES).astype(np.float32)
+    order = order[first]
+    x = np.empty((len(order), N_FEATURES), np.float32)
+    for i in range(0, len(order), BLOCK_ROWS):
+        block = rows.column("features").take(pa.array(order[i : i + BLOCK_ROWS])).to_pylist()
+        x[i : i + BLOCK_ROWS] = np.frombuffer(b"".join(block), "<f2").reshape(-1, N_FEATURES)
     slopes = np.zeros(N_FEATURES)
     if 0 < n_good < len(x):
         x -= x.mean(axis=0)

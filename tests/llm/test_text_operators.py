@@ -288,6 +288,18 @@ def test_few_labels_are_joined_as_many_are(spark, capsys):
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+def test_quality_learning_holds_features_once():
+    rng = np.random.default_rng(1)
+    features = rng.random((4000, quality.N_FEATURES)).astype("<f2")
+    rows = pa.table({"doc_id": range(4000), "quality": [i % 2 for i in range(4000)], "features": [row.tobytes() for row in features]})
+    tracemalloc.start()
+    fitted = quality._fit_part(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert fitted.column("n_pairs").to_pylist() == [4_000_000]
+    assert peak < 1.8 * features.size * 4
+
+
 def test_changed_benchmark_passages_are_found(spark):
     rng = random.Random(8)
     words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
