@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.functions import arrow_udf, pandas_udf
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from squadlake.llm.text import WORD, count_words, stored
+from squadlake.llm.text import SPACE_CHARS, count_words, stored
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 20
 DOCS_PER_RUN = 10_000
+_IS_SPACE = np.isin(np.arange(256), list(SPACE_CHARS.encode()))
 
 
 def share_targets(sizes: list[int], weights: list[float], share: float, max_epochs: float = 2.0) -> list[float]:
@@ -94,20 +96,26 @@ def _block_of(draw: pd.Series, n_blocks: pd.Series, key: pd.Series) -> pd.Series
 
 
 def _cut(block_words: int):
-    """Column function that cuts a text where the blocks of its source begin; no character is lost."""
+    """Column function that cuts a text where the blocks of its source begin; no character is lost.
 
-    @pandas_udf(ArrayType(StringType()))
-    def cut(text: pd.Series, start: pd.Series) -> pd.Series:
-        import re
-
-        word = re.compile(WORD)
-
-        def pieces(value: str, at: int) -> list[str]:
-            begins = [m.start() for m in word.finditer(value)]
-            cuts = [0, *begins[block_words - at % block_words :: block_words], len(value)]
-            return [value[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+    The pieces share the bytes of the texts, which are neither copied nor decoded.
+    """
 
-        return pd.Series([pieces(v, a) for v, a in zip(text, start, strict=True)])
+    @arrow_udf("array<string>")
+    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+        if not len(texts):
+            return pa.array([], pa.list_(pa.string()))
+        texts = texts.cast(pa.string())
+        _, offsets, data = texts.buffers()
+        ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        of_bytes, firsts = np.frombuffer(data or b"", np.uint8), []
+        for a, b, start in zip(ends, ends[1:], starts.to_numpy(), strict=False):
+            gap = np.concatenate([[True], _IS_SPACE[of_bytes[a:b]]])
+            words = np.flatnonzero(gap[:-1] & ~gap[1:])
+            firsts.append(a + np.concatenate([[0], words[block_words - start % block_words :: block_words]]))
+        bounds = np.concatenate([*firsts, ends[-1:]]).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)]).astype(np.int32), pieces)
 
     return cut
 

@@ -102,6 +102,17 @@ def test_mix_takes_near_its_targets(docs, rows):
     assert len({(b["shard"], b["slot"]) for b in blocks}) == len(blocks)
 
 
+def test_texts_are_cut_into_blocks_without_copies(spark):
+    texts = ["", " a\tb  c\u00a0d é\x0b\x1cf g ", "one", "é " * 40, "  "]
+    starts = [3, 4, 15, 2, 7]
+    column = pa.array(["left out", *texts])[1:]
+    pieces = mixing._cut(4).func(column, pa.array(starts))
+    for text, start, found in zip(texts, starts, pieces.to_pylist(), strict=True):
+        places = [m.start() for i, m in enumerate(WORD.finditer(text)) if i and (start + i) % 4 == 0]
+        assert found == [text[a:b] for a, b in zip([0, *places], [*places, None], strict=True)]
+    assert pieces.flatten().buffers()[2].address == column.buffers()[2].address
+
+
 def test_words_are_counted_in_the_mixed_texts(docs, monkeypatch):
     cut = mixing._cut
     monkeypatch.setattr(mixing, "_cut", lambda n: lambda *columns: F.transform(cut(n)(*columns), lambda part: F.lit("one")))
