@@ -28,6 +28,12 @@ WHOLE = 0  # stands for terms of any length
 _SCALE = 10**9
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct whole numbers in order. Sorting takes a fraction of the time of ``np.unique``, which hashes them."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def _term_counts(docs: DataFrame) -> DataFrame:
     """Counts of each part of the documents: for every language and prefix the documents that hold it (level:
     its number of bytes), and for every source and whole term also the occurrences (level ``WHOLE``)."""
@@ -50,7 +56,7 @@ def _term_counts(docs: DataFrame) -> DataFrame:
                     else:
                         prefixes = pc.binary_slice(whole, 0, level).dictionary_encode()
                         names = prefixes.dictionary
-                        of_doc, of_term = np.divmod(np.unique(doc * len(names) + prefixes.indices.to_numpy(zero_copy_only=False)[term]), max(1, len(names)))
+                        of_doc, of_term = np.divmod(_distinct(doc * len(names) + prefixes.indices.to_numpy(zero_copy_only=False)[term]), max(1, len(names)))
                         n = np.zeros(len(of_doc), np.int64)
                     group = lang[of_doc] * n_sources + (source[of_doc] if level == WHOLE else 0)
                     keys, place, n_docs = np.unique(group * len(names) + of_term, return_inverse=True, return_counts=True)
@@ -66,12 +72,17 @@ def _term_counts(docs: DataFrame) -> DataFrame:
 
 
 def frequent_terms(counts: DataFrame, min_documents: int) -> DataFrame:
-    """Terms (lang, term) that at least ``min_documents`` documents of the language hold."""
+    """Terms (lang, term) that at least ``min_documents`` documents of the language hold.
+
+    Whole terms are most of the rows; they are looked up by hash, so that they needn't be sorted.
+    """
     kept = None
     for level in (*PREFIX_BYTES, WHOLE):
         rows = counts.where(F.col("level") == level).select("lang", "term", "n_docs")
         if kept is not None:
-            rows = rows.withColumn("prefix", F.substring("term", 1, shorter)).join(kept.withColumnRenamed("term", "prefix"), ["lang", "prefix"], "left_semi")
+            kept = kept.withColumnRenamed("term", "prefix")
+            rows = rows.withColumn("prefix", F.substring("term", 1, shorter))
+            rows = rows.join(kept.hint("shuffle_hash") if level == WHOLE else kept, ["lang", "prefix"], "left_semi")
         rows = rows.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs")).where(F.col("n_docs") >= min_documents)
         kept, shorter = stored(rows.drop("n_docs"), "frequent-prefixes"), level
     return kept
@@ -147,7 +158,7 @@ def compare_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_ter
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
     counts = stored(_term_counts(docs), "term-counts")
     terms = frequent_terms(counts, min_documents)
-    kept = counts.where(F.col("level") == WHOLE).join(terms, ["lang", "term"], "left_semi")
+    kept = counts.where(F.col("level") == WHOLE).join(terms.hint("shuffle_hash"), ["lang", "term"], "left_semi")
     kept = stored(kept.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "kept-terms")
     groups = stored(_numbered_sources(docs, kept, terms), "source-sizes")
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")

@@ -122,3 +122,8 @@ def test_shards_are_stored_apart(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert [pq.ParquetFile(name.removeprefix("file:")).metadata.num_row_groups for name in files] == [8]
+
+
+def test_distinct_numbers_come_in_order():
+    for values in ([], [5], [3, 1, 3, 2, 1], [1 << 62, 0, 1 << 62]):
+        assert divergence._distinct(np.array(values, np.int64)).tolist() == sorted(set(values))
