@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from squadlake.llm.arrow_text import arrow_words, batch_parts
@@ -25,7 +26,7 @@ from squadlake.llm.strings import mixed, word_hashes
 PART_ROWS = 10_000  # labelled documents that one task learns from
 LEAST_OF_KIND = 100  # good and bad documents that a part should have at least
 RANK_ACCURACY = 100_000  # ranks of scores are exact up to about so many documents, and to their 1/100,000 above
-PART_BYTES = 3_000_000
+PART_BYTES = 1_000_000  # of texts whose words are looked at together; workers keep what memory that takes
 BLOCK_ROWS = 500  # rows of features that are converted at once
 N_PAIRS = 100_000
 ACCEPT_FROM = 0.3
@@ -73,6 +74,15 @@ class WordFeatures:
             yield np.concatenate([np.sqrt(counts / (n + SHORT)), [np.log1p(b - a) / 10, 1 / n, 1 - len(np.unique(own)) / n]])
 
 
+def packed_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the features of their last column, a text, in its place: as bytes in half precision, a few rows at a time."""
+    for batch in batches:
+        for at, part in batch_parts(batch.column(batch.num_columns - 1), PART_BYTES):
+            packed = pa.array([row.astype("<f2").tobytes() for row in WordFeatures(part).rows()], pa.binary())
+            kept = [column.slice(at, len(part)) for column in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays([*kept, packed], [*batch.schema.names[:-1], "features"])
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of a Bradley-Terry score, and the score of texts without words relative to the threshold."""
@@ -165,15 +175,12 @@ def train(docs: DataFrame, labels: DataFrame, part_rows: int = PART_ROWS) -> Qua
     if not n_good or not n_bad:
         return QualityModel(np.zeros(N_FEATURES), -5.0 if n_bad else 5.0)
 
-    @arrow_udf("binary")
-    def features(texts: pa.Array) -> pa.Array:
-        rows = [row.astype("<f2").tobytes() for _, part in batch_parts(texts, PART_BYTES) for row in WordFeatures(part).rows()]
-        return pa.array(rows, pa.binary())
-
     n_parts = -(-(n_good + n_bad) // part_rows)
     copies = {kind: min(n_parts, -(-LEAST_OF_KIND * n_parts // n)) for kind, n in ((1, n_good), (0, n_bad))}
     copy = F.explode(F.sequence(F.lit(0), F.when(F.col("quality") == 1, copies[1] - 1).otherwise(copies[0] - 1)))
-    rows = _labelled(texts, labels).select("doc_id", "quality", features("text").alias("features")).select("*", copy.alias("copy"))
+    rows = _labelled(texts, labels).select("doc_id", "quality", "text")
+    packed = T.StructType([*rows.schema.fields[:2], T.StructField("features", T.BinaryType())])
+    rows = rows.mapInArrow(packed_features, packed).select("*", copy.alias("copy"))
     part = F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(n_parts))
     fitted = rows.groupBy(part.alias("part")).applyInArrow(_fit_part, "n_pairs long, slopes array<double>").where("n_pairs > 0").collect()
     slopes = np.average([r["slopes"] for r in fitted], axis=0, weights=[r["n_pairs"] for r in fitted])

@@ -299,6 +299,17 @@ def test_few_labels_are_joined_as_many_are(spark, capsys):
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+def test_quality_features_are_packed_a_few_rows_at_a_time():
+    texts = [" ".join(f"w{i * 7 + j}" for j in range(3000)) for i in range(400)] + ["", None]
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(402), "text": texts})
+    packed = list(quality.packed_features(iter([rows])))
+    assert max(part.num_rows for part in packed) < 100
+    assert [i for part in packed for i in part.column("doc_id").to_pylist()] == list(range(402))
+    features = [row for part in packed for row in part.column("features").to_pylist()]
+    for i in (7, 399, 401):
+        assert features[i] == next(quality.packed_features(iter([rows.slice(i, 1)]))).column("features")[0].as_py()
+
+
 def test_quality_learning_holds_features_once():
     rng = np.random.default_rng(1)
     features = rng.random((4000, quality.N_FEATURES)).astype("<f2")
