@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.arrow_text import arrow_words, batch_parts
+from squadlake.llm.arrow_text import PART_BYTES, arrow_words, batch_parts
 from squadlake.llm.strings import WordStrings, mixed
 from squadlake.llm.text import stored
 
@@ -34,6 +34,7 @@ MASKS = ("1101111", "11100010011", "1010000101011")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 BLOCK_CHARS = 32_000_000
+LEAST_PART_BYTES = 1_000_000  # of texts that are searched together; workers keep what memory that takes
 REACH = 25  # words in which a mask fits, however their allowed changes are spread
 
 _OFFSETS = [np.flatnonzero(np.array(list(mask)) == "1") for mask in MASKS]
@@ -104,6 +105,10 @@ class SeedIndex:
             places.append(starts[order])
         return cls(np.array(items, dtype=object), vocabulary, ids, begins, keys, places)
 
+    def parts(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+        """``texts`` in small parts, larger ones for a large vocabulary, as each part has to prepare it for look-ups."""
+        return batch_parts(texts, min(PART_BYTES, max(LEAST_PART_BYTES, self.vocabulary.nbytes)))
+
     def hits(self, ids: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in the texts and in the benchmark with an equal masked window."""
         known, found = ids >= 0, []
@@ -202,7 +207,7 @@ def find_overlaps(
         def search(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("doc_id")
-                for at, texts in batch_parts(batch.column("text")):
+                for at, texts in index.parts(batch.column("text")):
                     rows = [(ids[at + t].as_py(), *rest) for t, *rest in index.overlaps(texts, min_words, min_equal)]
                     columns = zip(*rows, strict=True) if rows else [[]] * 6
                     types = [pa.int64(), pa.int64(), *[pa.int32()] * 4]
@@ -222,11 +227,11 @@ def without_overlaps(
 
         def keep(batches: Iterator[pa.RecordBatch], index: SeedIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                clean = np.ones(batch.num_rows, bool)
-                for at, texts in batch_parts(batch.column("text")):
+                for at, texts in index.parts(batch.column("text")):
+                    clean = np.ones(len(texts), bool)
                     for t, *_ in index.overlaps(texts, min_words, min_equal):
-                        clean[at + t] = False
-                yield batch.filter(pa.array(clean))
+                        clean[t] = False
+                    yield batch.slice(at, len(texts)).filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)
         docs = stored(docs, "without-overlaps") if more else docs

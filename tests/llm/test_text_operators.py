@@ -448,3 +448,14 @@ def test_bad_hosts_are_rejected_and_small_ones_are_not(spark):
     rows = [(f"h{i % 30}", False) for i in range(3000)] + [("bad", i % 10 > 0) for i in range(500)] + [("small", True), (None, False)]
     found = {r["host"]: r["host_failed"] for r in host_rules.host_verdicts(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
     assert found.pop("bad") and not any(v for k, v in found.items() if k != "small")
+
+
+def test_benchmark_is_searched_in_small_parts_of_a_batch(spark):
+    quote = " ".join(f"quoted{i}" for i in range(20))
+    texts = [" ".join(f"w{i}x{j}" for j in range(700)) + (f" {quote}" if i % 50 == 49 else "") for i in range(600)]
+    parts = list(decontamination.SeedIndex.build([1], [quote]).parts(pa.array(texts)))
+    assert max(sum(map(len, part.to_pylist())) for _, part in parts) <= 1_000_000
+    assert [text for _, part in parts for text in part.to_pylist()] == texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = decontamination.without_overlaps(docs, spark.createDataFrame([(1, quote)], "item_id long, text string"))
+    assert [r["doc_id"] for r in kept.select("doc_id").collect()] == [i for i in range(600) if i % 50 != 49]
