@@ -29,7 +29,7 @@ from squadlake.llm.text import settled, stored
 DISCOUNT = 0.75
 PRIOR = 3000.0  # occurrences that single words count for when a pair is scored
 CHARS_PER_TRIE = 8_000_000
-PART_BYTES = 8_000_000
+PART_BYTES = 4_000_000  # of texts that are looked at together; workers keep what memory that takes
 WORD_BYTES = 6
 PAIR_BYTES = 4  # some two unseen pairs in 10,000 are taken for others of their trie
 THIRD_BYTES = 3  # tells apart the followers of one pair only
@@ -113,6 +113,25 @@ def _pairs(tokens: np.ndarray, n_words: int) -> np.ndarray:
     return context * n_words + tokens
 
 
+def _distinct(values: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` below ``top``, in order, and which of them each value is.
+
+    Each value is sorted with its place behind it, which takes less time and memory than sorting places.
+    """
+    shift = len(values).bit_length()
+    if (int(top) << shift).bit_length() > 63:
+        return np.unique(values, return_inverse=True)
+    values = values << shift
+    values += np.arange(len(values))
+    values.sort()
+    places = values & ((1 << shift) - 1)
+    values >>= shift
+    first = np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]
+    which = np.empty(len(values), np.int32)
+    which[places] = np.cumsum(first, dtype=np.int32) - np.int32(1)
+    return values[first], which
+
+
 class Sequences:
     """The distinct words, pairs and triples of a batch, in the order in which the tries get them.
 
@@ -122,24 +141,30 @@ class Sequences:
 
     def __init__(self, tokens: np.ndarray, parts: np.ndarray, n_tries: int):
         n_words = len(parts)
-        pairs, self.pair_of = np.unique(_pairs(tokens, n_words), return_inverse=True)
+        pairs, pair_of = _distinct(_pairs(tokens, n_words), n_words**2)
         tries = np.add(*(parts[x].astype(np.int64) for x in np.divmod(pairs, n_words))) % n_tries
         order = np.argsort(tries, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.pair_of, self.pairs, self.pair_tries = place[self.pair_of], pairs[order], tries[order]
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.pair_of, self.pairs, self.pair_tries = place[pair_of], pairs[order], tries[order]
         self.later = np.flatnonzero(tokens[:-1] != tokens[-1]) + 1
-        triples, self.triple_of = np.unique(self.pair_of[self.later - 1] * n_words + tokens[self.later], return_inverse=True)
+        triples = self.pair_of[self.later - 1].astype(np.int64) * n_words + tokens[self.later]
+        triples, self.triple_of = _distinct(triples, len(pairs) * n_words)
         self.triple_pair, self.third = np.divmod(triples, n_words)
 
 
+def _parts(hashes: np.ndarray, n_tries: int) -> np.ndarray:
+    """The part of each word. The lowest bit of a hash is always set: with it, pairs would fill every other trie only."""
+    return ((hashes >> np.uint64(1)) % np.uint64(n_tries)).astype(np.int32)
+
+
 def _encode(texts: pa.Array, n_tries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words, in the order of their tries; each token's word; tokens of each text."""
     words, begins = arrow_words(texts)
     coded = words.dictionary_encode()
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
     hashes = np.append(hashes, np.uint64(END_HASH))
-    order = np.argsort(hashes % np.uint64(n_tries), kind="stable")
+    order = np.argsort(_parts(hashes, n_tries), kind="stable")
     place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order), dtype=np.int32)
     tokens = np.insert(place[:-1][coded.indices.to_numpy(zero_copy_only=False)], begins[1:], place[-1])
@@ -191,7 +216,7 @@ def _asked(docs: DataFrame, n_tries: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _batches(batches):
             hashes, tokens, sizes = _encode(batch.column("text"), n_tries)
-            parts = (hashes % np.uint64(n_tries)).astype(np.int32)
+            parts = _parts(hashes, n_tries)
             own = Sequences(tokens, parts, n_tries)
             learned = np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
             count = lambda of, n, learned: np.bincount(of, learned, n).astype("<u4")
@@ -319,9 +344,9 @@ def score_texts(docs: DataFrame, chars_per_trie: int = CHARS_PER_TRIE) -> DataFr
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in _batches(batches):
             hashes, tokens, sizes = _encode(batch.column("text"), n_tries)
-            parts = (hashes % np.uint64(n_tries)).astype("<i4")
+            parts = _parts(hashes, n_tries)
             lists = [batch.column("doc_id").to_pylist(), batch.column("learned").to_pylist(), sizes.tolist()]
-            columns = [[name], *([x] for x in lists), [_planes(tokens.astype("<i4"))], [_planes(parts)]]
+            columns = [[name], *([x] for x in lists), [_planes(tokens.astype("<i4"))], [_planes(parts.astype("<i4"))]]
             types = [pa.string(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             names = ["batch", "doc_ids", "learned", "sizes", "tokens", "parts"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from squadlake.llm import decontamination, host_rules, line_runs, mixing, quality, repeats, simhash
+from squadlake.llm import decontamination, host_rules, line_runs, mixing, ngram_trie, quality, repeats, simhash
 from squadlake.llm.mixing import SourceMix, draw_counts, permuted, share_targets
 from squadlake.llm.ngram_trie import DISCOUNT, PRIOR, CodedLevel, pack, score_texts
 
@@ -459,3 +459,25 @@ def test_benchmark_is_searched_in_small_parts_of_a_batch(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     kept = decontamination.without_overlaps(docs, spark.createDataFrame([(1, quote)], "item_id long, text string"))
     assert [r["doc_id"] for r in kept.select("doc_id").collect()] == [i for i in range(600) if i % 50 != 49]
+
+
+def test_word_pairs_fill_all_tries_alike():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(1, 200)) for i in range(1, 200)])
+    hashes, tokens, _ = ngram_trie._encode(texts, 8)
+    own = ngram_trie.Sequences(tokens, ngram_trie._parts(hashes, 8), 8)
+    sizes = np.bincount(own.pair_tries, minlength=8)
+    assert max(sizes) < 1.3 * min(sizes)
+
+
+def test_word_sequences_are_told_apart_in_little_memory():
+    tokens = np.random.default_rng(1).integers(0, 20_000, 300_000).astype(np.int32)
+    tracemalloc.start()
+    own = ngram_trie.Sequences(tokens, np.zeros(20_000, np.int32), 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 105 * len(tokens)
+    assert (own.pairs[own.pair_of] == ngram_trie._pairs(tokens, 20_000)).all()
+    for top in (7, 1 << 40, 1 << 62):
+        values = np.random.default_rng(2).integers(0, top, 5000)
+        for found, right in zip(ngram_trie._distinct(values, top), np.unique(values, return_inverse=True), strict=True):
+            assert (found == right).all()
